@@ -63,8 +63,7 @@ def exact_percentile(df: DataFrame, value: str, p: float, by: Sequence[str] = ()
     else:
         row = stats.first()
         if row is None or row["_n"] == 0:
-            return df.sparkSession.createDataFrame([(None,)], f"n long, {name} double").select(
-                F.lit(0).cast("long").alias("n"), F.col(name))
+            return df.sparkSession.createDataFrame([(0, None)], f"n long, {name} double")
         joined = vals.select("_v", F.lit(row["_n"]).alias("_n"),
                              F.lit(row["_lo"]).alias("_lo"), F.lit(row["_hi"]).alias("_hi"))
 

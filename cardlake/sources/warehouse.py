@@ -46,14 +46,25 @@ def load_table(df: DataFrame, target: str, schema: T.StructType, source: str | N
     return int(observation.get["rows"])
 
 
+def write_tasks(spark: SparkSession) -> int:
+    """Tasks that write a partitioned table: the session's shuffle partition count.
+
+    The count is explicit so adaptive execution does not merge a small input
+    into one task that would then write every date partition in sequence.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
     """Range-partition on the partition and cluster columns and sort within tasks.
 
     Ranging on the cluster columns as well keeps a single hot date (one load date
-    per run) spread over many tasks; the sort lets Parquet statistics skip files.
+    per run) spread over many tasks, and each task writes a contiguous range of
+    dates, so the table gets about one file per date; the sort lets Parquet
+    statistics skip files.
     """
     keys = [*partition_by, *cluster_by]
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(write_tasks(df.sparkSession), *keys).sortWithinPartitions(*keys)
 
 
 def write_clustered(df: DataFrame, target: str, partition_by: Sequence[str], cluster_by: Sequence[str]) -> None:
@@ -113,5 +124,5 @@ def refresh_summary(df: DataFrame, target: str, date_col: str, dims: Sequence[st
     """
     source = df if dates is None else df.where(F.col(date_col).isin([F.lit(d) for d in dates]))
     summary = source.groupBy(date_col, *dims).agg(*measures)
-    (summary.repartition(date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (summary.repartitionByRange(write_tasks(df.sparkSession), date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(target))

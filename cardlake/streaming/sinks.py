@@ -35,7 +35,8 @@ def upsert_partitions(batch: DataFrame, target: str, keys: Sequence[str], partit
     if current is not None:
         old = current.where(F.col(partition).isin(touched)).select(*batch.columns)
         rows = old.join(batch, _null_safe(old, batch, keys), "left_anti").unionByName(batch)
-    (rows.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(tasks, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(target))
 
 
