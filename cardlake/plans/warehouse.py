@@ -110,7 +110,7 @@ def transactions_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, target, tx.columns)
 
 
-ENRICHED_SQL = """
+BI_TABLE_ROWS_SQL = """
 SELECT t.tx_id, t.tx_date, ca.customer_id, cu.full_name, cu.segment, t.card_id, ca.card_type,
        ca.status AS card_status, t.amount, cu.register_date
 FROM card_transactions t
@@ -118,15 +118,15 @@ LEFT JOIN cards ca ON ca.card_id = t.card_id
 LEFT JOIN customers cu ON cu.customer_id = ca.customer_id
 """
 
-ENRICHED_TRANSACTIONS_SQL = ENRICHED_SQL
+ENRICHED_TRANSACTIONS_SQL = BI_TABLE_ROWS_SQL
 
 TRANSACTIONS_DATE_RANGE_SQL = f"""
-SELECT tx_id, tx_date, segment, card_type, amount FROM ({ENRICHED_SQL})
+SELECT tx_id, tx_date, segment, card_type, amount FROM ({BI_TABLE_ROWS_SQL})
 WHERE tx_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
 """
 
 EXPIRE_PARTITIONS_SQL = f"""
-SELECT * FROM ({ENRICHED_SQL}) WHERE tx_date >= DATE '2025-06-17'
+SELECT * FROM ({BI_TABLE_ROWS_SQL}) WHERE tx_date >= DATE '2025-06-17'
 """
 
 REFRESH_SUMMARY_SQL = """

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 NULL_TOKENS = ("NA", "null", "NaN")
 
 _EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# On read, only an unquoted empty field is null; a quoted "" stays an empty string.
+# The null marker is a control character that text fields do not contain.
+_READ_TEXT = {**_EXACT_TEXT, "nullValue": "\u0000"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -26,7 +29,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV with every column as text, exactly as written."""
-    return spark.read.options(header="true", inferSchema="false", **_EXACT_TEXT).csv(path)
+    return spark.read.options(header="true", inferSchema="false", **_READ_TEXT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

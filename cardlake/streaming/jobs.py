@@ -22,6 +22,7 @@ from cardlake.session import run_dir
 from cardlake.sources.tables import Tables
 from cardlake.streaming.sinks import upsert_partitions, write_batch_folder
 from cardlake.operators.versions import read_keyed_table
+from cardlake.plans.quality import CLEAN_TRANSACTIONS_SQL
 
 DAILY_COLUMNS = ["tx_date", "card_type", "total_transacciones", "monto_total"]
 ALERT_COLUMNS = ["card_id", "month", "tx_mes"]
@@ -182,6 +183,8 @@ def stream_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, run + "/current", tx.columns)
 
 
+STREAM_FEED_VALIDATION_SQL = CLEAN_TRANSACTIONS_SQL
+
 STREAM_DAILY_SPEND_SQL = """
 SELECT t.tx_date, ca.card_type, count(*) AS total_transacciones, sum(t.amount) AS monto_total
 FROM card_transactions t JOIN cards ca ON ca.card_id = t.card_id
