@@ -24,6 +24,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.session import ensure_checkpoint_dir
+
 #: Sketch accuracy of the bracketing pass: rank error at most n / accuracy.
 DEFAULT_ACCURACY = 100_000
 #: Bracket half-width, in multiples of the sketch's rank error.
@@ -58,6 +60,10 @@ def exact_percentile(df: DataFrame, value: str, p: float, by: Sequence[str] = ()
                      F.when(small, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi")))
 
     if by:
+        # The sketch is fixed before the second pass: a recomputed sketch (after a
+        # lost executor) could bracket differently and mix two brackets' counts.
+        ensure_checkpoint_dir(df.sparkSession)
+        stats = stats.checkpoint(eager=True)
         keyed = stats.select(*[F.col(k).alias("_s_" + k) for k in by], "_n", "_lo", "_hi")
         joined = vals.join(keyed, _null_safe_on(by, "_s_"), "inner").drop(*["_s_" + k for k in by])
     else:

@@ -15,6 +15,7 @@ from cardlake.sources.warehouse import write_clustered
 
 MASTER_PARTITION = ["load_date"]
 MASTER_CLUSTER = ["processor", "customer_id", "card_type", "status"]
+MASTER_SPREAD = ["card_id"]
 
 
 def _standardized(t: Tables) -> DataFrame:
@@ -49,7 +50,7 @@ def card_master_frame(spark: SparkSession, folder: str, loaded_at: datetime | No
 
 def write_card_master(master: DataFrame, target: str) -> None:
     """Replace the master table: partitioned by load date, clustered within."""
-    write_clustered(master, target, MASTER_PARTITION, MASTER_CLUSTER)
+    write_clustered(master, target, MASTER_PARTITION, MASTER_CLUSTER, MASTER_SPREAD)
 
 
 def card_master(spark: SparkSession, folder: str, loaded_at: datetime | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from cardlake.sources import warehouse as W
 
 BI_PARTITION = ["tx_date"]
 BI_CLUSTER = ["segment", "card_type"]
+BI_SPREAD = ["tx_id"]
 AS_OF = date(2026, 6, 17)
 KEEP_DAYS = 365
 
@@ -38,7 +39,7 @@ def _enriched_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_enriched(spark: SparkSession, folder: str, target: str) -> None:
     """Replace the BI table at ``target``: partitioned by date, clustered within."""
-    W.write_clustered(_enriched_frame(spark, folder), target, BI_PARTITION, BI_CLUSTER)
+    W.write_clustered(_enriched_frame(spark, folder), target, BI_PARTITION, BI_CLUSTER, BI_SPREAD)
 
 
 def read_enriched(spark: SparkSession, target: str) -> DataFrame:
@@ -68,7 +69,7 @@ def expire_partitions(spark: SparkSession, folder: str, as_of: date = AS_OF, kee
     database = "cardlake_" + uuid.uuid4().hex[:12]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{run}/warehouse'")
     table = f"{database}.enriched_transactions"
-    W.save_clustered_table(_enriched_frame(spark, folder), table, BI_PARTITION, BI_CLUSTER)
+    W.save_clustered_table(_enriched_frame(spark, folder), table, BI_PARTITION, BI_CLUSTER, BI_SPREAD)
     for _ in range(2):
         W.expire_partitions(spark, table, "tx_date", keep_days, as_of)
     return spark.table(table).select(*ENRICHED_TRANSACTIONS.names)

@@ -55,27 +55,31 @@ def write_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+def clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str],
+              spread_by: Sequence[str] = ()) -> DataFrame:
     """Range-partition on the partition and cluster columns and sort within tasks.
 
     Ranging on the cluster columns as well keeps a single hot date (one load date
     per run) spread over many tasks, and each task writes a contiguous range of
     dates, so the table gets about one file per date; the sort lets Parquet
-    statistics skip files.
+    statistics skip files. ``spread_by`` (a near-unique column) ends the range
+    key so that even one hot cluster value is split over several tasks.
     """
-    keys = [*partition_by, *cluster_by]
+    keys = [*partition_by, *cluster_by, *spread_by]
     return df.repartitionByRange(write_tasks(df.sparkSession), *keys).sortWithinPartitions(*keys)
 
 
-def write_clustered(df: DataFrame, target: str, partition_by: Sequence[str], cluster_by: Sequence[str]) -> None:
+def write_clustered(df: DataFrame, target: str, partition_by: Sequence[str], cluster_by: Sequence[str],
+                    spread_by: Sequence[str] = ()) -> None:
     """Replace the table at ``target``, partitioned and clustered."""
-    (clustered(df, partition_by, cluster_by).write.mode("overwrite")
+    (clustered(df, partition_by, cluster_by, spread_by).write.mode("overwrite")
      .partitionBy(*partition_by).parquet(target))
 
 
-def save_clustered_table(df: DataFrame, table: str, partition_by: Sequence[str], cluster_by: Sequence[str]) -> None:
+def save_clustered_table(df: DataFrame, table: str, partition_by: Sequence[str], cluster_by: Sequence[str],
+                         spread_by: Sequence[str] = ()) -> None:
     """Replace the catalog table ``table``, partitioned and clustered."""
-    (clustered(df, partition_by, cluster_by).write.mode("overwrite")
+    (clustered(df, partition_by, cluster_by, spread_by).write.mode("overwrite")
      .partitionBy(*partition_by).format("parquet").saveAsTable(table))
 
 
