@@ -85,12 +85,16 @@ def daily_card_type_input(cards: DataFrame, tx: DataFrame) -> DataFrame:
             .join(cards.select("card_id", "card_type"), "card_id"))
 
 
-def refresh_summary(spark: SparkSession, folder: str, dates: list[date] | None = None) -> DataFrame:
-    """Build the daily summary per card type, then refresh ``dates`` (all by default)."""
+def refresh_summary(spark: SparkSession, folder: str, dates: list[date] | None = None,
+                    target: str | None = None) -> DataFrame:
+    """Refresh the daily summary per card type for ``dates`` (all by default) in ``target``.
+
+    Only the refreshed dates' partitions are replaced; without a target a new
+    summary table is created under the work folder.
+    """
     t = Tables(spark, folder)
-    target = run_dir(spark, "refresh_summary") + "/daily_card_type_summary"
+    target = target or run_dir(spark, "refresh_summary") + "/daily_card_type_summary"
     source = daily_card_type_input(t.cards, t.card_transactions)
-    W.refresh_summary(source, target, "tx_date", ["card_type"], daily_measures())
     W.refresh_summary(source, target, "tx_date", ["card_type"], daily_measures(), dates)
     return spark.read.parquet(target).select("tx_date", "card_type", "total_transacciones", "monto_total")
 

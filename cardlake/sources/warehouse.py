@@ -123,10 +123,12 @@ def refresh_summary(df: DataFrame, target: str, date_col: str, dims: Sequence[st
                     measures: Sequence, dates: Sequence[date] | None = None) -> None:
     """Recompute the summary of ``dates`` (all when None) and overwrite only their partitions.
 
-    ``measures`` are aggregate columns. Other dates' partitions are left as they
-    are (dynamic partition overwrite).
+    ``measures`` are aggregate columns. With ``dates`` the other dates' partitions
+    are left as they are (dynamic partition overwrite); refreshing all dates
+    replaces the whole table, which also removes dates that no longer have rows.
     """
     source = df if dates is None else df.where(F.col(date_col).isin([F.lit(d) for d in dates]))
     summary = source.groupBy(date_col, *dims).agg(*measures)
-    (summary.repartitionByRange(write_tasks(df.sparkSession), date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(target))
+    mode = "static" if dates is None else "dynamic"
+    (summary.repartitionByRange(write_tasks(df.sparkSession), date_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", mode).partitionBy(date_col).parquet(target))

@@ -50,13 +50,19 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def start_daily_spend(tx: DataFrame, cards: DataFrame, sink: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Keep daily counts and amounts per card type; changed days are rewritten each batch."""
+    """Keep daily counts and amounts per card type.
+
+    The sink is partitioned by month: each batch rewrites only the months that
+    hold its changed days, and a small daily table does not become one folder
+    per day.
+    """
     daily = (tx.where(F.col("card_id").isNotNull()).join(cards.select("card_id", "card_type"), "card_id")
              .groupBy("tx_date", "card_type")
              .agg(F.count("*").alias("total_transacciones"), F.sum("amount").alias("monto_total")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.select(*DAILY_COLUMNS), sink, ["tx_date", "card_type"], "tx_date")
+        rows = batch.select(*DAILY_COLUMNS).withColumn("month", month_of("tx_date"))
+        upsert_partitions(rows, sink, ["tx_date", "card_type"], "month")
 
     return _start(daily.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 

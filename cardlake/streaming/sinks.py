@@ -44,6 +44,3 @@ def write_batch_folder(df: DataFrame, root: str, batch_id: int) -> None:
     """Replace ``root/batch_id=<id>`` with ``df``; the root reads as one table."""
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
-
-def read_batch_folders(df_reader, root: str, columns: Sequence[str]) -> DataFrame:
-    return df_reader.parquet(root).select(*columns)

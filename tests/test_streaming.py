@@ -2,7 +2,6 @@
 
 from datetime import date, datetime, timedelta, timezone
 
-import pytest
 
 from cardlake.operators import quality as Q
 from cardlake.operators.versions import latest_per_key
