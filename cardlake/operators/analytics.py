@@ -210,3 +210,46 @@ def approx_amount_quantiles_by_card_type(cards: DataFrame, tx: DataFrame, eps: f
     return (paired.groupBy("card_type").agg(F.count("*").alias("n"), q.alias("_q"))
             .select("card_type", "n", *[F.col("_q")[i].cast("double").alias(name)
                                         for i, name in enumerate(["q1", "median", "q3"])]))
+
+
+def refunds_by_card_type(cards: DataFrame, tx: DataFrame) -> DataFrame:
+    """Purchases, refunds (negative amounts) and the refund share per card type of known cards."""
+    per = (tx.where(F.col("card_id").isNotNull())
+           .groupBy("card_id").agg(F.count_if(F.col("amount") > 0).alias("_p"),
+                                   F.count_if(F.col("amount") < 0).alias("_r"),
+                                   F.sum(F.when(F.col("amount") < 0, -F.col("amount"))).alias("_ra")))
+    joined = per.join(cards.select("card_id", "card_type"), "card_id")
+    out = joined.groupBy("card_type").agg(F.sum("_p").alias("purchases"), F.sum("_r").alias("refunds"),
+                                          F.sum("_ra").alias("refund_amount"))
+    return out.withColumn("refund_rate", F.try_divide(F.col("refunds").cast("double"),
+                                                      F.col("purchases") + F.col("refunds")))
+
+
+def posting_defects(cards: DataFrame, tx: DataFrame, max_days: int = 7) -> DataFrame:
+    """Defects of the posted transactions as (metric, value) rows.
+
+    ``rows``; ``exact_resends`` (rows minus distinct rows); ``corrected_tx_ids`` (ids
+    posted in more than one version); ``null_cards``; ``unknown_cards`` (non-null ids
+    missing from the card table); ``null_amounts``; ``refunds`` (negative amounts);
+    ``zero_amounts``; ``late_postings`` (more than ``max_days`` after the date).
+    """
+    known = cards.select("card_id").distinct().withColumn("_known", F.lit(True))
+    flagged = tx.join(known, "card_id", "left")
+    delay = F.datediff(utc_date("posted_at"), F.col("tx_date"))
+    main = flagged.agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("card_id").isNull()).alias("null_cards"),
+        F.count_if(F.col("card_id").isNotNull() & F.col("_known").isNull()).alias("unknown_cards"),
+        F.count_if(F.col("amount").isNull()).alias("null_amounts"),
+        F.count_if(F.col("amount") < 0).alias("refunds"),
+        F.count_if(F.col("amount") == 0).alias("zero_amounts"),
+        F.count_if(delay > max_days).alias("late_postings"))
+    names = ["rows", "null_cards", "unknown_cards", "null_amounts", "refunds", "zero_amounts", "late_postings"]
+    metrics = main.select(F.explode(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("long").alias("value"))
+                                              for n in names])).alias("m")).select("m.*")
+    versions = tx.groupBy(*tx.columns).count()
+    resends = versions.agg(F.lit("exact_resends").alias("metric"),
+                           F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("value"))
+    corrected = (versions.groupBy("tx_id").count().where(F.col("count") > 1)
+                 .agg(F.lit("corrected_tx_ids").alias("metric"), F.count("*").cast("long").alias("value")))
+    return metrics.unionByName(resends).unionByName(corrected)

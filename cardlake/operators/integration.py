@@ -206,3 +206,16 @@ def feed_conflicts(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
                 .where(F.col("rows") > 1)
                 .select(F.lit(feed.processor).alias("processor"), "card_id", "rows", "versions"))
     return conflicts(feed_a, FEED_A).unionByName(conflicts(feed_b, FEED_B))
+
+
+def segment_card_costs(master: DataFrame, customers: DataFrame) -> DataFrame:
+    """Processor card rows, priced rows and mean monthly cost per issuer customer segment.
+
+    Feed rows link to the issuer's customers by ``customer_id``; rows of unknown
+    or null customers drop out, and a null segment forms its own group.
+    """
+    joined = master.join(customers.select("customer_id", "segment"), "customer_id")
+    return joined.groupBy("segment").agg(
+        F.count("*").alias("feed_rows"),
+        F.count("monthly_total_cost").alias("priced_rows"),
+        F.avg("monthly_total_cost").alias("avg_monthly_cost"))

@@ -116,6 +116,13 @@ def mark_legacy(spark: SparkSession, folder: str, before: date = date(2020, 1, 1
     return R.mark_legacy(_standardized(Tables(spark, folder)), before, to)
 
 
+def segment_card_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Processor card rows and mean monthly cost per issuer customer segment."""
+    t = Tables(spark, folder)
+    priced = I.priced_cards(t.cards_processor_a, t.cards_processor_b, t.code_equivalences, t.financial_rules)
+    return I.segment_card_costs(priced, t.customers)
+
+
 UNIFIED_SQL = """
 SELECT card_id_a AS card_id, customer_id, card_type_a AS card_type_raw, status_a AS status_raw,
        issue_date, 'A' AS processor FROM cards_processor_a
@@ -230,3 +237,10 @@ SELECT card_id, processor, card_type_raw, issue_date,
             THEN 'LEGACY_SILVER' ELSE card_type END AS card_type
 FROM ({STANDARDIZED_SQL})
 """
+
+SEGMENT_CARD_COSTS_SQL = f"""
+SELECT cu.segment, count(*) AS feed_rows, count(p.monthly_total_cost) AS priced_rows,
+       avg(p.monthly_total_cost) AS avg_monthly_cost
+FROM ({PRICED_SQL}) p JOIN customers cu ON cu.customer_id = p.customer_id
+GROUP BY cu.segment
+"""

@@ -138,6 +138,18 @@ def approx_amount_quantiles_by_card_type(spark: SparkSession, folder: str) -> Da
     return A.approx_amount_quantiles_by_card_type(t.cards, t.card_transactions)
 
 
+def refunds_by_card_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, refunds and refund share per card type."""
+    t = Tables(spark, folder)
+    return A.refunds_by_card_type(t.cards, t.card_transactions)
+
+
+def posting_defects(spark: SparkSession, folder: str, max_days: int = 7) -> DataFrame:
+    """Defect counts of the posted transactions table."""
+    t = Tables(spark, folder)
+    return A.posting_defects(t.cards, t.card_transactions, max_days)
+
+
 CUSTOMERS_BY_SEGMENT_SQL = """
 SELECT segment, count(customer_id) AS total_clientes
 FROM customers GROUP BY segment ORDER BY segment NULLS LAST
@@ -262,3 +274,33 @@ HIGH_USAGE_CARDS_SQL = """
 SELECT card_id, CAST(date_trunc('month', tx_date) AS DATE) AS month, count(*) AS tx_mes
 FROM card_transactions GROUP BY 1, 2 HAVING count(*) > 20
 """
+
+REFUNDS_BY_CARD_TYPE_SQL = """
+SELECT ca.card_type, CAST(count_if(t.amount > 0) AS BIGINT) AS purchases,
+       CAST(count_if(t.amount < 0) AS BIGINT) AS refunds,
+       sum(CASE WHEN t.amount < 0 THEN -t.amount END) AS refund_amount,
+       CASE WHEN count_if(t.amount > 0) + count_if(t.amount < 0) > 0
+            THEN CAST(count_if(t.amount < 0) AS DOUBLE) / (count_if(t.amount > 0) + count_if(t.amount < 0)) END
+         AS refund_rate
+FROM card_transactions t JOIN cards ca ON ca.card_id = t.card_id
+GROUP BY ca.card_type
+"""
+
+POSTING_DEFECTS_SQL = """
+WITH f AS (SELECT t.*, EXISTS (SELECT 1 FROM cards c WHERE c.card_id = t.card_id) AS known,
+                  date_diff('day', t.tx_date,
+                    DATE '1970-01-01' + CAST(floor(epoch_us(t.posted_at) / 86400000000) AS INTEGER)) AS delay
+           FROM card_transactions t),
+v AS (SELECT tx_id, count(*) AS copies FROM card_transactions GROUP BY ALL)
+SELECT 'rows' AS metric, CAST(count(*) AS BIGINT) AS value FROM f
+UNION ALL SELECT 'null_cards', CAST(count_if(card_id IS NULL) AS BIGINT) FROM f
+UNION ALL SELECT 'unknown_cards', CAST(count_if(card_id IS NOT NULL AND NOT known) AS BIGINT) FROM f
+UNION ALL SELECT 'null_amounts', CAST(count_if(amount IS NULL) AS BIGINT) FROM f
+UNION ALL SELECT 'refunds', CAST(count_if(amount < 0) AS BIGINT) FROM f
+UNION ALL SELECT 'zero_amounts', CAST(count_if(amount = 0) AS BIGINT) FROM f
+UNION ALL SELECT 'late_postings', CAST(count_if(delay > 7) AS BIGINT) FROM f
+UNION ALL SELECT 'exact_resends', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM card_transactions)) AS BIGINT)
+          FROM card_transactions
+UNION ALL SELECT 'corrected_tx_ids', CAST(count(*) AS BIGINT) FROM
+          (SELECT tx_id FROM (SELECT DISTINCT * FROM card_transactions) GROUP BY tx_id HAVING count(*) > 1)
+"""
