@@ -16,6 +16,7 @@ from pyspark.sql.utils import AnalysisException
 #: Tie-break order for postings of one transaction id: latest posting wins.
 POSTING_ORDER = ("posted_at", "amount", "card_id", "tx_date")
 #: Hash buckets of the keyed target; a merge rewrites only the buckets it touches.
+#: Size it so one bucket is a small share of the table (thousands for large tables).
 DEFAULT_BUCKETS = 16
 
 
@@ -58,7 +59,9 @@ def merge_latest(spark: SparkSession, updates: DataFrame, target: str, key: str
         old = current.where(F.col("bucket").isin(touched)).select(*columns, "bucket")
         staged = staged.unionByName(old)
     merged = latest_per_key(staged, key, order, by=["bucket"])
-    (merged.repartition(len(touched), "bucket").write.mode("overwrite")
+    # Ranging on (bucket, key) gives each task a few buckets and splits a large one.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (merged.repartitionByRange(tasks, "bucket", key).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
     return len(touched)
 

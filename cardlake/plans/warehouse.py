@@ -106,12 +106,15 @@ def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, path, CUSTOMERS)
 
 
-def transactions_latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert all postings into the current-version table, twice; returns the table."""
+def transactions_latest_version(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Upsert all postings into the current-version table at ``target``; returns the table.
+
+    Without a target a new table is created under the work folder. Merging the
+    same postings again leaves the table unchanged.
+    """
     tx = Tables(spark, folder).card_transactions
-    target = run_dir(spark, "transactions_latest_version") + "/transactions_current"
-    for _ in range(2):
-        merge_latest(spark, tx, target)
+    target = target or run_dir(spark, "transactions_latest_version") + "/transactions_current"
+    merge_latest(spark, tx, target)
     return read_latest(spark, target, tx.columns)
 
 

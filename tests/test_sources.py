@@ -84,3 +84,14 @@ def test_refresh_summary_touches_only_given_dates(spark, scratch):
     W.refresh_summary(more, scratch + "/sum", "tx_date", ["card_type"], measures(), [date(2024, 1, 1)])
     got = {r["tx_date"]: (r["n"], r["s"]) for r in spark.read.parquet(scratch + "/sum").collect()}
     assert got == {date(2024, 1, 1): (4, 8.0), date(2024, 1, 2): (3, 3.0), date(2024, 1, 3): (3, 3.0)}
+
+
+def test_latest_version_merge_is_idempotent_and_order_free(spark, data_dir, scratch):
+    from cardlake.operators.versions import latest_per_key, merge_latest, read_latest
+    from cardlake.sources.tables import Tables
+    tx = Tables(spark, f"{data_dir}/sf0.001").card_transactions
+    want = sorted(tuple(r) for r in latest_per_key(tx).collect())
+    one, two = tx.where("posted_at >= '2024-06-01'"), tx.where("posted_at < '2024-06-01'")
+    for part in (one, two, tx, one):   # later postings first, then a full replay
+        merge_latest(spark, part, scratch + "/current", buckets=4)
+    assert sorted(tuple(r) for r in read_latest(spark, scratch + "/current", tx.columns).collect()) == want
