@@ -61,8 +61,11 @@ def start_daily_spend(tx: DataFrame, cards: DataFrame, sink: str, checkpoint: st
              .agg(F.count("*").alias("total_transacciones"), F.sum("amount").alias("monto_total")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*DAILY_COLUMNS).withColumn("month", month_of("tx_date"))
-        upsert_partitions(rows, sink, ["tx_date", "card_type"], "month")
+        rows = batch.select(*DAILY_COLUMNS).withColumn("month", month_of("tx_date")).persist()
+        try:
+            upsert_partitions(rows, sink, ["tx_date", "card_type"], "month")
+        finally:
+            rows.unpersist()
 
     return _start(daily.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
@@ -131,7 +134,11 @@ def start_feed_validation(feed: DataFrame, keys: DataFrame, sink: str, checkpoin
 def start_latest_version(tx: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge each batch of postings into the keyed current-version table."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, batch, target)
+        batch = batch.persist()
+        try:
+            merge_latest(batch.sparkSession, batch, target)
+        finally:
+            batch.unpersist()
 
     return _start(tx.writeStream.foreachBatch(merge), checkpoint, available_now)
 
