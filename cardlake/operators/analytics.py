@@ -57,11 +57,16 @@ def blocked_card_holders(customers: DataFrame, cards: DataFrame, status: str = "
             .select("full_name", "segment", "card_type", "status"))
 
 
+def join_activity(customers: DataFrame, cards: DataFrame, tx: DataFrame) -> DataFrame:
+    """Customer to card to transaction, inner joins; ``tx`` may be pre-aggregated per card."""
+    return (tx.where(F.col("card_id").isNotNull())
+            .join(cards.select("card_id", "customer_id"), "card_id")
+            .join(customers, "customer_id"))
+
+
 def average_spend(customers: DataFrame, cards: DataFrame, tx: DataFrame, more_than: int = 3) -> DataFrame:
     """Mean amount per customer name for names with more than ``more_than`` transactions."""
-    paired = (per_card(tx.where(F.col("card_id").isNotNull()))
-              .join(cards.select("card_id", "customer_id"), "card_id")
-              .join(customers.select("customer_id", "full_name"), "customer_id"))
+    paired = join_activity(customers.select("customer_id", "full_name"), cards, per_card(tx))
     return (paired.groupBy("full_name")
             .agg(F.sum("_rows").alias("_n"), _mean().alias("monto_promedio"))
             .where(F.col("_n") > more_than)
@@ -74,10 +79,15 @@ def amount_percentile(tx: DataFrame, p: float = 0.9) -> DataFrame:
         F.lit(float(p)).alias("p"), "amount_percentile")
 
 
+def above_percentile(df: DataFrame, column: str, p: float = 0.9) -> DataFrame:
+    """Rows strictly above the exact percentile of ``column`` (computed once, as a scalar subquery)."""
+    threshold = exact_percentile(df, column, p, name="_threshold").select("_threshold").scalar()
+    return df.where(F.col(column) > threshold)
+
+
 def high_value_transactions(tx: DataFrame, p: float = 0.9) -> DataFrame:
     """Rows strictly above the exact percentile of all amounts, largest first."""
-    threshold = amount_percentile(tx, p).select("amount_percentile").scalar()
-    return tx.where(F.col("amount") > threshold).select("tx_id", "amount").orderBy(F.col("amount").desc())
+    return above_percentile(tx, "amount", p).select("tx_id", "amount").orderBy(F.col("amount").desc())
 
 
 def orphan_transactions(tx: DataFrame, cards: DataFrame) -> DataFrame:

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from cardlake.session import ensure_checkpoint_dir
 
-#: Sketch accuracy of the bracketing pass: rank error at most n / accuracy.
-DEFAULT_ACCURACY = 100_000
+#: Sketch accuracy of the bracketing pass: rank error at most n / accuracy. Spark's
+#: default; sketches from every task are merged in one, so larger values cost there.
+DEFAULT_ACCURACY = 10_000
 #: Bracket half-width, in multiples of the sketch's rank error.
 MARGIN = 4
 

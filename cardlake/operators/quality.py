@@ -33,11 +33,15 @@ def missing(df: DataFrame, column: str) -> Column:
     return c.isNull()
 
 
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Distinct non-null values of one column."""
+    return df.select(column).where(F.col(column).isNotNull()).distinct()
+
+
 def key_universe(feed_a: DataFrame, feed_b: DataFrame, col_a: str = "card_id_a", col_b: str = "card_id_b") -> DataFrame:
     """Distinct non-null card ids of both processor feeds, exact text."""
-    return (feed_a.select(F.col(col_a).alias("card_id"))
-            .union(feed_b.select(F.col(col_b).alias("card_id")))
-            .where(F.col("card_id").isNotNull()).distinct())
+    both = feed_a.select(F.col(col_a).alias("card_id")).union(feed_b.select(F.col(col_b).alias("card_id")))
+    return distinct_values(both, "card_id")
 
 
 def keep_known(df: DataFrame, keys: DataFrame, on: str = "card_id") -> DataFrame:

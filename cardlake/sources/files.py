@@ -32,11 +32,14 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(header="true", inferSchema="false", **_READ_TEXT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed CSV and cast its columns to ``schema`` by name, not by position.
 
     Casts are strict: a value that does not fit its declared type fails the read.
+    Without a schema the types are inferred from the data (an extra pass).
     """
+    if schema is None:
+        return spark.read.options(header="true", inferSchema="true", **_READ_TEXT).csv(path)
     text = read_text_csv(spark, path)
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
