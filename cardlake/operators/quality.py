@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake.functions import parse_iso_date
-from cardlake.schemas import RAW_FEED_CONTRACT, FeedContract
+from cardlake.schemas import RAW_FEED_SPEC, FeedSpec
 
 #: Reporting date used when none is given; the defects of a fixed feed stay stable.
 DEFAULT_AS_OF = date(2026, 6, 17)
@@ -61,7 +61,7 @@ def with_known_flag(df: DataFrame, keys: DataFrame, on: str = "card_id", flag: s
 
 
 def flag_rows(df: DataFrame, keys: DataFrame, as_of: date = DEFAULT_AS_OF,
-              contract: FeedContract = RAW_FEED_CONTRACT) -> DataFrame:
+              spec: FeedSpec = RAW_FEED_SPEC) -> DataFrame:
     """The raw rows plus the parsed date and one boolean per check, all evaluated on every row.
 
     ``missing_value``: a required field is null (NaN amounts count as null);
@@ -70,14 +70,14 @@ def flag_rows(df: DataFrame, keys: DataFrame, as_of: date = DEFAULT_AS_OF,
     processor card; ``non_positive_amount``: amount <= 0 (false for null or NaN).
     """
     raw_columns = df.columns
-    amount, date_col, card = contract.amount_column, contract.date_column, contract.card_column
+    amount, date_col, card = spec.amount_column, spec.date_column, spec.card_column
     known = with_known_flag(df, keys, card)
     parsed = parse_iso_date(F.col(date_col))
     amount_ok = ~missing(df, amount)
     return known.select(
         *raw_columns,
         parsed.alias("_parsed_date"),
-        reduce(lambda a, b: a | b, [missing(df, c) for c in contract.required]).alias("missing_value"),
+        reduce(lambda a, b: a | b, [missing(df, c) for c in spec.required]).alias("missing_value"),
         (F.col(date_col).isNotNull() & parsed.isNull()).alias("bad_date"),
         F.coalesce(parsed > F.lit(as_of), F.lit(False)).alias("future_date"),
         (~F.col("_known")).alias("unknown_card"),
@@ -86,10 +86,10 @@ def flag_rows(df: DataFrame, keys: DataFrame, as_of: date = DEFAULT_AS_OF,
     ).withColumn("_clean", ~reduce(lambda a, b: a | b, [F.col(f) for f in FLAGS]))
 
 
-def clean_rows(flagged: DataFrame, contract: FeedContract = RAW_FEED_CONTRACT) -> DataFrame:
+def clean_rows(flagged: DataFrame, spec: FeedSpec = RAW_FEED_SPEC) -> DataFrame:
     """Rows passing every check, documented columns only, date parsed; nothing deduplicated."""
-    out = [F.col("_parsed_date").alias(c) if c == contract.date_column else F.col(c).cast(contract.schema[c].dataType)
-           for c in contract.documented]
+    out = [F.col("_parsed_date").alias(c) if c == spec.date_column else F.col(c).cast(spec.schema[c].dataType)
+           for c in spec.documented]
     return flagged.where("_clean").select(*out)
 
 
@@ -99,9 +99,9 @@ def rejected_rows(flagged: DataFrame, raw_columns: Sequence[str]) -> DataFrame:
 
 
 def clean(df: DataFrame, keys: DataFrame, as_of: date = DEFAULT_AS_OF,
-          contract: FeedContract = RAW_FEED_CONTRACT) -> DataFrame:
+          spec: FeedSpec = RAW_FEED_SPEC) -> DataFrame:
     """Drop rows with a missing field, a bad or future date, an unknown card or amount <= 0."""
-    return clean_rows(flag_rows(df, keys, as_of, contract), contract)
+    return clean_rows(flag_rows(df, keys, as_of, spec), spec)
 
 
 def parse_dates(df: DataFrame, column: str = "tx_date", key: str = "tx_id") -> DataFrame:
@@ -141,9 +141,9 @@ def _surplus(grouped: DataFrame, name: str) -> DataFrame:
     return grouped.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias(name))
 
 
-def undocumented_columns(df: DataFrame, contract: FeedContract = RAW_FEED_CONTRACT) -> list[str]:
+def undocumented_columns(df: DataFrame, spec: FeedSpec = RAW_FEED_SPEC) -> list[str]:
     """Column names present but not documented (case-sensitive), sorted."""
-    return sorted(c for c in df.columns if c not in contract.documented)
+    return sorted(c for c in df.columns if c not in spec.documented)
 
 
 def invalid_card_values(df: DataFrame, keys: DataFrame, on: str = "card_id") -> DataFrame:
@@ -178,7 +178,7 @@ def defects_by_processor(flagged: DataFrame, feed_a_keys: DataFrame, card: str =
 
 
 def quality_report(flagged: DataFrame, raw_columns: Sequence[str],
-                   contract: FeedContract = RAW_FEED_CONTRACT) -> DataFrame:
+                   spec: FeedSpec = RAW_FEED_SPEC) -> DataFrame:
     """The quality report as rows of (metric, value, items).
 
     Metrics: ``nulls:<column>`` for every column with missing values,
@@ -187,7 +187,7 @@ def quality_report(flagged: DataFrame, raw_columns: Sequence[str],
     (ids numerically, text by code point). All counts come from one aggregate over
     the flagged rows plus one per duplicate check.
     """
-    key, card = contract.key, contract.card_column
+    key, card = spec.key, spec.card_column
     raw = flagged.select(*raw_columns)
     ids = lambda cond: F.array_sort(F.collect_list(F.when(cond, F.col(key))))
     main = flagged.agg(
@@ -207,7 +207,7 @@ def quality_report(flagged: DataFrame, raw_columns: Sequence[str],
     rows += [metric("future_dates", F.col("future_dates"), as_text("future_items")),
              metric("invalid_cards", F.col("invalid_cards"), F.col("invalid_items")),
              metric("negative_amounts", F.col("negative_amounts"), as_text("negative_items"))]
-    extra = undocumented_columns(raw, contract)
+    extra = undocumented_columns(raw, spec)
     rows.append(metric("undocumented_columns", F.lit(len(extra)),
                        F.array(*[F.lit(c) for c in extra]).cast("array<string>")))
     report = main.select(F.explode(F.array(*rows)).alias("m")).select("m.*")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardlake.operators import integration as I
 from cardlake.operators import quality as Q
 from cardlake.operators import rules as R
-from cardlake.schemas import CLEAN_TRANSACTIONS, RAW_FEED_CONTRACT, FeedContract
+from cardlake.schemas import CLEAN_TRANSACTIONS, RAW_FEED_SPEC, FeedSpec
 from cardlake.session import run_dir
 from cardlake.sources.files import read_csv, read_json_object, read_text_csv, write_csv, write_json_object
 from cardlake.sources.tables import Tables
@@ -28,7 +28,7 @@ def _feed(spark: SparkSession, folder: str):
 
 
 def staged_flags(spark: SparkSession, raw: DataFrame, keys: DataFrame, run: str, as_of: date = AS_OF,
-                 contract: FeedContract = RAW_FEED_CONTRACT) -> DataFrame:
+                 spec: FeedSpec = RAW_FEED_SPEC) -> DataFrame:
     """Flag the feed once and write the flagged rows beside the outputs.
 
     The report, clean rows and quarantine then read this table, so the raw feed
@@ -36,7 +36,7 @@ def staged_flags(spark: SparkSession, raw: DataFrame, keys: DataFrame, run: str,
     table rather than from the raw feed.
     """
     path = run + "/flagged"
-    Q.flag_rows(raw, keys, as_of, contract).write.mode("overwrite").parquet(path)
+    Q.flag_rows(raw, keys, as_of, spec).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""Table schemas and the contract of the raw transaction feed."""
+"""Table schemas and the specification of the raw transaction feed."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ ENRICHED_TRANSACTIONS = T.StructType([
 
 
 @dataclass(frozen=True)
-class FeedContract:
+class FeedSpec:
     """What a raw transaction feed promises and what cleaning enforces.
 
     ``schema`` lists the documented columns with their load types; any other
@@ -77,4 +77,4 @@ class FeedContract:
         return list(self.schema.names)
 
 
-RAW_FEED_CONTRACT = FeedContract()
+RAW_FEED_SPEC = FeedSpec()

@@ -1,4 +1,7 @@
-"""Cases the sample data never triggers: duplicates, orphans, unmapped codes, ties, rules."""
+"""Cases the sample data never triggers: duplicates, orphans, unmapped codes, ties, rules.
+
+All rows, including the deliberately defective feed rows, are made up for the tests.
+"""
 
 from datetime import date
 

@@ -1,4 +1,4 @@
-"""The two-pass exact percentile against a brute-force computation."""
+"""The two-pass exact percentile against a brute-force computation, on made-up values."""
 
 import math
 import random

@@ -1,7 +1,8 @@
 """A third of all rows on one card: results stay whole and equal to a direct computation.
 
 Broadcast joins are switched off and skew thresholds lowered, so the sort-merge
-joins are planned and their skewed partitions are split at run time.
+joins are planned and their skewed partitions are split at run time. The rows are
+made up for the test.
 """
 
 import random

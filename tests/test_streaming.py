@@ -1,4 +1,7 @@
-"""Streaming jobs over files that arrive in several batches, with a restart in between."""
+"""Streaming jobs over files that arrive in several batches, with a restart in between.
+
+The postings are made up for the tests.
+"""
 
 from datetime import date, datetime, timedelta, timezone
 
