@@ -95,9 +95,18 @@ def orphan_transactions(tx: DataFrame, cards: DataFrame) -> DataFrame:
     return tx.join(cards.select("card_id"), "card_id", "left_anti").select("tx_id", "card_id", "amount")
 
 
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows in no particular order, for a quick look."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 5, order_by=None) -> DataFrame:
+    """The first ``n`` rows for a quick look: in no particular order, or by ``order_by``
+    (a column or list of columns) for a repeatable result."""
+    if order_by is None:
+        return df.limit(n)
+    keys = order_by if isinstance(order_by, (list, tuple)) else [order_by]
+    return df.orderBy(*keys).limit(n)
+
+
+def monthly_counts(df: DataFrame, key: str, date_col: str, name: str = "rows") -> DataFrame:
+    """Rows per ``key`` and calendar month of ``date_col`` (month = its first day)."""
+    return df.groupBy(key, month_of(date_col).alias("month")).agg(F.count("*").alias(name))
 
 
 def segment_card_type_kpis(customers: DataFrame, cards: DataFrame, tx: DataFrame) -> DataFrame:
@@ -183,8 +192,7 @@ def premium_customers(customers: DataFrame, cards: DataFrame, segment: str = "Go
 
 def high_usage_cards(tx: DataFrame, more_than: int = 20) -> DataFrame:
     """Cards with more than ``more_than`` rows in one calendar month."""
-    return (tx.groupBy("card_id", month_of("tx_date").alias("month")).agg(F.count("*").alias("tx_mes"))
-            .where(F.col("tx_mes") > more_than))
+    return monthly_counts(tx, "card_id", "tx_date", "tx_mes").where(F.col("tx_mes") > more_than)
 
 
 def approx_amount_percentile(tx: DataFrame, p: float = 0.9, eps: float = 0.001) -> DataFrame:

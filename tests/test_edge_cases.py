@@ -128,3 +128,10 @@ def test_empty_feed_report(spark):
     assert report["duplicate_rows"] == (0, []) and report["future_dates"] == (0, [])
     assert report["invalid_cards"] == (0, []) and report["negative_amounts"] == (0, [])
     assert not any(k.startswith("nulls:") for k in report)
+
+
+def test_preview_is_bounded_and_repeatable_when_ordered(spark):
+    tx = spark.createDataFrame([(i, 1, float(i), None) for i in range(20)], TX)
+    assert A.preview(tx, 5).count() == 5
+    assert A.preview(spark.createDataFrame([], TX), 5).count() == 0
+    assert [r["tx_id"] for r in A.preview(tx, 3, order_by="tx_id").collect()] == [0, 1, 2]
