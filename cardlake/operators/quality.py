@@ -177,8 +177,20 @@ def defects_by_processor(flagged: DataFrame, feed_a_keys: DataFrame, card: str =
     )
 
 
+def report_items(flagged: DataFrame, spec: FeedSpec = RAW_FEED_SPEC) -> DataFrame:
+    """The report's item lists as a long table of (metric, item): future and negative
+    tx_ids (repeats kept) and distinct invalid card values. It stays distributed,
+    however many items there are."""
+    key, card = spec.key, spec.card_column
+    ids = lambda metric, flag: flagged.where(F.col(flag)).select(F.lit(metric).alias("metric"),
+                                                                 F.col(key).cast("string").alias("item"))
+    invalid = (flagged.where(F.col("unknown_card") & F.col(card).isNotNull())
+               .select(F.lit("invalid_cards").alias("metric"), F.col(card).alias("item")).distinct())
+    return ids("future_dates", "future_date").unionByName(invalid).unionByName(ids("negative_amounts", "_negative"))
+
+
 def quality_report(flagged: DataFrame, raw_columns: Sequence[str],
-                   spec: FeedSpec = RAW_FEED_SPEC) -> DataFrame:
+                   spec: FeedSpec = RAW_FEED_SPEC, max_items: int | None = None) -> DataFrame:
     """The quality report as rows of (metric, value, items).
 
     Metrics: ``nulls:<column>`` for every column with missing values,
@@ -186,19 +198,31 @@ def quality_report(flagged: DataFrame, raw_columns: Sequence[str],
     ``undocumented_columns`` and ``negative_amounts``. Item lists are sorted
     (ids numerically, text by code point). All counts come from one aggregate over
     the flagged rows plus one per duplicate check.
+
+    Item lists hold every item by default, so each list is assembled in one task.
+    ``max_items`` keeps only the first items of each sorted list (counts stay
+    exact); :func:`report_items` gives the full lists as a distributed table.
     """
     key, card = spec.key, spec.card_column
     raw = flagged.select(*raw_columns)
-    ids = lambda cond: F.array_sort(F.collect_list(F.when(cond, F.col(key))))
+    invalid = F.col("unknown_card") & F.col(card).isNotNull()
     main = flagged.agg(
         *[F.count_if(missing(raw, c)).alias(f"nulls:{c}") for c in raw_columns],
         F.count_if("future_date").alias("future_dates"),
-        ids(F.col("future_date")).alias("future_items"),
         F.count_if("unknown_card").alias("invalid_cards"),
-        F.array_sort(F.collect_set(F.when(F.col("unknown_card"), F.col(card)))).alias("invalid_items"),
         F.count_if("_negative").alias("negative_amounts"),
-        ids(F.col("_negative")).alias("negative_items"),
+        *([] if max_items is not None else [
+            F.array_sort(F.collect_list(F.when(F.col("future_date"), F.col(key)))).alias("future_items"),
+            F.array_sort(F.collect_set(F.when(invalid, F.col(card)))).alias("invalid_items"),
+            F.array_sort(F.collect_list(F.when(F.col("_negative"), F.col(key)))).alias("negative_items")]),
     )
+    if max_items is not None:
+        def first(frame: DataFrame, c: str) -> Column:
+            # an ordered limit keeps at most max_items rows per task before merging
+            return frame.select(c).orderBy(c).limit(max_items).agg(F.array_sort(F.collect_list(c))).scalar()
+        main = main.select("*", first(flagged.where("future_date"), key).alias("future_items"),
+                           first(flagged.where(invalid).select(card).distinct(), card).alias("invalid_items"),
+                           first(flagged.where("_negative"), key).alias("negative_items"))
     as_text = lambda c: F.transform(F.col(c), lambda x: x.cast("string"))
     empty = F.array().cast("array<string>")
     metric = lambda name, value, items: F.struct(F.lit(name).alias("metric"), value.cast("long").alias("value"),

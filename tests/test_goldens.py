@@ -112,3 +112,15 @@ def test_rule_one_matches_two_cards(t):
 def test_rules_three_and_four_empty(t):
     assert R.high_usage(t.tx, 20).count() == 0
     assert A.premium_customers(t.customers, t.cards).count() == 0
+
+
+def test_capped_report_and_item_table(t):
+    keys = Q.key_universe(t.feed_a, t.feed_b)
+    flagged = Q.flag_rows(t.dirty, keys, AS_OF)
+    capped = {r["metric"]: (r["value"], list(r["items"]))
+              for r in Q.quality_report(flagged, t.dirty.columns, max_items=2).collect()}
+    assert capped["future_dates"] == (5, ["9001", "9007"])
+    assert capped["negative_amounts"] == (9, ["9003", "9004"])
+    assert capped["invalid_cards"] == (7, ["X9999"])
+    items = Q.report_items(flagged).groupBy("metric").count().collect()
+    assert {r["metric"]: r["count"] for r in items} == {"future_dates": 5, "negative_amounts": 9, "invalid_cards": 1}
