@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job assumes: UTC dates, adaptive execution with skew splitting.
 DEFAULT_CONF = {
@@ -54,6 +54,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(work_dir(spark) + "/rdd-checkpoints")
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+
+    This cuts the lineage in one job (a lost executor recomputes from the written
+    table) and fixes results that a recomputation could change.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/stage/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared work folder."""
     return f"{work_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"

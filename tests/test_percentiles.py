@@ -62,3 +62,19 @@ def test_approximate_percentile_rank_error(spark):
     assert got in set(values)
     assert below_or_equal >= math.floor((0.9 - eps) * n)
     assert strictly_below <= math.ceil((0.9 + eps) * n)
+
+
+@pytest.mark.parametrize("p", [0.0, 0.37, 0.9, 1.0])
+def test_narrowed_brackets_match_brute_force(spark, p):
+    rng = random.Random(19)
+    rows = [(g, rng.random() * 1000) for g in ("a", "b", None) for _ in range(4000)]
+    rows += [("a", 5.0)] * 500 + [("c", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    # a tiny limit forces the grid narrowing on every group
+    got = {r["g"]: r["pct"] for r in exact_percentile(df, "v", p, by=["g"], accuracy=300, name="pct",
+                                                       max_bracket_values=5).collect()}
+    for g in ("a", "b", None, "c"):
+        assert got[g] == pytest.approx(brute([v for gg, v in rows if gg == g], p), rel=1e-12)
+    values = [v for _, v in rows]
+    one = exact_percentile(df, "v", p, accuracy=300, name="pct", max_bracket_values=5).first()["pct"]
+    assert one == pytest.approx(brute(values, p), rel=1e-12)
