@@ -10,6 +10,9 @@ percentile here works in two passes instead:
    distinct value inside it. Only the bracket (a few thousandths of the rows,
    fewer after repeats collapse) is ranked, per group, with a window.
 
+If a bracket still holds too many distinct values (continuous values at very large
+scale), a sketch of a quantile grid over only the bracket rows narrows it first.
+
 The result is exact: ``v(floor r) + (r - floor r) * (v(ceil r) - v(floor r))`` with
 ``r = p * (n - 1)``. If the bracket ever missed the target rank the query raises
 an error instead of returning a wrong value.

@@ -47,17 +47,22 @@ def merge_latest(spark: SparkSession, updates: DataFrame, target: str, key: str
     The target is partitioned by a hash bucket of the key. Only touched buckets are
     read, merged with the updates and replaced (dynamic partition overwrite), so
     replaying the same updates leaves the table unchanged. Returns the number of
-    touched buckets.
+    buckets that may have changed (all of them when the table is new).
     """
     columns = updates.columns
     staged = updates.withColumn("bucket", bucket_of(key, buckets))
-    touched = sorted(r["bucket"] for r in staged.select("bucket").distinct().collect())
-    if not touched:
-        return 0
     current = read_keyed_table(spark, target)
     if current is not None:
+        # the touched buckets (at most ``buckets`` values) prune the target's read
+        touched = sorted(r["bucket"] for r in staged.select("bucket").distinct().collect())
+        if not touched:
+            return 0
         old = current.where(F.col("bucket").isin(touched)).select(*columns, "bucket")
         staged = staged.unionByName(old)
+    elif updates.isEmpty():
+        return 0
+    else:
+        touched = list(range(buckets))
     merged = latest_per_key(staged, key, order, by=["bucket"])
     # Ranging on (bucket, key) gives each task a few buckets and splits a large one.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -27,14 +27,17 @@ def upsert_partitions(batch: DataFrame, target: str, keys: Sequence[str], partit
     it twice gives the same table.
     """
     spark = batch.sparkSession
-    touched = [r[0] for r in batch.select(partition).distinct().collect()]
-    if not touched:
-        return
     rows = batch
     current = read_keyed_table(spark, target)
     if current is not None:
+        # the touched partitions (days or months of one batch) prune the target's read
+        touched = [r[0] for r in batch.select(partition).distinct().collect()]
+        if not touched:
+            return
         old = current.where(F.col(partition).isin(touched)).select(*batch.columns)
         rows = old.join(batch, _null_safe(old, batch, keys), "left_anti").unionByName(batch)
+    elif batch.isEmpty():
+        return
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (rows.repartitionByRange(tasks, partition, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(target))
