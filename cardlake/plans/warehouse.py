@@ -38,7 +38,7 @@ def _enriched_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_enriched(spark: SparkSession, folder: str, target: str) -> None:
-    """Replace the BI table at ``target``: partitioned by date, clustered within."""
+    """Replace the BI table at path ``target``: partitioned by date, clustered within."""
     W.write_clustered(_enriched_frame(spark, folder), target, BI_PARTITION, BI_CLUSTER, BI_SPREAD)
 
 
@@ -46,30 +46,43 @@ def read_enriched(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(ENRICHED_TRANSACTIONS).parquet(target).select(*ENRICHED_TRANSACTIONS.names)
 
 
+def run_database(spark: SparkSession, job: str) -> str:
+    """A new catalog database whose tables live in a fresh run folder."""
+    database = "cardlake_" + uuid.uuid4().hex[:12]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{run_dir(spark, job)}/warehouse'")
+    return database
+
+
+def save_enriched(spark: SparkSession, folder: str, table: str) -> None:
+    """Replace the catalog table ``table`` with the BI table, partitioned and clustered.
+
+    The catalog records the date partitions, so range reads list only the dates
+    they need.
+    """
+    W.save_clustered_table(_enriched_frame(spark, folder), table, BI_PARTITION, BI_CLUSTER, BI_SPREAD)
+
+
 def enriched_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the BI transaction table; returns the written table."""
-    target = run_dir(spark, "enriched_transactions") + "/enriched_transactions"
-    write_enriched(spark, folder, target)
-    return read_enriched(spark, target)
+    table = f"{run_database(spark, 'enriched_transactions')}.enriched_transactions"
+    save_enriched(spark, folder, table)
+    return spark.table(table).select(*ENRICHED_TRANSACTIONS.names)
 
 
 def transactions_date_range(spark: SparkSession, folder: str, start: date = date(2025, 1, 1),
                             end: date = date(2025, 3, 31)) -> DataFrame:
     """Read a date range and five columns of the BI table; other partitions are not read."""
-    target = run_dir(spark, "transactions_date_range") + "/enriched_transactions"
-    write_enriched(spark, folder, target)
-    return W.read_range(spark, target, "tx_date", start, end,
-                        ["tx_id", "tx_date", "segment", "card_type", "amount"], ENRICHED_TRANSACTIONS)
+    table = f"{run_database(spark, 'transactions_date_range')}.enriched_transactions"
+    save_enriched(spark, folder, table)
+    return W.read_table_range(spark, table, "tx_date", start, end,
+                              ["tx_id", "tx_date", "segment", "card_type", "amount"])
 
 
 def expire_partitions(spark: SparkSession, folder: str, as_of: date = AS_OF, keep_days: int = KEEP_DAYS) -> DataFrame:
     """Write the BI table as a managed table, drop partitions older than the retention
     period (twice, the second run dropping nothing) and return the table afterwards."""
-    run = run_dir(spark, "expire_partitions")
-    database = "cardlake_" + uuid.uuid4().hex[:12]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{run}/warehouse'")
-    table = f"{database}.enriched_transactions"
-    W.save_clustered_table(_enriched_frame(spark, folder), table, BI_PARTITION, BI_CLUSTER, BI_SPREAD)
+    table = f"{run_database(spark, 'expire_partitions')}.enriched_transactions"
+    save_enriched(spark, folder, table)
     for _ in range(2):
         W.expire_partitions(spark, table, "tx_date", keep_days, as_of)
     return spark.table(table).select(*ENRICHED_TRANSACTIONS.names)

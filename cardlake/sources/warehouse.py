@@ -90,6 +90,16 @@ def read_range(spark: SparkSession, target: str, date_col: str, start: date, end
     return reader.parquet(target).where(F.col(date_col).between(F.lit(start), F.lit(end))).select(*columns)
 
 
+def read_table_range(spark: SparkSession, table: str, date_col: str, start: date, end: date,
+                     columns: Sequence[str]) -> DataFrame:
+    """Rows of catalog table ``table`` with ``start <= date_col <= end``.
+
+    Partition values come from the catalog, so only the partitions in range are
+    listed and read, and only ``columns`` are read from them.
+    """
+    return spark.table(table).where(F.col(date_col).between(F.lit(start), F.lit(end))).select(*columns)
+
+
 def table_partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
     """Partition specs of a catalog table (metadata, one entry per partition)."""
     specs = []

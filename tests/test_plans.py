@@ -46,3 +46,15 @@ def test_filters_reach_the_scan(spark, data_dir):
     t = Tables(spark, f"{data_dir}/sf0.001")
     text = plan(A.blocked_card_holders(t.customers, t.cards))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,Blocked)" in text
+
+
+def test_catalog_range_read_lists_only_the_range(spark, data_dir):
+    from cardlake.sources.warehouse import read_table_range
+    table = f"{Wp.run_database(spark, 'test')}.bi"
+    Wp.save_enriched(spark, f"{data_dir}/sf0.001", table)
+    df = read_table_range(spark, table, "tx_date", date(2025, 1, 1), date(2025, 1, 31), ["tx_id", "amount"])
+    df.collect()
+    text = plan(df)
+    days = spark.table(table).select("tx_date").distinct().where("tx_date BETWEEN '2025-01-01' AND '2025-01-31'").count()
+    assert f"InMemoryFileIndex({days} paths)" in text
+    assert "ReadSchema: struct<tx_id:bigint,amount:double>" in text
