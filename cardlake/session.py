@@ -41,20 +41,18 @@ def work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="cardlake-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: reuse the configured folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_dir(spark) + "/rdd-checkpoints")
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # remote (Spark Connect) sessions expose no SparkContext; they need the setting
+        context = None
+    if context is not None:
+        if context.getCheckpointDir():
+            return context.getCheckpointDir().rstrip("/")
+        if context.master.startswith("local"):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="cardlake-"))
+            return context.getCheckpointDir().rstrip("/")
+    raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
