@@ -271,3 +271,24 @@ def posting_defects(cards: DataFrame, tx: DataFrame, max_days: int = 7) -> DataF
     corrected = (versions.groupBy("tx_id").count().where(F.col("count") > 1)
                  .agg(F.lit("corrected_tx_ids").alias("metric"), F.count("*").cast("long").alias("value")))
     return metrics.unionByName(resends).unionByName(corrected)
+
+
+def customer_360(customers: DataFrame, cards: DataFrame, tx: DataFrame, processor_costs: DataFrame,
+                 processor_cards: DataFrame) -> DataFrame:
+    """One row per customer: issuer cards, their transactions and spend, processor cards
+    and the processors' total monthly cost.
+
+    ``processor_costs`` has (customer_id, total_monthly_cost) and ``processor_cards``
+    (customer_id, processor_cards). Every input is reduced to one row per
+    customer first, so the joins meet one row per customer on each side.
+    """
+    issuer = cards.groupBy("customer_id").agg(F.count("*").alias("issuer_cards"))
+    spend = (per_card(tx.where(F.col("card_id").isNotNull()))
+             .join(cards.select("card_id", "customer_id"), "card_id")
+             .groupBy("customer_id").agg(F.sum("_rows").alias("tx_count"), F.sum("_sum").alias("total_amount")))
+    out = (customers.select("customer_id", "full_name", "segment")
+           .join(issuer, "customer_id", "left").join(spend, "customer_id", "left")
+           .join(processor_cards, "customer_id", "left").join(processor_costs, "customer_id", "left"))
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    return out.select("customer_id", "full_name", "segment", zero("issuer_cards"), zero("tx_count"), "total_amount",
+                      zero("processor_cards"), F.col("total_monthly_cost").alias("monthly_cost"))

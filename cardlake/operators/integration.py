@@ -219,3 +219,16 @@ def segment_card_costs(master: DataFrame, customers: DataFrame) -> DataFrame:
         F.count("*").alias("feed_rows"),
         F.count("monthly_total_cost").alias("priced_rows"),
         F.avg("monthly_total_cost").alias("avg_monthly_cost"))
+
+
+def card_status_changes(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
+    """Processor card ids sent with more than one raw status, with the statuses seen.
+
+    Statuses are compared exactly and collected as a set, so a card's list is
+    bounded by the distinct statuses, however often it is resent.
+    """
+    unified = unify([(feed_a, FEED_A), (feed_b, FEED_B)])
+    return (unified.groupBy("processor", "card_id")
+            .agg(F.array_sort(F.collect_set("status_raw")).alias("statuses"))
+            .withColumn("status_count", F.size("statuses").cast("long"))
+            .where(F.col("status_count") > 1))

@@ -123,6 +123,12 @@ def segment_card_costs(spark: SparkSession, folder: str) -> DataFrame:
     return I.segment_card_costs(priced, t.customers)
 
 
+def card_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Processor cards resent with different raw statuses."""
+    t = Tables(spark, folder)
+    return I.card_status_changes(t.cards_processor_a, t.cards_processor_b)
+
+
 UNIFIED_SQL = """
 SELECT card_id_a AS card_id, customer_id, card_type_a AS card_type_raw, status_a AS status_raw,
        issue_date, 'A' AS processor FROM cards_processor_a
@@ -244,3 +250,9 @@ SELECT cu.segment, count(*) AS feed_rows, count(p.monthly_total_cost) AS priced_
 FROM ({PRICED_SQL}) p JOIN customers cu ON cu.customer_id = p.customer_id
 GROUP BY cu.segment
 """
+
+CARD_STATUS_CHANGES_SQL = f"""
+SELECT processor, card_id, list_sort(list(DISTINCT status_raw) FILTER (WHERE status_raw IS NOT NULL)) AS statuses,
+       count(DISTINCT status_raw) AS status_count
+FROM ({UNIFIED_SQL}) GROUP BY 1, 2 HAVING count(DISTINCT status_raw) > 1
+"""

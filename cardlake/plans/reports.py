@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.operators import analytics as A
+from cardlake.operators import integration as I
 from cardlake.sources.tables import Tables
 
 
@@ -150,6 +152,17 @@ def posting_defects(spark: SparkSession, folder: str, max_days: int = 7) -> Data
     return A.posting_defects(t.cards, t.card_transactions, max_days)
 
 
+def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer across issuer cards, spend and processor cards."""
+    t = Tables(spark, folder)
+    costs = I.customer_card_costs(t.cards_processor_a, t.cards_processor_b, t.financial_rules)
+    held = (I.unify([(t.cards_processor_a, I.FEED_A), (t.cards_processor_b, I.FEED_B)])
+            .where(F.col("customer_id").isNotNull()).select("customer_id", "processor", "card_id").distinct()
+            .groupBy("customer_id").agg(F.count("*").alias("processor_cards")))
+    return A.customer_360(t.customers, t.cards, t.card_transactions, costs.select("customer_id", "total_monthly_cost"),
+                          held)
+
+
 CUSTOMERS_BY_SEGMENT_SQL = """
 SELECT segment, count(customer_id) AS total_clientes
 FROM customers GROUP BY segment ORDER BY segment NULLS LAST
@@ -304,3 +317,23 @@ UNION ALL SELECT 'exact_resends', CAST(count(*) - (SELECT count(*) FROM (SELECT
 UNION ALL SELECT 'corrected_tx_ids', CAST(count(*) AS BIGINT) FROM
           (SELECT tx_id FROM (SELECT DISTINCT * FROM card_transactions) GROUP BY tx_id HAVING count(*) > 1)
 """
+
+CUSTOMER_360_SQL = """
+WITH u AS (SELECT card_id_a AS card_id, customer_id, card_type_a AS card_type_raw, 'A' AS processor FROM cards_processor_a
+           UNION ALL SELECT card_id_b, customer_id, card_type_b, 'B' FROM cards_processor_b),
+issuer AS (SELECT customer_id, count(*) AS issuer_cards FROM cards GROUP BY 1),
+spend AS (SELECT ca.customer_id, count(*) AS tx_count, sum(t.amount) AS total_amount
+          FROM card_transactions t JOIN cards ca ON ca.card_id = t.card_id GROUP BY 1),
+held AS (SELECT customer_id, count(*) AS processor_cards
+         FROM (SELECT DISTINCT customer_id, processor, card_id FROM u WHERE customer_id IS NOT NULL) GROUP BY 1),
+d AS (SELECT DISTINCT processor, card_id, customer_id, card_type_raw FROM u WHERE customer_id IS NOT NULL),
+costs AS (SELECT d.customer_id, sum(f.interest_rate * 1000 + f.commission + f.insurance_fee) AS monthly_cost
+          FROM d LEFT JOIN financial_rules f ON f.processor = d.processor AND f.card_type_raw = d.card_type_raw
+          GROUP BY 1)
+SELECT cu.customer_id, cu.full_name, cu.segment, coalesce(i.issuer_cards, 0) AS issuer_cards,
+       coalesce(s.tx_count, 0) AS tx_count, s.total_amount, coalesce(h.processor_cards, 0) AS processor_cards,
+       c.monthly_cost
+FROM customers cu
+LEFT JOIN issuer i USING (customer_id) LEFT JOIN spend s USING (customer_id)
+LEFT JOIN held h USING (customer_id) LEFT JOIN costs c USING (customer_id)
+"""
