@@ -58,3 +58,14 @@ def test_catalog_range_read_lists_only_the_range(spark, data_dir):
     days = spark.table(table).select("tx_date").distinct().where("tx_date BETWEEN '2025-01-01' AND '2025-01-31'").count()
     assert f"InMemoryFileIndex({days} paths)" in text
     assert "ReadSchema: struct<tx_id:bigint,amount:double>" in text
+
+
+def test_partitioned_writes_range_partition_with_spread(spark, data_dir):
+    from cardlake.sources.warehouse import clustered
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    master = I.card_master(t.cards_processor_a, t.cards_processor_b, t.code_equivalences, t.financial_rules)
+    text = plan(clustered(master, ["load_date"], ["processor", "customer_id", "card_type", "status"], ["card_id"]))
+    exchange = next(line for line in text.split("\n") if "Exchange rangepartitioning(" in line)
+    # the constant load date leads, the spread column ends the key, and the task count is explicit
+    assert exchange.index("processor") < exchange.index("status") < exchange.index("card_id")
+    assert "8), REPARTITION_BY_NUM" in exchange
