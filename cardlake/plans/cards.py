@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from cardlake.operators import integration as I
 from cardlake.operators import rules as R
 from cardlake.session import run_dir
 from cardlake.sources.tables import Tables
+from cardlake.sources import warehouse as W
 from cardlake.sources.warehouse import write_clustered
 
 MASTER_PARTITION = ["load_date"]
@@ -59,6 +60,31 @@ def card_master(spark: SparkSession, folder: str, loaded_at: datetime | None = N
     return spark.read.parquet(target).select(*I.MASTER_COLUMNS)
 
 
+def append_card_master(master: DataFrame, target: str) -> None:
+    """Add one run's master to the history table at ``target`` as its own load date.
+
+    Only that load date's partition is replaced (dynamic overwrite), so a rerun on
+    the same day replaces the day's load and earlier loads stay as they are.
+    """
+    (W.clustered(master, MASTER_PARTITION, MASTER_CLUSTER, MASTER_SPREAD).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*MASTER_PARTITION).parquet(target))
+
+
+def card_master_history(spark: SparkSession, folder: str, loads: list[datetime] | None = None,
+                        target: str | None = None) -> DataFrame:
+    """Append the card master of each load time in ``loads`` to a history table.
+
+    By default two loads a day apart go into a new table under the work folder,
+    the second run's start and the day before, so the table shows two load dates.
+    """
+    now = datetime.now(timezone.utc)
+    loads = loads or [now - timedelta(days=1), now]
+    target = target or run_dir(spark, "card_master_history") + "/cards_financial_master_history"
+    for loaded_at in loads:
+        append_card_master(card_master_frame(spark, folder, loaded_at), target)
+    return spark.read.parquet(target).select(*I.MASTER_COLUMNS)
+
+
 def card_master_with_rules(spark: SparkSession, folder: str, loaded_at: datetime | None = None,
                            to: str = "GOLD", before: date = date(2020, 1, 1)) -> DataFrame:
     """Card master with business rules 1 and 2 applied to the standard card type."""

@@ -124,3 +124,13 @@ def test_capped_report_and_item_table(t):
     assert capped["invalid_cards"] == (7, ["X9999"])
     items = Q.report_items(flagged).groupBy("metric").count().collect()
     assert {r["metric"]: r["count"] for r in items} == {"future_dates": 5, "negative_amounts": 9, "invalid_cards": 1}
+
+
+def test_card_master_history_keeps_each_load(t, spark, scratch):
+    from datetime import datetime, timezone
+    from cardlake.plans.cards import append_card_master
+    day1, day2 = datetime(2026, 6, 1, 8, tzinfo=timezone.utc), datetime(2026, 6, 2, 8, tzinfo=timezone.utc)
+    for loaded_at in (day1, day2, day2):   # the same-day rerun replaces that day only
+        append_card_master(I.card_master(t.feed_a, t.feed_b, t.crosswalk, t.rates, loaded_at), scratch + "/h")
+    counts = {r["load_date"]: r["count"] for r in spark.read.parquet(scratch + "/h").groupBy("load_date").count().collect()}
+    assert counts == {day1.date(): 10, day2.date(): 10}
