@@ -135,3 +135,21 @@ def test_preview_is_bounded_and_repeatable_when_ordered(spark):
     assert A.preview(tx, 5).count() == 5
     assert A.preview(spark.createDataFrame([], TX), 5).count() == 0
     assert [r["tx_id"] for r in A.preview(tx, 3, order_by="tx_id").collect()] == [0, 1, 2]
+
+
+def test_customer_view_keeps_customers_without_activity(spark):
+    cu = spark.createDataFrame([(1, "Ana", "Gold", None), (2, "Bea", None, None)], CUST)
+    ca = spark.createDataFrame([(10, 1, "V", "Active"), (11, 1, "V", "Blocked"), (30, 9, "V", "Active")], CARD)
+    tx = spark.createDataFrame([(1, 10, 5.0, None), (2, 10, None, None), (3, 30, 7.0, None)], TX)
+    costs = spark.createDataFrame([(1, 46.5)], "customer_id long, total_monthly_cost double")
+    held = spark.createDataFrame([(1, 2)], "customer_id long, processor_cards long")
+    got = {r["customer_id"]: tuple(r)[3:] for r in A.customer_360(cu, ca, tx, costs, held).collect()}
+    assert got == {1: (2, 2, 5.0, 2, 46.5), 2: (0, 0, None, 0, None)}
+
+
+def test_status_changes_ignore_exact_resends(spark):
+    fa = S.feed_a(spark, [("A1", 1, "GOLD_A", "ACTIVE_A"), ("A1", 1, "GOLD_A", "ACTIVE_A"),
+                          ("A2", 2, "GOLD_A", "ACTIVE_A"), ("A2", 2, "GOLD_A", "BLOCKED_A"), ("A2", 2, "GOLD_A", None)])
+    fb = S.feed_b(spark, [("A1", 3, "GOLD_B", "DISABLED_B")])   # same text id at the other processor
+    got = [tuple(r) for r in I.card_status_changes(fa, fb).collect()]
+    assert got == [("A", "A2", ["ACTIVE_A", "BLOCKED_A"], 2)]
