@@ -149,6 +149,16 @@ def _await(query: StreamingQuery, timeout_s: int = 3600) -> None:
         raise query.exception()
 
 
+def run_and_restart(start, runs: int = 2) -> None:
+    """Run a query to the end of its input, then restart it from its checkpoint.
+
+    The restart finds no new input, so the sink must come out unchanged: nothing
+    lost and nothing counted twice.
+    """
+    for _ in range(runs):
+        _await(start())
+
+
 def _stream_of(spark: SparkSession, t: Tables, name: str) -> DataFrame:
     # A brace glob names exactly this file; a plain file path cannot be a stream source.
     return read_stream(spark, f"{t.folder.rstrip('/')}/{{{name}.parquet}}", getattr(t, name).schema,
@@ -156,17 +166,19 @@ def _stream_of(spark: SparkSession, t: Tables, name: str) -> DataFrame:
 
 
 def stream_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the postings into the daily summary per card type; returns the sink."""
+    """Stream the postings into the daily summary per card type, restart once; returns the sink."""
     t, run = Tables(spark, folder), run_dir(spark, "stream_daily_spend")
-    _await(start_daily_spend(_stream_of(spark, t, "card_transactions"), t.cards, run + "/daily", run + "/checkpoint"))
+    tx = _stream_of(spark, t, "card_transactions")
+    run_and_restart(lambda: start_daily_spend(tx, t.cards, run + "/daily", run + "/checkpoint"))
     return spark.read.parquet(run + "/daily").select(*DAILY_COLUMNS)
 
 
 def stream_high_usage_alerts(spark: SparkSession, folder: str, more_than: int = 20) -> DataFrame:
     """Stream the postings into usage alerts; returns one row per alerted card and month."""
     t, run = Tables(spark, folder), run_dir(spark, "stream_high_usage_alerts")
-    _await(start_high_usage_alerts(_stream_of(spark, t, "card_transactions"), run + "/alerts", run + "/events",
-                                   run + "/checkpoint", more_than))
+    tx = _stream_of(spark, t, "card_transactions")
+    run_and_restart(lambda: start_high_usage_alerts(tx, run + "/alerts", run + "/events", run + "/checkpoint",
+                                                    more_than))
     current = read_keyed_table(spark, run + "/alerts")
     if current is None:
         return spark.createDataFrame([], "card_id long, month date, tx_mes long")
@@ -176,7 +188,8 @@ def stream_high_usage_alerts(spark: SparkSession, folder: str, more_than: int =
 def stream_orphan_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the postings and collect those with an unknown card."""
     t, run = Tables(spark, folder), run_dir(spark, "stream_orphan_monitor")
-    _await(start_orphan_monitor(_stream_of(spark, t, "card_transactions"), t.cards, run + "/orphans", run + "/checkpoint"))
+    tx = _stream_of(spark, t, "card_transactions")
+    run_and_restart(lambda: start_orphan_monitor(tx, t.cards, run + "/orphans", run + "/checkpoint"))
     return spark.read.parquet(run + "/orphans").select("tx_id", "card_id", "amount", "posted_at")
 
 
@@ -184,7 +197,8 @@ def stream_feed_validation(spark: SparkSession, folder: str, as_of: date = Q.DEF
     """Stream the raw feed through validation; returns the clean sink."""
     t, run = Tables(spark, folder), run_dir(spark, "stream_feed_validation")
     keys = Q.key_universe(t.cards_processor_a, t.cards_processor_b)
-    _await(start_feed_validation(_stream_of(spark, t, "tx_anomalies"), keys, run + "/sink", run + "/checkpoint", as_of))
+    feed = _stream_of(spark, t, "tx_anomalies")
+    run_and_restart(lambda: start_feed_validation(feed, keys, run + "/sink", run + "/checkpoint", as_of))
     return spark.read.parquet(run + "/sink/clean").select("tx_id", "card_id", "amount", "tx_date")
 
 
@@ -192,7 +206,7 @@ def stream_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the postings into the current-version table keyed by transaction id."""
     t, run = Tables(spark, folder), run_dir(spark, "stream_latest_version")
     tx = _stream_of(spark, t, "card_transactions")
-    _await(start_latest_version(tx, run + "/current", run + "/checkpoint"))
+    run_and_restart(lambda: start_latest_version(tx, run + "/current", run + "/checkpoint"))
     return read_latest(spark, run + "/current", tx.columns)
 
 
