@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.components import connected_components
-from cardlake.llm.shingles import shingle_hashes, text_blocks
+from cardlake.llm.shingles import narrow, shingle_hashes, text_blocks, wide
 from cardlake.session import stage
 
 #: Text per fragment: one task sorts the shingles of about this much.
@@ -31,16 +31,6 @@ MOST = 65_535
 SEGMENTS = 4
 
 
-def _narrow(keys: np.ndarray) -> bytes:
-    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
-
-
-def _wide(data: bytes) -> np.ndarray:
-    keys = np.zeros((len(data) // 6, 8), np.uint8)
-    keys[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return keys.view("<u8").ravel()
-
-
 def _fragments(docs: DataFrame, n: int, bits: int) -> DataFrame:
     """Blocks of documents cut into fragments; ids and set sizes travel with one of them."""
     names = ["fragment", "block", "ids", "sizes", "counts", "keys"]
@@ -61,7 +51,7 @@ def _fragments(docs: DataFrame, n: int, bits: int) -> DataFrame:
                         own = order[a:b]
                         head = (batch.column(0).slice(first, len(sets)).to_pylist(), sizes.tobytes()) if f == home else (None, None)
                         rows.append((f, block, *head, np.bincount(doc[own], minlength=len(sets)).astype("<u4").tobytes(),
-                                     _narrow(keys[own])))
+                                     narrow(keys[own])))
                 kinds = (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
                 block += 1
@@ -72,7 +62,7 @@ def _fragments(docs: DataFrame, n: int, bits: int) -> DataFrame:
 def _shared(table: pa.Table) -> pa.Table:
     """Of one fragment, the shingles that several documents have, with the number of documents."""
     rows = table.to_pylist()
-    keys = np.concatenate([_wide(r["keys"]) for r in rows])
+    keys = np.concatenate([wide(r["keys"]) for r in rows])
     order = np.argsort(keys)
     starts = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]]) if len(keys) else np.empty(0, int)
     runs = np.diff(np.r_[starts, len(keys)])
@@ -86,7 +76,7 @@ def _shared(table: pa.Table) -> pa.Table:
         doc = np.repeat(np.arange(len(counts)), counts)[kept]
         if len(doc) or r["ids"] is not None:
             out.append(r | {"counts": np.bincount(doc, minlength=len(counts)).astype("<u4").tobytes(),
-                            "keys": _narrow(keys[here][kept]),
+                            "keys": narrow(keys[here][kept]),
                             "found": np.minimum(found[here][kept], MOST).astype("<u2").tobytes()})
     return pa.Table.from_pylist(out, SHARED)
 
@@ -103,7 +93,7 @@ def _sets(percent: int):
         head = next(r for r in rows if r["ids"] is not None)
         sizes = np.frombuffer(head["sizes"], np.int64)
         docs = np.concatenate([np.repeat(np.arange(len(sizes)), np.frombuffer(r["counts"], "<u4")) for r in rows])
-        keys = np.concatenate([_wide(r["keys"]) | np.uint64(r["fragment"] << KEY_BITS) for r in rows]).view(np.int64)
+        keys = np.concatenate([wide(r["keys"]) | np.uint64(r["fragment"] << KEY_BITS) for r in rows]).view(np.int64)
         found = np.concatenate([np.frombuffer(r["found"], "<u2") for r in rows])
         shared = np.bincount(docs, minlength=len(sizes))
         kept = (100 * shared >= percent * sizes) & (sizes > 0)

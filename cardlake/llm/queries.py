@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import lines, mixing, near_vectors, ngram_join, packing, quality, secret_scan, sharding, top_scores
+from cardlake.llm import lines, long_repeats, mixing, near_vectors, ngram_join, packing, quality, secret_scan, sharding, top_scores
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +52,11 @@ def ngram_jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.near_duplicate_groups(documents(spark, folder))
 
 
+def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps without the byte strings of 100 or more that occur earlier."""
+    return long_repeats.removal_digest(long_repeats.repeated_spans(documents(spark, folder)))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as token ids, packed into sequences of 2048."""
     return packing.pack_documents(documents(spark, folder))

@@ -50,6 +50,18 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _up, _down
 
 
+def narrow(keys: np.ndarray) -> bytes:
+    """The low 48 bits of each key."""
+    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+
+
+def wide(data: bytes) -> np.ndarray:
+    """The keys that ``narrow`` packed."""
+    keys = np.zeros((len(data) // 6, 8), np.uint8)
+    keys[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return keys.view("<u8").ravel()
+
+
 def text_blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of consecutive texts; null texts are empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
