@@ -30,6 +30,8 @@ BATCH = 1 << 18
 #: Text per fragment of the key space, for either comparison.
 FRAGMENT_BYTES = 24 << 20
 PLACE_BITS = 31
+#: Texts are read in smaller blocks here, as each byte takes about 100 while its windows are sampled.
+BLOCK_BYTES = 1 << 20
 
 
 class Levels:
@@ -187,7 +189,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_blocks(batch.column(1)):
+            for first, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
                 found = window_runs(data, offsets)
                 number = np.arange(len(found.text)) - np.searchsorted(found.text, found.text)
                 cut = list(_cut(batch.column(0).slice(first, len(offsets) - 1), found.text, number, found.anchor, found.whole, bits))
@@ -198,7 +200,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turns the numbers of runs into their first and last windows."""
         for batch in batches:
-            for first, data, offsets in text_blocks(batch.column(1)):
+            for first, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
                 part, found = batch.slice(first, len(offsets) - 1), window_runs(data, offsets)
                 begin = np.searchsorted(found.text, np.arange(len(part)))
                 columns = [part.column(0), part.column(1)]
@@ -215,7 +217,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_blocks(batch.column(1)):
+            for first, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
                 part = batch.slice(first, len(offsets) - 1)
                 (row, begin), (_, last) = _flat(part.column(2)), _flat(part.column(3))
                 sizes = last - begin + 1
