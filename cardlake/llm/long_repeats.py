@@ -31,7 +31,7 @@ BATCH = 1 << 18
 FRAGMENT_BYTES = 24 << 20
 PLACE_BITS = 31
 #: Texts are read in smaller blocks here, as each byte takes about 100 while its windows are sampled.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 class Levels:

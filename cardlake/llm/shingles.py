@@ -45,7 +45,7 @@ _up = _down = np.ones(1, np.uint64)
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _up, _down
     if len(_up) < n:
-        n = max(n, BLOCK_BYTES * 5 // 4)
+        n += n // 4
         _up, _down = _powers(BASE, n), _powers(pow(BASE, -1, 1 << 64), n)
     return _up, _down
 
