@@ -48,8 +48,10 @@ class Voters:
     """Labelled documents as unit vectors in the latent space of their own terms."""
 
     def __init__(self, terms: np.ndarray, labels: np.ndarray, rank: int):
-        values, axes = np.linalg.eigh((terms.T @ terms).astype(float))
-        self.axes = axes[:, np.argsort(-values)[:rank]].astype(np.float32)
+        # the singular vectors come from the products of documents, which are fewer than terms
+        values, mixes = np.linalg.eigh(terms @ terms.T)
+        best = [i for i in np.argsort(-values)[:rank] if values[i] > 1e-6 * values.max()]
+        self.axes = terms.T @ (mixes[:, best] / np.sqrt(values[best]))
         self.vectors, self.labels = self.project(terms), labels.astype(float)
 
     def project(self, terms: np.ndarray) -> np.ndarray:
