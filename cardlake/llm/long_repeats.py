@@ -100,7 +100,8 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
         return Runs(none, none, none, none.astype(np.uint64), none.astype(np.uint64), sums)
     starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
     first, last = windows[starts], windows[np.r_[starts[1:] - 1, len(windows) - 1]]
-    return Runs(np.searchsorted(offsets, first, "right") - 1, first, last, seeds[anchors[starts]],
+    # anchors have small hashes; mixed again, they spread over all fragments
+    return Runs(np.searchsorted(offsets, first, "right") - 1, first, last, mix64(seeds[anchors[starts]]),
                 _hashes(sums, first, last + LENGTH), sums)
 
 
