@@ -190,7 +190,7 @@ def report_items(flagged: DataFrame, spec: FeedSpec = RAW_FEED_SPEC) -> DataFram
 
 
 def quality_report(flagged: DataFrame, raw_columns: Sequence[str],
-                   spec: FeedSpec = RAW_FEED_SPEC, max_items: int | None = None) -> DataFrame:
+                   spec: FeedSpec = RAW_FEED_SPEC) -> DataFrame:
     """The quality report as rows of (metric, value, items).
 
     Metrics: ``nulls:<column>`` for every column with missing values,
@@ -199,9 +199,8 @@ def quality_report(flagged: DataFrame, raw_columns: Sequence[str],
     (ids numerically, text by code point). All counts come from one aggregate over
     the flagged rows plus one per duplicate check.
 
-    Item lists hold every item by default, so each list is assembled in one task.
-    ``max_items`` keeps only the first items of each sorted list (counts stay
-    exact); :func:`report_items` gives the full lists as a distributed table.
+    Item lists hold every item, so each list is assembled in one task;
+    :func:`report_items` gives them as a distributed table.
     """
     key, card = spec.key, spec.card_column
     raw = flagged.select(*raw_columns)
@@ -211,18 +210,10 @@ def quality_report(flagged: DataFrame, raw_columns: Sequence[str],
         F.count_if("future_date").alias("future_dates"),
         F.count_if("unknown_card").alias("invalid_cards"),
         F.count_if("_negative").alias("negative_amounts"),
-        *([] if max_items is not None else [
-            F.array_sort(F.collect_list(F.when(F.col("future_date"), F.col(key)))).alias("future_items"),
-            F.array_sort(F.collect_set(F.when(invalid, F.col(card)))).alias("invalid_items"),
-            F.array_sort(F.collect_list(F.when(F.col("_negative"), F.col(key)))).alias("negative_items")]),
+        F.array_sort(F.collect_list(F.when(F.col("future_date"), F.col(key)))).alias("future_items"),
+        F.array_sort(F.collect_set(F.when(invalid, F.col(card)))).alias("invalid_items"),
+        F.array_sort(F.collect_list(F.when(F.col("_negative"), F.col(key)))).alias("negative_items"),
     )
-    if max_items is not None:
-        def first(frame: DataFrame, c: str) -> Column:
-            # an ordered limit keeps at most max_items rows per task before merging
-            return frame.select(c).orderBy(c).limit(max_items).agg(F.array_sort(F.collect_list(c))).scalar()
-        main = main.select("*", first(flagged.where("future_date"), key).alias("future_items"),
-                           first(flagged.where(invalid).select(card).distinct(), card).alias("invalid_items"),
-                           first(flagged.where("_negative"), key).alias("negative_items"))
     as_text = lambda c: F.transform(F.col(c), lambda x: x.cast("string"))
     empty = F.array().cast("array<string>")
     metric = lambda name, value, items: F.struct(F.lit(name).alias("metric"), value.cast("long").alias("value"),

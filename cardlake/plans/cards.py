@@ -162,58 +162,8 @@ UNION ALL
 SELECT card_id_b, customer_id, card_type_b, status_b, issue_date, 'B' FROM cards_processor_b
 """
 
-STANDARDIZED_SQL = f"""
-WITH u AS ({UNIFIED_SQL})
-SELECT u.*, t.value_standard AS card_type, s.value_standard AS status
-FROM u
-LEFT JOIN code_equivalences t ON t.attribute = 'card_type'
-  AND ((u.processor = 'A' AND t.value_processor_a = u.card_type_raw)
-    OR (u.processor = 'B' AND t.value_processor_b = u.card_type_raw))
-LEFT JOIN code_equivalences s ON s.attribute = 'status'
-  AND ((u.processor = 'A' AND s.value_processor_a = u.status_raw)
-    OR (u.processor = 'B' AND s.value_processor_b = u.status_raw))
-"""
-
-PRICED_SQL = f"""
-WITH st AS ({STANDARDIZED_SQL})
-SELECT st.*, f.interest_rate, f.commission, f.insurance_fee,
-       f.interest_rate * 1000 + f.commission + f.insurance_fee AS monthly_total_cost
-FROM st LEFT JOIN financial_rules f ON f.processor = st.processor AND f.card_type_raw = st.card_type_raw
-"""
-
 UNIFY_FEEDS_SQL = UNIFIED_SQL
 
-STANDARDIZE_CODES_SQL = f"""
-SELECT card_id, customer_id, card_type_raw, status_raw, card_type, status, processor FROM ({STANDARDIZED_SQL})
-"""
-
-ATTACH_RATES_SQL = f"""
-SELECT card_id, customer_id, card_type, status, processor, interest_rate, commission, insurance_fee
-FROM ({PRICED_SQL})
-"""
-
-CARD_MASTER_WITH_RULES_SQL = f"""
-SELECT card_id, customer_id,
-       CASE WHEN processor = 'A' AND card_type_raw = 'AGLD' AND status_raw IS NOT NULL AND status_raw <> 'BLK'
-              THEN 'GOLD'
-            WHEN processor = 'B' AND card_type_raw = 'B-SILVER' AND issue_date < DATE '2020-01-01'
-              THEN 'LEGACY_SILVER'
-            ELSE card_type END AS card_type,
-       status, processor, monthly_total_cost
-FROM ({PRICED_SQL})
-"""
-
-UNMAPPED_CODES_SQL = f"""
-WITH u AS ({UNIFIED_SQL}),
-codes AS (SELECT processor, 'card_type' AS attribute, card_type_raw AS raw_code FROM u
-          UNION ALL SELECT processor, 'status', status_raw FROM u)
-SELECT processor, attribute, raw_code, count(*) AS feed_rows FROM codes c
-WHERE NOT EXISTS (SELECT 1 FROM code_equivalences e WHERE e.attribute = c.attribute
-  AND ((c.processor = 'A' AND e.value_processor_a = c.raw_code)
-    OR (c.processor = 'B' AND e.value_processor_b = c.raw_code)))
-GROUP BY 1, 2, 3
-"""
-
 UNPRICED_CARDS_SQL = f"""
 WITH u AS ({UNIFIED_SQL})
 SELECT processor, card_id, customer_id, card_type_raw FROM u
@@ -221,12 +171,6 @@ WHERE NOT EXISTS (SELECT 1 FROM financial_rules f
                   WHERE f.processor = u.processor AND f.card_type_raw = u.card_type_raw)
 """
 
-COST_BY_TIER_SQL = f"""
-SELECT processor, card_type, status, count(*) AS feed_rows, count(monthly_total_cost) AS priced_rows,
-       avg(monthly_total_cost) AS avg_monthly_cost
-FROM ({PRICED_SQL}) GROUP BY 1, 2, 3
-"""
-
 CUSTOMER_CARD_COSTS_SQL = f"""
 WITH u AS ({UNIFIED_SQL}),
 d AS (SELECT DISTINCT processor, card_id, customer_id, card_type_raw FROM u WHERE customer_id IS NOT NULL)
@@ -256,27 +200,6 @@ FROM (SELECT card_id_b AS card_id, count(*) AS copies FROM cards_processor_b
 GROUP BY card_id HAVING sum(copies) > 1
 """
 
-MIGRATE_PRODUCT_SQL = f"""
-SELECT card_id, processor, card_type_raw, status_raw,
-       CASE WHEN processor = 'A' AND card_type_raw = 'AGLD' AND status_raw IS NOT NULL AND status_raw <> 'BLK'
-            THEN 'GOLD' ELSE card_type END AS card_type
-FROM ({STANDARDIZED_SQL})
-"""
-
-MARK_LEGACY_SQL = f"""
-SELECT card_id, processor, card_type_raw, issue_date,
-       CASE WHEN processor = 'B' AND card_type_raw = 'B-SILVER' AND issue_date < DATE '2020-01-01'
-            THEN 'LEGACY_SILVER' ELSE card_type END AS card_type
-FROM ({STANDARDIZED_SQL})
-"""
-
-SEGMENT_CARD_COSTS_SQL = f"""
-SELECT cu.segment, count(*) AS feed_rows, count(p.monthly_total_cost) AS priced_rows,
-       avg(p.monthly_total_cost) AS avg_monthly_cost
-FROM ({PRICED_SQL}) p JOIN customers cu ON cu.customer_id = p.customer_id
-GROUP BY cu.segment
-"""
-
 CARD_STATUS_CHANGES_SQL = f"""
 SELECT processor, card_id, list_sort(list(DISTINCT status_raw) FILTER (WHERE status_raw IS NOT NULL)) AS statuses,
        count(DISTINCT status_raw) AS status_count

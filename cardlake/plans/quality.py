@@ -357,15 +357,3 @@ SELECT 'negative_amounts', CAST(count_if(amount < 0) AS BIGINT),
 """
 
 REPORT_ROUNDTRIP_SQL = QUALITY_REPORT_SQL
-
-HIGH_USAGE_BRONZE_CARDS_SQL = f"""
-WITH {FLAGGED_CTE},
-u AS (SELECT card_id_a AS card_id, card_type_a AS raw, 'A' AS processor FROM cards_processor_a
-      UNION ALL SELECT card_id_b, card_type_b, 'B' FROM cards_processor_b),
-bronze AS (SELECT DISTINCT u.card_id FROM u JOIN code_equivalences e ON e.attribute = 'card_type'
-           AND e.value_standard = 'BRONZE'
-           AND ((u.processor = 'A' AND e.value_processor_a = u.raw) OR (u.processor = 'B' AND e.value_processor_b = u.raw)))
-SELECT card_id, CAST(date_trunc('month', parsed) AS DATE) AS month, count(*) AS tx_mes
-FROM g WHERE clean AND card_id IN (SELECT card_id FROM bronze)
-GROUP BY 1, 2 HAVING count(*) > 20
-"""

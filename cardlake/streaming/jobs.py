@@ -143,10 +143,9 @@ def start_latest_version(tx: DataFrame, target: str, checkpoint: str, available_
     return _start(tx.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def _await(query: StreamingQuery, timeout_s: int = 3600) -> None:
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+def _await(query: StreamingQuery) -> None:
+    """Wait until all input is processed, however long it takes; a failed query raises."""
+    query.awaitTermination()
 
 
 def run_and_restart(start, runs: int = 2) -> None:

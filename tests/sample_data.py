@@ -1,54 +1,35 @@
-"""The small sample tables of the card-issuer exercise, built in memory.
-
-Ten customers with one card each and thirty transactions; two processor feeds
-of five cards in raw codes, their crosswalk and prices; and a deliberately dirty
-feed of twenty transactions. All values are invented for the tests.
-"""
+"""A few rows of every table, made up for the tests and small enough to work results out by hand."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
-SEGMENTS = ["Bronze", "Gold", "Bronze", "Bronze", "Gold", "Silver", "Bronze", "Silver", "Bronze", "Silver"]
-CARD_TYPES = ["Mastercard", "Visa", "Visa", "Mastercard", "Mastercard", "Mastercard", "Visa", "Visa", "Visa", "Mastercard"]
-STATUSES = ["Active", "Active", "Active", "Blocked", "Active", "Blocked", "Active", "Active", "Blocked", "Active"]
-# transaction day offset k and amount, per customer n (transaction 5000 + k on card 1000 + n)
-TX = {
-    1: [(4, 306), (5, 351), (11, 43), (15, 438)],
-    2: [(14, 278), (18, 56), (22, 461)],
-    3: [(3, 20), (25, 154)],
-    4: [(6, 102), (8, 381)],
-    5: [(10, 274), (17, 341), (23, 19), (30, 490)],
-    6: [(1, 349), (26, 62), (28, 499)],
-    7: [(21, 471), (24, 142)],
-    8: [(7, 282), (9, 14), (13, 291), (19, 383), (29, 128)],
-    9: [(16, 208), (20, 381), (27, 280)],
-    10: [(2, 105), (12, 93)],
-}
+from datetime import date
 
 
 def customers(spark):
-    rows = [(n, f"Cliente {n}", SEGMENTS[n - 1], date(2024, 1, n)) for n in range(1, 11)]
-    return spark.createDataFrame(rows, "customer_id long, full_name string, segment string, register_date date")
+    return spark.createDataFrame([
+        (11, "Ada Norte", "Gold", date(2020, 5, 1)), (12, "Bruno Sur", "Silver", date(2021, 6, 2)),
+        (13, "Carla Este", "Gold", date(2022, 7, 3)), (14, "Ada Norte", "Bronze", date(2023, 8, 4)),
+    ], "customer_id long, full_name string, segment string, register_date date")
 
 
 def cards(spark):
-    rows = [(1000 + n, n, CARD_TYPES[n - 1], STATUSES[n - 1]) for n in range(1, 11)]
-    return spark.createDataFrame(rows, "card_id long, customer_id long, card_type string, status string")
+    return spark.createDataFrame([
+        (501, 11, "Nexa", "Active"), (502, 11, "Nexa", "Active"), (503, 12, "Vantor", "Blocked"),
+        (504, 13, "Orbe", "Active"), (505, 14, "Vantor", "Blocked"),
+    ], "card_id long, customer_id long, card_type string, status string")
 
 
 def transactions(spark):
-    rows = [(5000 + k, 1000 + n, float(a), date(2024, 1, 31) + timedelta(days=k))
-            for n, txs in TX.items() for k, a in txs]
-    return spark.createDataFrame(rows, "tx_id long, card_id long, amount double, tx_date date")
+    """The last row's card is unknown."""
+    return spark.createDataFrame([
+        (1, 501, 10.0, date(2025, 3, 1)), (2, 501, 20.0, date(2025, 3, 2)), (3, 502, 30.0, date(2025, 4, 1)),
+        (4, 503, 5.0, date(2025, 3, 9)), (5, 503, 15.0, date(2025, 5, 1)), (6, 504, 100.0, date(2025, 3, 1)),
+        (7, 505, 40.0, date(2025, 4, 7)), (8, 599, 60.0, date(2025, 3, 3)),
+    ], "tx_id long, card_id long, amount double, tx_date date")
 
 
-FEED_A = [("A1001", 1, "GOLD_A", "ACTIVE_A"), ("A1002", 2, "SILVER_A", "BLOCKED_A"),
-          ("A1003", 3, "BRONZE_A", "ACTIVE_A"), ("A1004", 4, "GOLD_A", "ACTIVE_A"),
-          ("A1005", 5, "SILVER_A", "BLOCKED_A")]
-FEED_B = [("B2001", 1, "GOLD_B", "ENABLED_B"), ("B2002", 2, "SILVER_B", "DISABLED_B"),
-          ("B2003", 3, "GOLD_B", "ENABLED_B"), ("B2004", 6, "BRONZE_B", "ENABLED_B"),
-          ("B2005", 7, "SILVER_B", "DISABLED_B")]
+FEED_A = [("A-1", 11, "AGLD", "ACT"), ("A-2", 12, "ASLV", "BLK"), ("A-3", 13, "APLT", "ACT")]
+FEED_B = [("B-1", 11, "B-GOLD", "ENABLED"), ("B-2", 14, "B-BRONZE", "LOST")]
 
 
 def feed_a(spark, rows=FEED_A):
@@ -61,12 +42,11 @@ def feed_b(spark, rows=FEED_B):
                                  "card_id_b string, customer_id long, card_type_b string, status_b string, issue_date date")
 
 
-CROSSWALK = [("card_type", "GOLD_A", "GOLD_B", "GOLD", "x"), ("card_type", "SILVER_A", "SILVER_B", "SILVER", "x"),
-             ("card_type", "BRONZE_A", "BRONZE_B", "BRONZE", "x"), ("status", "ACTIVE_A", "ENABLED_B", "ACTIVE", None),
-             ("status", "BLOCKED_A", "DISABLED_B", "BLOCKED", None)]
-RATES = [("A", "GOLD_A", 0.029, 12.5, 5.0, None), ("A", "SILVER_A", 0.035, 10.0, 4.0, None),
-         ("A", "BRONZE_A", 0.042, 8.5, 3.5, None), ("B", "GOLD_B", 0.028, 11.5, 4.5, None),
-         ("B", "SILVER_B", 0.034, 9.25, 3.75, None), ("B", "BRONZE_B", 0.04, 8.0, 3.25, None)]
+CROSSWALK = [("card_type", "AGLD", "B-GOLD", "GOLD", None), ("card_type", "ASLV", "B-SILVER", "SILVER", None),
+             ("card_type", "ABRZ", "B-BRONZE", "BRONZE", None), ("status", "ACT", "ENABLED", "ACTIVE", None),
+             ("status", "BLK", "DISABLED", "BLOCKED", None)]
+RATES = [("A", "AGLD", 0.02, 10.0, 1.0, None), ("A", "ASLV", 0.03, 5.0, 2.0, None), ("A", "ABRZ", 0.05, 1.0, 1.0, None),
+         ("B", "B-GOLD", 0.01, 7.0, 3.0, None), ("B", "B-SILVER", 0.04, 2.0, 2.0, None), ("B", "B-BRONZE", 0.06, 4.0, 0.5, None)]
 
 
 def crosswalk(spark, rows=CROSSWALK):
@@ -79,19 +59,10 @@ def rates(spark, rows=RATES):
                                        "commission double, insurance_fee double, rule_notes string")
 
 
-def _by_id(groups: dict, default=None):
-    out = {}
-    for value, ids in groups.items():
-        for i in ids:
-            out[i] = value
-    return [out.get(i, default) for i in range(1, 21)]
-
-
 def dirty(spark):
-    card = _by_id({"A1001": [2, 6, 8, 9, 12, 15], "A1002": [10, 14, 17, 18], "B2003": [3, 4, 19],
-                   "X9999": [1, 11, 20]})
-    amount = _by_id({50.0: [1, 2, 6, 19], 1000.0: [10, 16], -20.0: [3, 4, 5, 11, 12, 13, 17], -5.0: [7, 9]})
-    day = _by_id({"2023-01-10": [5, 18, 19], "2028-05-02": [1, 7, 13, 15, 16], "2024-13-01": [8, 10, 12]})
-    extra = _by_id({"unexpected": [1, 4, 9, 12, 17, 18], "misc": [6, 7, 8, 15, 19]})
-    rows = [(9000 + i, card[i - 1], amount[i - 1], day[i - 1], extra[i - 1]) for i in range(1, 21)]
-    return spark.createDataFrame(rows, "tx_id long, card_id string, amount double, tx_date string, extra_column string")
+    """A raw feed in which only the first row is sound."""
+    return spark.createDataFrame([
+        (1, "A-1", 10.0, "2025-01-05", None), (2, "A-1", -3.0, "2025-01-06", "pos"), (3, "Z-9", 7.0, "2025-01-07", None),
+        (4, None, 8.0, "2025-01-08", None), (5, "B-1", None, "2025-01-09", None), (6, "B-1", 9.0, "2030-01-01", None),
+        (7, "B-2", 9.0, "2025-02-30", "web"), (8, "Z-9", -1.0, None, None),
+    ], "tx_id long, card_id string, amount double, tx_date string, extra_column string")

@@ -53,9 +53,9 @@ def test_unknown_and_null_cards_are_orphans_and_stay_enriched(spark):
 
 
 def test_unmapped_and_unpriced_codes_keep_rows(spark):
-    fa = S.feed_a(spark, [("A1", 1, "PLAT_A", "ACTIVE_A"), ("A2", 2, "GOLD_B", "ENABLED_B")])
-    fb = S.feed_b(spark, [("B1", 3, "GOLD_B", "ENABLED_B")])
-    rates = S.rates(spark, [r for r in S.RATES if r[1] != "GOLD_B"])
+    fa = S.feed_a(spark, [("A1", 1, "APLT", "ACT"), ("A2", 2, "B-GOLD", "ENABLED")])
+    fb = S.feed_b(spark, [("B1", 3, "B-GOLD", "ENABLED")])
+    rates = S.rates(spark, [r for r in S.RATES if r[1] != "B-GOLD"])
     master = I.card_master(fa, fb, S.crosswalk(spark), rates).orderBy("card_id").collect()
     assert [(r["card_id"], r["card_type"], r["status"]) for r in master] == [
         ("A1", None, "ACTIVE"), ("A2", None, None), ("B1", "GOLD", "ACTIVE")]
@@ -65,11 +65,11 @@ def test_unmapped_and_unpriced_codes_keep_rows(spark):
 
 def test_repeated_lookup_keys_are_rejected(spark):
     with pytest.raises(RepeatedLookupKey):
-        I.checked_crosswalk(S.crosswalk(spark, S.CROSSWALK + [("card_type", "GOLD_A", None, "SILVER", None)]))
+        I.checked_crosswalk(S.crosswalk(spark, S.CROSSWALK + [("card_type", "AGLD", None, "SILVER", None)]))
     with pytest.raises(RepeatedLookupKey):
         I.checked_rates(S.rates(spark, S.RATES + [S.RATES[0]]))
     # a null code is not a key: two processors without a code for one value are fine
-    I.checked_crosswalk(S.crosswalk(spark, S.CROSSWALK + [("status", None, "LOST_B", "BLOCKED", None)]))
+    I.checked_crosswalk(S.crosswalk(spark, S.CROSSWALK + [("status", None, "LOST", "BLOCKED", None)]))
 
 
 def test_duplicates_treat_nulls_as_equal(spark):
@@ -79,7 +79,7 @@ def test_duplicates_treat_nulls_as_equal(spark):
 
 
 def _flags(spark, rows):
-    feed = S.feed_a(spark, [("A1", 1, "GOLD_A", "ACTIVE_A")])
+    feed = S.feed_a(spark, [("A1", 1, "AGLD", "ACT")])
     keys = Q.key_universe(feed, S.feed_b(spark, []))
     return Q.flag_rows(spark.createDataFrame(rows, RAW), keys, AS_OF)
 
@@ -148,8 +148,8 @@ def test_customer_view_keeps_customers_without_activity(spark):
 
 
 def test_status_changes_ignore_exact_resends(spark):
-    fa = S.feed_a(spark, [("A1", 1, "GOLD_A", "ACTIVE_A"), ("A1", 1, "GOLD_A", "ACTIVE_A"),
-                          ("A2", 2, "GOLD_A", "ACTIVE_A"), ("A2", 2, "GOLD_A", "BLOCKED_A"), ("A2", 2, "GOLD_A", None)])
-    fb = S.feed_b(spark, [("A1", 3, "GOLD_B", "DISABLED_B")])   # same text id at the other processor
+    fa = S.feed_a(spark, [("A1", 1, "AGLD", "ACT"), ("A1", 1, "AGLD", "ACT"),
+                          ("A2", 2, "AGLD", "ACT"), ("A2", 2, "AGLD", "BLK"), ("A2", 2, "AGLD", None)])
+    fb = S.feed_b(spark, [("A1", 3, "B-GOLD", "DISABLED")])   # same text id at the other processor
     got = [tuple(r) for r in I.card_status_changes(fa, fb).collect()]
-    assert got == [("A", "A2", ["ACTIVE_A", "BLOCKED_A"], 2)]
+    assert got == [("A", "A2", ["ACT", "BLK"], 2)]

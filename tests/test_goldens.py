@@ -1,4 +1,4 @@
-"""The sample tables' known results: reports, card master, quality report and cleaning."""
+"""Results worked out by hand for the made-up sample rows: reports, card master, quality report and cleaning."""
 
 from datetime import date
 
@@ -33,97 +33,71 @@ def rows(df):
 
 
 def test_customers_by_segment(t):
-    assert rows(A.customers_by_segment(t.customers)) == [("Bronze", 5), ("Gold", 2), ("Silver", 3)]
+    assert rows(A.customers_by_segment(t.customers)) == [("Bronze", 1), ("Gold", 2), ("Silver", 1)]
 
 
 def test_totals_by_card_type(t):
-    assert rows(A.totals_by_card_type(t.cards, t.tx)) == [("Mastercard", 15, 3853.0), ("Visa", 15, 3549.0)]
+    assert sorted(rows(A.totals_by_card_type(t.cards, t.tx))) == [("Nexa", 3, 60.0), ("Orbe", 1, 100.0), ("Vantor", 3, 60.0)]
 
 
 def test_blocked_card_holders(t):
-    got = sorted(rows(A.blocked_card_holders(t.customers, t.cards)))
-    assert got == [("Cliente 4", "Bronze", "Mastercard", "Blocked"), ("Cliente 6", "Silver", "Mastercard", "Blocked"),
-                   ("Cliente 9", "Bronze", "Visa", "Blocked")]
+    assert sorted(rows(A.blocked_card_holders(t.customers, t.cards))) == [
+        ("Ada Norte", "Bronze", "Vantor", "Blocked"), ("Bruno Sur", "Silver", "Vantor", "Blocked")]
 
 
-def test_average_spend(t):
-    got = sorted(rows(A.average_spend(t.customers, t.cards, t.tx)))
-    assert [g[0] for g in got] == ["Cliente 1", "Cliente 5", "Cliente 8"]
-    assert [g[1] for g in got] == pytest.approx([284.5, 281.0, 219.6])
+def test_average_spend_joins_customers_of_one_name(t):
+    assert [r[:2] for r in rows(A.average_spend(t.customers, t.cards, t.tx))] == [("Ada Norte", 25.0)]
 
 
 def test_amount_percentile_and_high_values(t):
-    assert rows(A.amount_percentile(t.tx)) == [(0.9, pytest.approx(462.0))]
-    assert rows(A.high_value_transactions(t.tx)) == [(5028, 499.0), (5030, 490.0), (5021, 471.0)]
+    # of 5, 10, 15, 20, 30, 40, 60, 100 the rank is 6.3 steps from the first: 60 + 0.3 * 40
+    assert rows(A.amount_percentile(t.tx)) == [(0.9, pytest.approx(72.0))]
+    assert rows(A.high_value_transactions(t.tx)) == [(6, 100.0)]
 
 
-def test_orphan_transactions_none(t):
-    assert A.orphan_transactions(t.tx, t.cards).count() == 0
+def test_orphan_transactions(t):
+    assert [r["tx_id"] for r in A.orphan_transactions(t.tx, t.cards).collect()] == [8]
 
 
 def test_enriched_transactions(t):
-    bi = enriched(t.customers, t.cards, t.tx)
-    assert bi.count() == 30
-    assert bi.agg({"amount": "sum"}).first()[0] == 7402.0
+    bi = enriched(t.customers, t.cards, t.tx.where("card_id != 599"))
+    assert (bi.count(), bi.agg({"amount": "sum"}).first()[0]) == (7, 220.0)
 
 
 def test_card_master_costs(t):
     master = I.card_master(t.feed_a, t.feed_b, t.crosswalk, t.rates)
     got = {r["card_id"]: (r["customer_id"], r["card_type"], r["status"], r["processor"], r["monthly_total_cost"])
            for r in master.collect()}
-    want = {"A1001": (1, "GOLD", "ACTIVE", "A", 46.5), "A1002": (2, "SILVER", "BLOCKED", "A", 49.0),
-            "A1003": (3, "BRONZE", "ACTIVE", "A", 54.0), "A1004": (4, "GOLD", "ACTIVE", "A", 46.5),
-            "A1005": (5, "SILVER", "BLOCKED", "A", 49.0), "B2001": (1, "GOLD", "ACTIVE", "B", 44.0),
-            "B2002": (2, "SILVER", "BLOCKED", "B", 47.0), "B2003": (3, "GOLD", "ACTIVE", "B", 44.0),
-            "B2004": (6, "BRONZE", "ACTIVE", "B", 51.25), "B2005": (7, "SILVER", "BLOCKED", "B", 47.0)}
-    assert set(got) == set(want)
-    for card, (cust, ctype, status, proc, cost) in want.items():
-        assert got[card][:4] == (cust, ctype, status, proc)
-        assert got[card][4] == pytest.approx(cost)
+    assert got == {
+        "A-1": (11, "GOLD", "ACTIVE", "A", pytest.approx(31.0)), "A-2": (12, "SILVER", "BLOCKED", "A", pytest.approx(37.0)),
+        "A-3": (13, None, "ACTIVE", "A", None), "B-1": (11, "GOLD", "ACTIVE", "B", pytest.approx(20.0)),
+        "B-2": (14, "BRONZE", None, "B", pytest.approx(64.5))}
     assert master.select("load_date", "load_timestamp").distinct().count() == 1
 
 
 def test_quality_report(t):
-    keys = Q.key_universe(t.feed_a, t.feed_b)
-    flagged = Q.flag_rows(t.dirty, keys, AS_OF)
+    flagged = Q.flag_rows(t.dirty, Q.key_universe(t.feed_a, t.feed_b), AS_OF)
     report = {r["metric"]: (r["value"], list(r["items"])) for r in Q.quality_report(flagged, t.dirty.columns).collect()}
     assert report == {
-        "nulls:card_id": (4, []), "nulls:amount": (5, []), "nulls:tx_date": (9, []), "nulls:extra_column": (9, []),
-        "duplicate_rows": (0, []), "duplicate_tx_ids": (0, []),
-        "future_dates": (5, ["9001", "9007", "9013", "9015", "9016"]),
-        "invalid_cards": (7, ["X9999"]),
-        "undocumented_columns": (1, ["extra_column"]),
-        "negative_amounts": (9, ["9003", "9004", "9005", "9007", "9009", "9011", "9012", "9013", "9017"]),
-    }
+        "nulls:card_id": (1, []), "nulls:amount": (1, []), "nulls:tx_date": (1, []), "nulls:extra_column": (6, []),
+        "duplicate_rows": (0, []), "duplicate_tx_ids": (0, []), "future_dates": (1, ["6"]), "invalid_cards": (3, ["Z-9"]),
+        "undocumented_columns": (1, ["extra_column"]), "negative_amounts": (2, ["2", "8"])}
+    items = Q.report_items(flagged).groupBy("metric").count().collect()
+    assert {r["metric"]: r["count"] for r in items} == {"future_dates": 1, "negative_amounts": 2, "invalid_cards": 1}
 
 
-def test_clean_keeps_one_row(t):
-    keys = Q.key_universe(t.feed_a, t.feed_b)
-    assert rows(Q.clean(t.dirty, keys, AS_OF)) == [(9019, "B2003", 50.0, date(2023, 1, 10))]
+def test_clean_keeps_sound_rows(t):
+    assert rows(Q.clean(t.dirty, Q.key_universe(t.feed_a, t.feed_b), AS_OF)) == [(1, "A-1", 10.0, date(2025, 1, 5))]
 
 
-def test_rule_one_matches_two_cards(t):
+def test_card_rules(t):
     unified = I.unify([(t.feed_a, I.FEED_A), (t.feed_b, I.FEED_B)])
     std = I.standardize(unified, I.checked_crosswalk(t.crosswalk))
-    got = R.migrate_product(std, "GOLD_STANDARD").where("card_type = 'GOLD_STANDARD'")
-    assert sorted(r["card_id"] for r in got.collect()) == ["A1001", "A1004"]
-
-
-def test_rules_three_and_four_empty(t):
+    got = R.migrate_product(std, "NEW").where("card_type = 'NEW'")
+    assert [r["card_id"] for r in got.collect()] == ["A-1"]
     assert R.high_usage(t.tx, 20).count() == 0
-    assert A.premium_customers(t.customers, t.cards).count() == 0
-
-
-def test_capped_report_and_item_table(t):
-    keys = Q.key_universe(t.feed_a, t.feed_b)
-    flagged = Q.flag_rows(t.dirty, keys, AS_OF)
-    capped = {r["metric"]: (r["value"], list(r["items"]))
-              for r in Q.quality_report(flagged, t.dirty.columns, max_items=2).collect()}
-    assert capped["future_dates"] == (5, ["9001", "9007"])
-    assert capped["negative_amounts"] == (9, ["9003", "9004"])
-    assert capped["invalid_cards"] == (7, ["X9999"])
-    items = Q.report_items(flagged).groupBy("metric").count().collect()
-    assert {r["metric"]: r["count"] for r in items} == {"future_dates": 5, "negative_amounts": 9, "invalid_cards": 1}
+    assert rows(R.high_usage(t.tx, 1).select("card_id", "tx_mes")) == [(501, 2)]
+    assert A.premium_customers(t.customers, t.cards).count() == 1
 
 
 def test_card_master_history_keeps_each_load(t, spark, scratch):
@@ -133,4 +107,4 @@ def test_card_master_history_keeps_each_load(t, spark, scratch):
     for loaded_at in (day1, day2, day2):   # the same-day rerun replaces that day only
         append_card_master(I.card_master(t.feed_a, t.feed_b, t.crosswalk, t.rates, loaded_at), scratch + "/h")
     counts = {r["load_date"]: r["count"] for r in spark.read.parquet(scratch + "/h").groupBy("load_date").count().collect()}
-    assert counts == {day1.date(): 10, day2.date(): 10}
+    assert counts == {day1.date(): 5, day2.date(): 5}

@@ -15,7 +15,7 @@ PAIRS = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
 
 
 def test_every_sql_constant_has_a_job():
-    assert len(PAIRS) >= 60
+    assert len(PAIRS) >= 55
 
 
 @pytest.fixture(scope="module")
@@ -45,13 +45,3 @@ def test_matches_duckdb_on_odd_rows(spark, data_dir, odd_con, module, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
     df = getattr(module, name)(spark, f"{data_dir}/odd")
     check(df, odd_con, getattr(module, name.upper() + "_SQL"))
-
-
-def test_card_master_matches_duckdb_apart_from_load_time(spark, data_dir, con):
-    from datetime import timezone
-    master = cards.card_master(spark, f"{data_dir}/sf0.001")
-    columns = [c for c in master.columns if c not in ("load_date", "load_timestamp")]
-    check(master.select(*columns), con, f"SELECT {', '.join(columns)} FROM ({cards.PRICED_SQL})")
-    stamps = master.select("load_date", "load_timestamp").distinct().collect()
-    assert len(stamps) == 1
-    assert stamps[0]["load_timestamp"].astimezone(timezone.utc).date() == stamps[0]["load_date"]

@@ -99,7 +99,7 @@ def test_feed_validation_matches_batch_cleaning(spark, scratch):
         stream = J.read_stream(spark, scratch + "/in/*", raw.schema)
         J._await(J.start_feed_validation(stream, keys, scratch + "/sink", scratch + "/ck", date(2026, 6, 17)))
     clean = spark.read.parquet(scratch + "/sink/clean").drop("batch_id").collect()
-    assert [tuple(r) for r in clean] == [(9019, "B2003", 50.0, date(2023, 1, 10))]
+    assert [tuple(r) for r in clean] == [(1, "A-1", 10.0, date(2025, 1, 5))]
     counts = spark.read.parquet(scratch + "/sink/counts").agg({"rows_in": "sum", "rows_kept": "sum"}).first()
-    assert (counts["sum(rows_in)"], counts["sum(rows_kept)"]) == (20, 1)
+    assert (counts["sum(rows_in)"], counts["sum(rows_kept)"]) == (8, 1)
     assert spark.read.parquet(scratch + "/sink/quarantine").count() == 19
