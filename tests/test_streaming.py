@@ -102,4 +102,4 @@ def test_feed_validation_matches_batch_cleaning(spark, scratch):
     assert [tuple(r) for r in clean] == [(1, "A-1", 10.0, date(2025, 1, 5))]
     counts = spark.read.parquet(scratch + "/sink/counts").agg({"rows_in": "sum", "rows_kept": "sum"}).first()
     assert (counts["sum(rows_in)"], counts["sum(rows_kept)"]) == (8, 1)
-    assert spark.read.parquet(scratch + "/sink/quarantine").count() == 19
+    assert spark.read.parquet(scratch + "/sink/quarantine").count() == 7
