@@ -14,6 +14,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +28,16 @@ from cardlake.session import stage
 END = b"\0\0\0\0"
 #: Words whose ids a worker remembers before it starts anew (about 200 bytes each).
 REMEMBERED = 1 << 20
-#: Plain words: letters that lower-casing and normalising treat one by one, then marks that the tokenizer splits off.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.;:!?|#$%&*]*)")
+#: Plain words, one a line: letters that lower-casing and normalising treat one by one, then marks that the tokenizer splits off.
+PLAIN = re.compile(r"^(([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.;:!?|#$%&*]*))$", re.MULTILINE)
+#: Characters of text whose new words are learnt together; a longer text is a group of its own.
+GROUP = 1 << 21
 #: What Python takes for white space and the tokenizer does not.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
 
-class WordIds(dict):
+class WordIds:
     """White-space separated words to their ids as little-endian 32-bit bytes.
 
     The tokenizer drops white space and merges nothing across it, so a text's ids are its
@@ -45,7 +48,7 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
-        super().__init__()
+        self.ids: dict[str, bytes] = {}
         self.tokenizer, self.letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.letters.normalizer = None
         self.letters.pre_tokenizer = pre_tokenizers.Sequence([
@@ -54,36 +57,29 @@ class WordIds(dict):
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
 
-    def of(self, text: str) -> bytes:
-        words = SPACES.split(text.strip(" ")) if SEPARATORS.search(text) else text.split()
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
-            self.learn(words)
-            return b"".join(map(self.__getitem__, words))
-
-    def learn(self, words: list[str]) -> None:
-        if len(self) > REMEMBERED:
-            self.clear()
-        plain, other = {}, []
-        for word in set(words):
-            if word not in self:
-                if m := PLAIN.fullmatch(word):
-                    plain[word] = m[1].lower(), m[2]
-                else:
-                    other.append(word)
-        marks = {m for _, m in plain.values() if m not in self}
-        self.encode([*other, *marks])
-        cores = list({core for core, _ in plain.values()})
+    def of(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text; new words of all ``texts`` are learnt first."""
+        split = [SPACES.split(t.strip(" ")) if SEPARATORS.search(t) else t.split() for t in texts]
+        if len(self.ids) > REMEMBERED:
+            self.ids.clear()
+        if new := set(chain.from_iterable(split)).difference(self.ids):
+            self.learn(new)
+        return (b"".join(map(self.ids.__getitem__, words)) for words in split)
+
+    def learn(self, words: set[str]) -> None:
+        plain = PLAIN.findall("\n".join(words))
+        self.encode(words.difference(word for word, _, _ in plain))
+        self.encode({marks for _, _, marks in plain}.difference(self.ids))
+        cores = list({letters.lower() for _, letters, _ in plain}.difference(self.ids))
         ids = np.array(self.letters.encode_batch_fast([" ".join(cores)], add_special_tokens=False)[0].ids, "<u4")
-        coded, ends = ids.tobytes(), (np.flatnonzero(self.ends[ids]) + 1) * 4
-        ids_of = dict(zip(cores, map(coded.__getitem__, map(slice, [0, *ends.tolist()], ends.tolist())), strict=True))
-        for word, (core, mark) in plain.items():
-            self[word] = ids_of[core] + self[mark]
+        coded, ends = ids.tobytes(), ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
+        self.ids.update(zip(cores, map(coded.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        for word, letters, marks in plain:
+            self.ids[word] = self.ids[letters.lower()] + self.ids[marks]
 
-    def encode(self, words: list[str]) -> None:
-        for word, coded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self[word] = np.array(coded.ids, "<u4").tobytes()
+    def encode(self, words: set[str]) -> None:
+        for word, coded in zip(words, self.tokenizer.encode_batch_fast(list(words), add_special_tokens=False)):
+            self.ids[word] = np.array(coded.ids, "<u4").tobytes()
 
 
 @functools.cache
@@ -92,6 +88,18 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
+def text_groups(texts: pa.Array) -> Iterator[list[str]]:
+    """``texts`` in order, in lists of about ``GROUP`` characters; null is empty."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= GROUP:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): documents cut into pieces of ``capacity`` ids.
@@ -103,8 +111,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str = "
         words = word_ids(tokenizer)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = words.of(text.as_py() or "") + END
+            texts = chain.from_iterable(map(words.of, text_groups(batch.column(1))))
+            for doc, ids in zip(batch.column(0).to_pylist(), texts):
+                ids += END
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
