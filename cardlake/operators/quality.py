@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from cardlake.functions import parse_iso_date
 from cardlake.schemas import RAW_FEED_SPEC, FeedSpec
+from cardlake.session import stage
 
 #: Reporting date used when none is given; the defects of a fixed feed stay stable.
 DEFAULT_AS_OF = date(2026, 6, 17)
@@ -38,10 +39,19 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(column).where(F.col(column).isNotNull()).distinct()
 
 
+def card_keys(feed_a: DataFrame, feed_b: DataFrame, col_a: str = "card_id_a", col_b: str = "card_id_b") -> DataFrame:
+    """Non-null card ids of both processor feeds, exact text, repeats kept.
+
+    Membership checks take these: without a distinct before the join, Spark can split
+    the partition of a hot card.
+    """
+    both = feed_a.select(F.col(col_a).alias("card_id")).union(feed_b.select(F.col(col_b).alias("card_id")))
+    return both.where(F.col("card_id").isNotNull())
+
+
 def key_universe(feed_a: DataFrame, feed_b: DataFrame, col_a: str = "card_id_a", col_b: str = "card_id_b") -> DataFrame:
     """Distinct non-null card ids of both processor feeds, exact text."""
-    both = feed_a.select(F.col(col_a).alias("card_id")).union(feed_b.select(F.col(col_b).alias("card_id")))
-    return distinct_values(both, "card_id")
+    return card_keys(feed_a, feed_b, col_a, col_b).distinct()
 
 
 def keep_known(df: DataFrame, keys: DataFrame, on: str = "card_id") -> DataFrame:
@@ -55,8 +65,12 @@ def unknown_keys(df: DataFrame, keys: DataFrame, on: str = "card_id") -> DataFra
 
 
 def with_known_flag(df: DataFrame, keys: DataFrame, on: str = "card_id", flag: str = "_known") -> DataFrame:
-    """Add ``flag`` (true when the key exists) with a left join against distinct keys."""
-    marked = keys.select(on).distinct().withColumn(flag, F.lit(True))
+    """Add ``flag`` (true when the key exists) with a left join against distinct keys.
+
+    The distinct keys are written first, so that only an exchange stands before the join
+    and Spark can split the partition of a hot key.
+    """
+    marked = stage(keys.select(on).distinct(), "keys").withColumn(flag, F.lit(True))
     return df.join(marked, on, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 #: Tie-break order for postings of one transaction id: latest posting wins.
@@ -34,9 +35,12 @@ def bucket_of(key: str, buckets: int):
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where no row was written yet; other errors are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -46,12 +50,15 @@ def merge_latest(spark: SparkSession, updates: DataFrame, target: str, key: str
 
     The target is partitioned by a hash bucket of the key. Only touched buckets are
     read, merged with the updates and replaced (dynamic partition overwrite), so
-    replaying the same updates leaves the table unchanged. Returns the number of
+    replaying the same updates leaves the table unchanged. The table keeps the bucket
+    count that it began with; ``buckets`` only counts for a new one. Returns the number of
     buckets that may have changed (all of them when the table is new).
     """
     columns = updates.columns
-    staged = updates.withColumn("bucket", bucket_of(key, buckets))
     current = read_keyed_table(spark, target)
+    if current is not None:
+        buckets = current.select("buckets").first()[0]
+    staged = updates.withColumn("bucket", bucket_of(key, buckets))
     if current is not None:
         # the touched buckets (at most ``buckets`` values) prune the target's read
         touched = sorted(r["bucket"] for r in staged.select("bucket").distinct().collect())
@@ -59,18 +66,16 @@ def merge_latest(spark: SparkSession, updates: DataFrame, target: str, key: str
             return 0
         old = current.where(F.col("bucket").isin(touched)).select(*columns, "bucket")
         staged = staged.unionByName(old)
-    elif updates.isEmpty():
-        return 0
     else:
         touched = list(range(buckets))
     merged = latest_per_key(staged, key, order, by=["bucket"])
     # Ranging on (bucket, key) gives each task a few buckets and splits a large one.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (merged.repartitionByRange(tasks, "bucket", key).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
+    (merged.repartitionByRange(tasks, "bucket", key).withColumn("buckets", F.lit(buckets)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("buckets", "bucket").parquet(target))
     return len(touched)
 
 
-def read_latest(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(target).select(*columns)
+def read_latest(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The merged table without its bucket columns; empty if nothing was merged."""
+    return spark.read.schema(schema).parquet(target).select(*schema.names)

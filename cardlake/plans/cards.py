@@ -56,8 +56,9 @@ def write_card_master(master: DataFrame, target: str) -> None:
 def card_master(spark: SparkSession, folder: str, loaded_at: datetime | None = None) -> DataFrame:
     """Build and write the dated card master; returns the written table."""
     target = run_dir(spark, "card_master") + "/cards_financial_master"
-    write_card_master(card_master_frame(spark, folder, loaded_at), target)
-    return spark.read.parquet(target).select(*I.MASTER_COLUMNS)
+    master = card_master_frame(spark, folder, loaded_at)
+    write_card_master(master, target)
+    return spark.read.schema(master.schema).parquet(target).select(*I.MASTER_COLUMNS)
 
 
 def append_card_master(master: DataFrame, target: str) -> None:

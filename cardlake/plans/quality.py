@@ -24,7 +24,7 @@ AS_OF = Q.DEFAULT_AS_OF
 
 def _feed(spark: SparkSession, folder: str):
     t = Tables(spark, folder)
-    return t, t.tx_anomalies, Q.key_universe(t.cards_processor_a, t.cards_processor_b)
+    return t, t.tx_anomalies, Q.card_keys(t.cards_processor_a, t.cards_processor_b)
 
 
 def staged_flags(spark: SparkSession, raw: DataFrame, keys: DataFrame, run: str, as_of: date = AS_OF,
@@ -81,7 +81,7 @@ def negative_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct processor card ids."""
-    return _feed(spark, folder)[2]
+    return _feed(spark, folder)[2].distinct()
 
 
 def unknown_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,6 +88,9 @@ def expire_partitions(spark: SparkSession, folder: str, as_of: date = AS_OF, kee
     return spark.table(table).select(*ENRICHED_TRANSACTIONS.names)
 
 
+DAILY_SUMMARY = "card_type string, total_transacciones long, monto_total double, tx_date date"
+
+
 def daily_measures():
     return [F.sum("_rows").alias("total_transacciones"), F.sum("_sum").alias("monto_total")]
 
@@ -109,7 +112,7 @@ def refresh_summary(spark: SparkSession, folder: str, dates: list[date] | None =
     target = target or run_dir(spark, "refresh_summary") + "/daily_card_type_summary"
     source = daily_card_type_input(t.cards, t.card_transactions)
     W.refresh_summary(source, target, "tx_date", ["card_type"], daily_measures(), dates)
-    return spark.read.parquet(target).select("tx_date", "card_type", "total_transacciones", "monto_total")
+    return spark.read.schema(DAILY_SUMMARY).parquet(target).select("tx_date", "card_type", "total_transacciones", "monto_total")
 
 
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +131,7 @@ def transactions_latest_version(spark: SparkSession, folder: str, target: str |
     tx = Tables(spark, folder).card_transactions
     target = target or run_dir(spark, "transactions_latest_version") + "/transactions_current"
     merge_latest(spark, tx, target)
-    return read_latest(spark, target, tx.columns)
+    return read_latest(spark, target, tx.schema)
 
 
 BI_TABLE_ROWS_SQL = """

@@ -18,12 +18,18 @@ NULL_TOKENS = ("NA", "null", "NaN")
 _EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # On read, only an unquoted empty field is null; a quoted "" stays an empty string.
 # The null marker is a control character that text fields do not contain.
-_READ_TEXT = {**_EXACT_TEXT, "nullValue": "\u0000"}
+# Quoted text may hold line breaks.
+_READ_TEXT = {**_EXACT_TEXT, "nullValue": "\u0000", "multiLine": "true"}
+#: Rows in one CSV file.
+ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with a headed CSV: no index column, ISO dates, exact text."""
-    (df.write.mode("overwrite").options(header="true", dateFormat="yyyy-MM-dd", **_EXACT_TEXT)
+    """Replace ``path`` with a headed CSV: no index column, ISO dates, exact text.
+
+    A file with line breaks inside text is read by one task, so files are kept small.
+    """
+    (df.write.mode("overwrite").options(header="true", dateFormat="yyyy-MM-dd", maxRecordsPerFile=ROWS_PER_FILE, **_EXACT_TEXT)
      .csv(path))
 
 

@@ -10,14 +10,22 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardlake.session import stage
+
 
 class SameSourceAndTarget(ValueError):
     """A load would overwrite the files it reads."""
 
 
-def _same_path(a: str, b: str) -> bool:
-    norm = lambda p: p.replace("file:", "").rstrip("/")
-    return norm(a) == norm(b)
+def _overlap(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether two paths, as their file systems qualify them, are equal or one lies in the other."""
+    def qualified(name: str) -> str:
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
+        system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        return system.makeQualified(path).toString().rstrip("/") + "/"
+
+    a, b = qualified(a), qualified(b)
+    return a.startswith(b) or b.startswith(a)
 
 
 def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -33,9 +41,9 @@ def load_table(df: DataFrame, target: str, schema: T.StructType, source: str | N
     """Replace the Parquet table at ``target`` with ``df`` cast to ``schema``; return rows written.
 
     The row count is observed during the write itself, so the load takes one
-    pass. A ``source`` equal to ``target`` is refused before anything is written.
+    pass. A ``source`` that is, holds or lies in ``target`` is refused before anything is written.
     """
-    if source is not None and _same_path(source, target):
+    if source is not None and _overlap(df.sparkSession, source, target):
         raise SameSourceAndTarget(f"refusing to load {target} from itself")
     observation = Observation(f"load-{uuid.uuid4().hex[:8]}")
     typed = cast_to_schema(df, schema).observe(observation, F.count(F.lit(1)).alias("rows"))
@@ -134,11 +142,23 @@ def refresh_summary(df: DataFrame, target: str, date_col: str, dims: Sequence[st
     """Recompute the summary of ``dates`` (all when None) and overwrite only their partitions.
 
     ``measures`` are aggregate columns. With ``dates`` the other dates' partitions
-    are left as they are (dynamic partition overwrite); refreshing all dates
-    replaces the whole table, which also removes dates that no longer have rows.
+    are left as they are (dynamic partition overwrite), unless one of ``dates`` has lost
+    all its rows: then the rest of the table is written anew without it.
     """
     source = df if dates is None else df.where(F.col(date_col).isin([F.lit(d) for d in dates]))
     summary = source.groupBy(date_col, *dims).agg(*measures)
-    mode = "static" if dates is None else "dynamic"
-    (summary.repartitionByRange(write_tasks(df.sparkSession), date_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", mode).partitionBy(date_col).parquet(target))
+
+    def replace(rows: DataFrame, mode: str) -> None:
+        (rows.repartitionByRange(write_tasks(df.sparkSession), date_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", mode).partitionBy(date_col).parquet(target))
+
+    if dates is None:
+        return replace(summary, "static")
+    summary = stage(summary, "summary")
+    replace(summary, "dynamic")
+    table = df.sparkSession.read.schema(summary.schema).parquet(target)
+    named = table.where(F.col(date_col).isin([F.lit(d) for d in dates])).select(date_col).distinct()
+    gone = [r[0] for r in named.join(summary, date_col, "left_anti").collect()]
+    if gone:
+        kept = table.where(F.col(date_col).isNull() | ~F.col(date_col).isin([F.lit(d) for d in gone]))
+        replace(stage(kept, "summary"), "static")

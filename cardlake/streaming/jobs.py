@@ -169,7 +169,8 @@ def stream_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
     t, run = Tables(spark, folder), run_dir(spark, "stream_daily_spend")
     tx = _stream_of(spark, t, "card_transactions")
     run_and_restart(lambda: start_daily_spend(tx, t.cards, run + "/daily", run + "/checkpoint"))
-    return spark.read.parquet(run + "/daily").select(*DAILY_COLUMNS)
+    return (spark.read.schema("card_type string, total_transacciones long, monto_total double, tx_date date, month date")
+            .parquet(run + "/daily").select(*DAILY_COLUMNS))
 
 
 def stream_high_usage_alerts(spark: SparkSession, folder: str, more_than: int = 20) -> DataFrame:
@@ -195,7 +196,7 @@ def stream_orphan_monitor(spark: SparkSession, folder: str) -> DataFrame:
 def stream_feed_validation(spark: SparkSession, folder: str, as_of: date = Q.DEFAULT_AS_OF) -> DataFrame:
     """Stream the raw feed through validation; returns the clean sink."""
     t, run = Tables(spark, folder), run_dir(spark, "stream_feed_validation")
-    keys = Q.key_universe(t.cards_processor_a, t.cards_processor_b)
+    keys = Q.card_keys(t.cards_processor_a, t.cards_processor_b)
     feed = _stream_of(spark, t, "tx_anomalies")
     run_and_restart(lambda: start_feed_validation(feed, keys, run + "/sink", run + "/checkpoint", as_of))
     return spark.read.parquet(run + "/sink/clean").select("tx_id", "card_id", "amount", "tx_date")
@@ -206,7 +207,7 @@ def stream_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     t, run = Tables(spark, folder), run_dir(spark, "stream_latest_version")
     tx = _stream_of(spark, t, "card_transactions")
     run_and_restart(lambda: start_latest_version(tx, run + "/current", run + "/checkpoint"))
-    return read_latest(spark, run + "/current", tx.columns)
+    return read_latest(spark, run + "/current", tx.schema)
 
 
 STREAM_FEED_VALIDATION_SQL = CLEAN_TRANSACTIONS_SQL

@@ -36,8 +36,6 @@ def upsert_partitions(batch: DataFrame, target: str, keys: Sequence[str], partit
             return
         old = current.where(F.col(partition).isin(touched)).select(*batch.columns)
         rows = old.join(batch, _null_safe(old, batch, keys), "left_anti").unionByName(batch)
-    elif batch.isEmpty():
-        return
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (rows.repartitionByRange(tasks, partition, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(target))

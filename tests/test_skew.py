@@ -84,3 +84,13 @@ def test_membership_with_hot_and_null_keys(skewed, spark):
     dropped = Q.unknown_keys(raw, keys).count()
     assert kept == sum(1 for t in tx if t[1] is not None and str(t[1]) in known)
     assert kept + dropped == len(tx)
+
+
+def test_the_partition_of_a_hot_key_is_split_in_membership_joins(skewed):
+    cards_df, _, tx_df, _, _, _ = skewed
+    raw = tx_df.selectExpr("tx_id", "CAST(card_id AS STRING) AS card_id", "amount", "CAST(tx_date AS STRING) AS tx_date")
+    feed = cards_df.selectExpr("CAST(card_id AS STRING) AS card_id")
+    keys = Q.card_keys(feed, feed, "card_id", "card_id")
+    for joined in (Q.keep_known(raw, keys), Q.unknown_keys(raw, keys), Q.flag_rows(raw, keys)):
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

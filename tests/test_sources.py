@@ -15,7 +15,8 @@ from tests import sample_data as S
 def test_csv_roundtrip_keeps_text_exactly(spark, scratch):
     # made-up names with blanks, accents, quotes, commas, an empty string and a long value
     rows = [(1, "  Ñandú Pérez ", "Gold ", date(2020, 1, 1)), (2, 'say "hi", ok', None, None),
-            (3, "", " Silver", date(2025, 12, 31)), (4, "x" * 500, "GOLD", date(2015, 2, 28)), (5, None, "", None)]
+            (3, "", " Silver", date(2025, 12, 31)), (4, "x" * 500, "GOLD", date(2015, 2, 28)), (5, None, "", None),
+            (6, "two\nlines, \"quoted\"\r\nand a third", "Gold", None)]
     df = spark.createDataFrame(rows, CUSTOMERS)
     write_csv(df, scratch + "/c")
     write_csv(df, scratch + "/c")   # replaces, does not append
@@ -60,6 +61,10 @@ def test_typed_load_replaces_and_refuses_its_source(spark, scratch):
     assert spark.read.parquet(scratch + "/typed").count() == 1
     with pytest.raises(W.SameSourceAndTarget):
         W.load_table(read_text_csv(spark, src), src, CLEAN_TRANSACTIONS, source=src)
+    for target in ("file://" + src, src + "/", src + "/inner", scratch):
+        with pytest.raises(W.SameSourceAndTarget):
+            W.load_table(read_text_csv(spark, src), target, CLEAN_TRANSACTIONS, source=src)
+    assert read_text_csv(spark, src).count() == 1
 
 
 def test_expire_partitions_drops_whole_old_partitions(spark, scratch):
@@ -84,6 +89,11 @@ def test_refresh_summary_touches_only_given_dates(spark, scratch):
     W.refresh_summary(more, scratch + "/sum", "tx_date", ["card_type"], measures(), [date(2024, 1, 1)])
     got = {r["tx_date"]: (r["n"], r["s"]) for r in spark.read.parquet(scratch + "/sum").collect()}
     assert got == {date(2024, 1, 1): (4, 8.0), date(2024, 1, 2): (3, 3.0), date(2024, 1, 3): (3, 3.0)}
+    # the second day has lost its rows
+    W.refresh_summary(df.where("day(tx_date) != 2"), scratch + "/sum", "tx_date", ["card_type"], measures(),
+                      [date(2024, 1, 1), date(2024, 1, 2)])
+    got = {r["tx_date"]: (r["n"], r["s"]) for r in spark.read.parquet(scratch + "/sum").collect()}
+    assert got == {date(2024, 1, 1): (3, 3.0), date(2024, 1, 3): (3, 3.0)}
 
 
 def test_latest_version_merge_is_idempotent_and_order_free(spark, data_dir, scratch):
@@ -92,6 +102,8 @@ def test_latest_version_merge_is_idempotent_and_order_free(spark, data_dir, scra
     tx = Tables(spark, f"{data_dir}/sf0.001").card_transactions
     want = sorted(tuple(r) for r in latest_per_key(tx).collect())
     one, two = tx.where("posted_at >= '2024-06-01'"), tx.where("posted_at < '2024-06-01'")
-    for part in (one, two, tx, one):   # later postings first, then a full replay
-        merge_latest(spark, part, scratch + "/current", buckets=4)
-    assert sorted(tuple(r) for r in read_latest(spark, scratch + "/current", tx.columns).collect()) == want
+    merge_latest(spark, tx.limit(0), scratch + "/current")
+    assert read_latest(spark, scratch + "/current", tx.schema).count() == 0
+    for part, buckets in ((one, 4), (two, 4), (tx, 7), (one, 16)):   # later postings first, then replays with other counts
+        merge_latest(spark, part, scratch + "/current", buckets=buckets)
+    assert sorted(tuple(r) for r in read_latest(spark, scratch + "/current", tx.schema).collect()) == want
