@@ -1,4 +1,4 @@
-"""Latest version per key, and an idempotent merge of postings into a keyed table.
+"""Latest version per key, and a current-version table that postings are merged into.
 
 The kept row per key is the greatest by (posted_at, amount, card_id, tx_date),
 nulls lowest; that is a plain ``max`` over a struct, so it combines map-side and
@@ -12,70 +12,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 #: Tie-break order for postings of one transaction id: latest posting wins.
 POSTING_ORDER = ("posted_at", "amount", "card_id", "tx_date")
-#: Hash buckets of the keyed target; a merge rewrites only the buckets it touches.
-#: Size it so one bucket is a small share of the table (thousands for large tables).
-DEFAULT_BUCKETS = 16
 
 
-def latest_per_key(df: DataFrame, key: str = "tx_id", order: Sequence[str] = POSTING_ORDER,
-                   by: Sequence[str] = ()) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str = "tx_id", order: Sequence[str] = POSTING_ORDER) -> DataFrame:
     """One row per ``key``: the greatest by ``order`` (struct order: nulls lowest)."""
-    rest = [c for c in df.columns if c not in (key, *order, *by)]
+    rest = [c for c in df.columns if c not in (key, *order)]
     best = F.max(F.struct(*[F.col(c) for c in (*order, *rest)])).alias("_best")
-    out = df.groupBy(*by, key).agg(best)
-    return out.select(*by, key, *[F.col(f"_best.{c}").alias(c) for c in (*order, *rest)]).select(*df.columns)
+    out = df.groupBy(key).agg(best)
+    return out.select(key, *[F.col(f"_best.{c}").alias(c) for c in (*order, *rest)]).select(*df.columns)
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def merge_latest(updates: DataFrame, target: str, key: str = "tx_id", order: Sequence[str] = POSTING_ORDER) -> None:
+    """Add the latest row per key of ``updates`` to the current-version table at ``target``.
 
-
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None where no row was written yet; other errors are raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-
-
-def merge_latest(spark: SparkSession, updates: DataFrame, target: str, key: str = "tx_id",
-                 order: Sequence[str] = POSTING_ORDER, buckets: int = DEFAULT_BUCKETS) -> int:
-    """Upsert ``updates`` into the Parquet table at ``target``, keeping the latest row per key.
-
-    The target is partitioned by a hash bucket of the key. Only touched buckets are
-    read, merged with the updates and replaced (dynamic partition overwrite), so
-    replaying the same updates leaves the table unchanged. The table keeps the bucket
-    count that it began with; ``buckets`` only counts for a new one. Returns the number of
-    buckets that may have changed (all of them when the table is new).
+    Files are only ever added: a merge costs as much as its updates, and one that fails midway
+    harms no earlier row. ``read_latest`` picks each key's latest row, so merging the same rows
+    again changes nothing. When a table has gathered many old versions, write what
+    ``read_latest`` returns to a new folder and merge into that one from then on.
     """
-    columns = updates.columns
-    current = read_keyed_table(spark, target)
-    if current is not None:
-        buckets = current.select("buckets").first()[0]
-    staged = updates.withColumn("bucket", bucket_of(key, buckets))
-    if current is not None:
-        # the touched buckets (at most ``buckets`` values) prune the target's read
-        touched = sorted(r["bucket"] for r in staged.select("bucket").distinct().collect())
-        if not touched:
-            return 0
-        old = current.where(F.col("bucket").isin(touched)).select(*columns, "bucket")
-        staged = staged.unionByName(old)
-    else:
-        touched = list(range(buckets))
-    merged = latest_per_key(staged, key, order, by=["bucket"])
-    # Ranging on (bucket, key) gives each task a few buckets and splits a large one.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (merged.repartitionByRange(tasks, "bucket", key).withColumn("buckets", F.lit(buckets)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("buckets", "bucket").parquet(target))
-    return len(touched)
+    latest_per_key(updates, key, order).write.mode("append").parquet(target)
 
 
-def read_latest(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The merged table without its bucket columns; empty if nothing was merged."""
-    return spark.read.schema(schema).parquet(target).select(*schema.names)
+def read_latest(spark: SparkSession, target: str, schema: T.StructType, key: str = "tx_id",
+                order: Sequence[str] = POSTING_ORDER) -> DataFrame:
+    """The current-version table at ``target``: one row per key; empty if only empty updates were merged."""
+    return latest_per_key(spark.read.schema(schema).parquet(target), key, order)

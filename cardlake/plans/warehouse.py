@@ -70,21 +70,28 @@ def enriched_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transactions_date_range(spark: SparkSession, folder: str, start: date = date(2025, 1, 1),
-                            end: date = date(2025, 3, 31)) -> DataFrame:
-    """Read a date range and five columns of the BI table; other partitions are not read."""
-    table = f"{run_database(spark, 'transactions_date_range')}.enriched_transactions"
-    save_enriched(spark, folder, table)
+                            end: date = date(2025, 3, 31), table: str | None = None) -> DataFrame:
+    """Read a date range and five columns of the BI table; other partitions are not read.
+
+    ``table`` is a BI table that exists; without one it is built from ``folder`` first.
+    """
+    if table is None:
+        table = f"{run_database(spark, 'transactions_date_range')}.enriched_transactions"
+        save_enriched(spark, folder, table)
     return W.read_table_range(spark, table, "tx_date", start, end,
                               ["tx_id", "tx_date", "segment", "card_type", "amount"])
 
 
-def expire_partitions(spark: SparkSession, folder: str, as_of: date = AS_OF, keep_days: int = KEEP_DAYS) -> DataFrame:
-    """Write the BI table as a managed table, drop partitions older than the retention
-    period (twice, the second run dropping nothing) and return the table afterwards."""
-    table = f"{run_database(spark, 'expire_partitions')}.enriched_transactions"
-    save_enriched(spark, folder, table)
-    for _ in range(2):
-        W.expire_partitions(spark, table, "tx_date", keep_days, as_of)
+def expire_partitions(spark: SparkSession, folder: str, as_of: date = AS_OF, keep_days: int = KEEP_DAYS,
+                      table: str | None = None) -> DataFrame:
+    """Drop the BI table's partitions older than the retention period and return what is left.
+
+    ``table`` is a BI table that exists; without one it is built from ``folder`` first.
+    """
+    if table is None:
+        table = f"{run_database(spark, 'expire_partitions')}.enriched_transactions"
+        save_enriched(spark, folder, table)
+    W.expire_partitions(spark, table, "tx_date", keep_days, as_of)
     return spark.table(table).select(*ENRICHED_TRANSACTIONS.names)
 
 
@@ -130,7 +137,7 @@ def transactions_latest_version(spark: SparkSession, folder: str, target: str |
     """
     tx = Tables(spark, folder).card_transactions
     target = target or run_dir(spark, "transactions_latest_version") + "/transactions_current"
-    merge_latest(spark, tx, target)
+    merge_latest(tx, target)
     return read_latest(spark, target, tx.schema)
 
 

@@ -2,9 +2,10 @@
 
 Each ``start_*`` function takes a streaming DataFrame and output folders and
 starts one query with its own checkpoint, so a restart resumes from the last
-committed batch. Stateful aggregations keep no watermark on purpose: postings
-arrive up to months late and must still count; their state is one row per day
-and card type, or per card and month.
+committed batch. Every batch adds its own files and rewrites none of an earlier
+batch; the ``read_*`` functions put the batches together. Postings arrive up to
+months late and must still count, so the one stateful query (a count per card
+and month) keeps no watermark.
 """
 
 from __future__ import annotations
@@ -20,22 +21,23 @@ from cardlake.operators import quality as Q
 from cardlake.operators.versions import merge_latest, read_latest
 from cardlake.session import run_dir
 from cardlake.sources.tables import Tables
-from cardlake.streaming.sinks import upsert_partitions, write_batch_folder
-from cardlake.operators.versions import read_keyed_table
 from cardlake.plans.quality import CLEAN_TRANSACTIONS_SQL
+from cardlake.plans.warehouse import daily_card_type_input, daily_measures
+from cardlake.streaming.sinks import write_batch_folder
 
-DAILY_COLUMNS = ["tx_date", "card_type", "total_transacciones", "monto_total"]
 ALERT_COLUMNS = ["card_id", "month", "tx_mes"]
+#: Input of one micro-batch; a larger file is a batch of its own.
+BATCH_BYTES = 64 << 30
 
 
-def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1,
+def read_stream(spark: SparkSession, path: str, schema, batch_bytes: int = BATCH_BYTES,
                 base_path: str | None = None) -> DataFrame:
-    """Parquet files at ``path`` (a folder, file or glob) as a stream, a few files per micro-batch.
+    """Parquet files at ``path`` (a folder, file or glob) as a stream of micro-batches of up to ``batch_bytes``.
 
     ``base_path`` is the folder that holds ``path`` when it names files rather
     than a folder.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if base_path:
         reader = reader.option("basePath", base_path)
     return reader.parquet(path)
@@ -50,57 +52,45 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def start_daily_spend(tx: DataFrame, cards: DataFrame, sink: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Keep daily counts and amounts per card type.
+    """Write each batch's counts and amounts per day and card type; ``read_daily_spend`` adds them up.
 
-    The sink is partitioned by month: each batch rewrites only the months that
-    hold its changed days, and a small daily table does not become one folder
-    per day.
+    A batch is summed per card and day before it meets the cards, so a busy card
+    is one row a day in the join.
     """
-    daily = (tx.where(F.col("card_id").isNotNull()).join(cards.select("card_id", "card_type"), "card_id")
-             .groupBy("tx_date", "card_type")
-             .agg(F.count("*").alias("total_transacciones"), F.sum("amount").alias("monto_total")))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        daily = daily_card_type_input(cards, batch).groupBy("tx_date", "card_type").agg(*daily_measures())
+        write_batch_folder(daily, sink, batch_id)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*DAILY_COLUMNS).withColumn("month", month_of("tx_date")).persist()
-        try:
-            upsert_partitions(rows, sink, ["tx_date", "card_type"], "month")
-        finally:
-            rows.unpersist()
+    return _start(tx.writeStream.foreachBatch(add), checkpoint, available_now)
 
-    return _start(daily.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
+def read_daily_spend(spark: SparkSession, sink: str) -> DataFrame:
+    """Counts and amounts per day and card type over all batches."""
+    batches = spark.read.schema("tx_date date, card_type string, total_transacciones long, monto_total double").parquet(sink)
+    return batches.groupBy("tx_date", "card_type").agg(
+        *[F.sum(c).alias(c) for c in ("total_transacciones", "monto_total")])
 
-def start_high_usage_alerts(tx: DataFrame, alerts: str, events: str, checkpoint: str, more_than: int = 20,
-                            available_now: bool = True) -> StreamingQuery:
-    """Alert once per card and month when its count passes ``more_than``.
 
-    ``alerts`` holds one row per alerted card and month with its current count
-    and the batch that first raised it; ``events`` gets, per batch, only the
-    alerts raised in that batch, so each card and month is emitted once.
-    """
+def start_high_usage_alerts(tx: DataFrame, alerts: str, checkpoint: str, more_than: int = 20,
+                            available_now: bool = True) -> StreamingQuery:
+    """Write, per batch, the cards and months whose count so far changed and is over ``more_than``."""
     counts = tx.groupBy("card_id", month_of("tx_date").alias("month")).agg(F.count("*").alias("tx_mes"))
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        over = batch.where(F.col("tx_mes") > more_than).select(*ALERT_COLUMNS)
-        current = read_keyed_table(spark, alerts)
-        if current is not None:
-            keyed = current.select(F.col("card_id").alias("_c"), F.col("month").alias("_m"), "first_batch")
-            on = over["card_id"].eqNullSafe(keyed["_c"]) & (over["month"] == keyed["_m"])
-            over = (over.join(keyed.where(F.col("first_batch") < batch_id), on, "left")
-                    .select(*ALERT_COLUMNS, F.coalesce("first_batch", F.lit(batch_id)).alias("first_batch")))
-        else:
-            over = over.withColumn("first_batch", F.lit(batch_id))
-        over = over.persist()
-        try:
-            write_batch_folder(over.where(F.col("first_batch") == batch_id).select(*ALERT_COLUMNS), events, batch_id)
-            upsert_partitions(over, alerts, ["card_id", "month"], "month")
-        finally:
-            over.unpersist()
+        write_batch_folder(batch.where(F.col("tx_mes") > more_than).select(*ALERT_COLUMNS), alerts, batch_id)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(alert), checkpoint, available_now)
 
 
+def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """One row per alerted card and month: its current count and the batch that raised the alert.
+
+    Those whose ``first_batch`` is the latest batch are the new alerts.
+    """
+    batches = spark.read.schema("card_id long, month date, tx_mes long, batch_id long").parquet(alerts)
+    return batches.groupBy("card_id", "month").agg(F.max("tx_mes").alias("tx_mes"), F.min("batch_id").alias("first_batch"))
+
+
 def start_orphan_monitor(tx: DataFrame, cards: DataFrame, sink: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Append postings whose card is unknown (null cards included) to a Parquet sink."""
@@ -134,11 +124,7 @@ def start_feed_validation(feed: DataFrame, keys: DataFrame, sink: str, checkpoin
 def start_latest_version(tx: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge each batch of postings into the keyed current-version table."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            merge_latest(batch.sparkSession, batch, target)
-        finally:
-            batch.unpersist()
+        merge_latest(batch, target)
 
     return _start(tx.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -148,16 +134,6 @@ def _await(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-def run_and_restart(start, runs: int = 2) -> None:
-    """Run a query to the end of its input, then restart it from its checkpoint.
-
-    The restart finds no new input, so the sink must come out unchanged: nothing
-    lost and nothing counted twice.
-    """
-    for _ in range(runs):
-        _await(start())
-
-
 def _stream_of(spark: SparkSession, t: Tables, name: str) -> DataFrame:
     # A brace glob names exactly this file; a plain file path cannot be a stream source.
     return read_stream(spark, f"{t.folder.rstrip('/')}/{{{name}.parquet}}", getattr(t, name).schema,
@@ -165,31 +141,26 @@ def _stream_of(spark: SparkSession, t: Tables, name: str) -> DataFrame:
 
 
 def stream_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the postings into the daily summary per card type, restart once; returns the sink."""
+    """Stream the postings into the daily summary per card type; returns the summary."""
     t, run = Tables(spark, folder), run_dir(spark, "stream_daily_spend")
     tx = _stream_of(spark, t, "card_transactions")
-    run_and_restart(lambda: start_daily_spend(tx, t.cards, run + "/daily", run + "/checkpoint"))
-    return (spark.read.schema("card_type string, total_transacciones long, monto_total double, tx_date date, month date")
-            .parquet(run + "/daily").select(*DAILY_COLUMNS))
+    _await(start_daily_spend(tx, t.cards, run + "/daily", run + "/checkpoint"))
+    return read_daily_spend(spark, run + "/daily")
 
 
 def stream_high_usage_alerts(spark: SparkSession, folder: str, more_than: int = 20) -> DataFrame:
     """Stream the postings into usage alerts; returns one row per alerted card and month."""
     t, run = Tables(spark, folder), run_dir(spark, "stream_high_usage_alerts")
     tx = _stream_of(spark, t, "card_transactions")
-    run_and_restart(lambda: start_high_usage_alerts(tx, run + "/alerts", run + "/events", run + "/checkpoint",
-                                                    more_than))
-    current = read_keyed_table(spark, run + "/alerts")
-    if current is None:
-        return spark.createDataFrame([], "card_id long, month date, tx_mes long")
-    return current.select(*ALERT_COLUMNS)
+    _await(start_high_usage_alerts(tx, run + "/alerts", run + "/checkpoint", more_than))
+    return read_alerts(spark, run + "/alerts").select(*ALERT_COLUMNS)
 
 
 def stream_orphan_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the postings and collect those with an unknown card."""
     t, run = Tables(spark, folder), run_dir(spark, "stream_orphan_monitor")
     tx = _stream_of(spark, t, "card_transactions")
-    run_and_restart(lambda: start_orphan_monitor(tx, t.cards, run + "/orphans", run + "/checkpoint"))
+    _await(start_orphan_monitor(tx, t.cards, run + "/orphans", run + "/checkpoint"))
     return spark.read.parquet(run + "/orphans").select("tx_id", "card_id", "amount", "posted_at")
 
 
@@ -198,7 +169,7 @@ def stream_feed_validation(spark: SparkSession, folder: str, as_of: date = Q.DEF
     t, run = Tables(spark, folder), run_dir(spark, "stream_feed_validation")
     keys = Q.card_keys(t.cards_processor_a, t.cards_processor_b)
     feed = _stream_of(spark, t, "tx_anomalies")
-    run_and_restart(lambda: start_feed_validation(feed, keys, run + "/sink", run + "/checkpoint", as_of))
+    _await(start_feed_validation(feed, keys, run + "/sink", run + "/checkpoint", as_of))
     return spark.read.parquet(run + "/sink/clean").select("tx_id", "card_id", "amount", "tx_date")
 
 
@@ -206,7 +177,7 @@ def stream_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the postings into the current-version table keyed by transaction id."""
     t, run = Tables(spark, folder), run_dir(spark, "stream_latest_version")
     tx = _stream_of(spark, t, "card_transactions")
-    run_and_restart(lambda: start_latest_version(tx, run + "/current", run + "/checkpoint"))
+    _await(start_latest_version(tx, run + "/current", run + "/checkpoint"))
     return read_latest(spark, run + "/current", tx.schema)
 
 

@@ -1,47 +1,13 @@
-"""Idempotent micro-batch sinks for ``foreachBatch``.
-
-Every write either replaces whole partitions with absolute values or replaces a
-folder named after the batch id, so replaying a batch after a restart rewrites the
-same data instead of adding it twice.
-"""
+"""Idempotent micro-batch sinks for ``foreachBatch``."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from cardlake.operators.versions import read_keyed_table
-
-
-def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def upsert_partitions(batch: DataFrame, target: str, keys: Sequence[str], partition: str) -> None:
-    """Replace the rows of ``keys`` present in ``batch``; only touched partitions are rewritten.
+def write_batch_folder(df: DataFrame, root: str, batch_id: int) -> None:
+    """Replace ``root/batch_id=<id>`` with ``df``; the root reads as one table.
 
-    ``batch`` carries absolute values (e.g. an update-mode aggregate), so applying
-    it twice gives the same table.
+    A batch that is replayed after a restart rewrites its own folder and no other.
     """
-    spark = batch.sparkSession
-    rows = batch
-    current = read_keyed_table(spark, target)
-    if current is not None:
-        # the touched partitions (days or months of one batch) prune the target's read
-        touched = [r[0] for r in batch.select(partition).distinct().collect()]
-        if not touched:
-            return
-        old = current.where(F.col(partition).isin(touched)).select(*batch.columns)
-        rows = old.join(batch, _null_safe(old, batch, keys), "left_anti").unionByName(batch)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(tasks, partition, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(target))
-
-
-def write_batch_folder(df: DataFrame, root: str, batch_id: int) -> None:
-    """Replace ``root/batch_id=<id>`` with ``df``; the root reads as one table."""
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardlake.operators import quality as Q
 from cardlake.plans.quality import read_report, write_report
@@ -102,8 +103,25 @@ def test_latest_version_merge_is_idempotent_and_order_free(spark, data_dir, scra
     tx = Tables(spark, f"{data_dir}/sf0.001").card_transactions
     want = sorted(tuple(r) for r in latest_per_key(tx).collect())
     one, two = tx.where("posted_at >= '2024-06-01'"), tx.where("posted_at < '2024-06-01'")
-    merge_latest(spark, tx.limit(0), scratch + "/current")
+    merge_latest(tx.limit(0), scratch + "/current")
     assert read_latest(spark, scratch + "/current", tx.schema).count() == 0
-    for part, buckets in ((one, 4), (two, 4), (tx, 7), (one, 16)):   # later postings first, then replays with other counts
-        merge_latest(spark, part, scratch + "/current", buckets=buckets)
+    for part in (one, two, tx, one):   # later postings first, then replays
+        merge_latest(part, scratch + "/current")
     assert sorted(tuple(r) for r in read_latest(spark, scratch + "/current", tx.schema).collect()) == want
+
+
+def test_failed_merge_keeps_one_row_per_id(spark, scratch):
+    from cardlake.operators.versions import merge_latest, read_latest
+    old = spark.range(40).selectExpr("id AS tx_id", "1L AS card_id", "1D AS amount", "DATE'2025-01-01' AS tx_date",
+                                     "TIMESTAMP'2025-01-01' AS posted_at")
+    merge_latest(old, scratch + "/current")
+    new = old.withColumn("amount", F.lit(2.0)).withColumn("posted_at", F.expr("TIMESTAMP'2025-02-01'"))
+    broken = new.withColumn("amount", F.expr("if(tx_id = 39, raise_error('made up for the test'), amount)").cast("double"))
+    with pytest.raises(Exception, match="made up for the test"):
+        merge_latest(broken, scratch + "/current")
+
+    def amounts():
+        return sorted((r["tx_id"], r["amount"]) for r in read_latest(spark, scratch + "/current", old.schema).collect())
+    assert amounts() == [(i, 1.0) for i in range(40)]
+    merge_latest(new, scratch + "/current")
+    assert amounts() == [(i, 2.0) for i in range(40)]

@@ -3,11 +3,12 @@
 The postings are made up for the tests.
 """
 
+from collections import Counter
 from datetime import date, datetime, timedelta, timezone
 
-
 from cardlake.operators import quality as Q
-from cardlake.operators.versions import latest_per_key
+from cardlake.operators.rules import high_usage
+from cardlake.operators.versions import latest_per_key, read_latest
 from cardlake.streaming import jobs as J
 from tests import sample_data as S
 
@@ -41,10 +42,10 @@ def run_in_two_goes(spark, folder, start, *sinks):
     source = postings(spark)
     first, second = source.where("posted_at < '2025-01-02 06:00:00'"), source.where("posted_at >= '2025-01-02 06:00:00'")
     land(first, folder + "/in", 3)
-    stream = J.read_stream(spark, folder + "/in/*", source.schema)
+    stream = J.read_stream(spark, folder + "/in/*", source.schema, batch_bytes=1)
     J._await(start(stream, *sinks))
     land(second, folder + "/in2", 3)
-    stream = J.read_stream(spark, folder + "/in*/*", source.schema)
+    stream = J.read_stream(spark, folder + "/in*/*", source.schema, batch_bytes=1)
     J._await(start(stream, *sinks))
     return source
 
@@ -53,29 +54,34 @@ def test_daily_spend_matches_batch(spark, scratch):
     cards = spark.createDataFrame([(1, 1, "Visa", "Active"), (2, 1, None, "Active"), (3, 2, "Orbe", "Blocked")], CARD)
     source = run_in_two_goes(spark, scratch, lambda s, sink, ck: J.start_daily_spend(s, cards, sink, ck),
                              scratch + "/daily", scratch + "/ck")
-    got = {(r[0], r[1]): (r[2], r[3]) for r in spark.read.parquet(scratch + "/daily").select(*J.DAILY_COLUMNS).collect()}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in J.read_daily_spend(spark, scratch + "/daily").collect()}
     want = {(r[0], r[1]): (r[2], r[3]) for r in source.join(cards, "card_id").groupBy("tx_date", "card_type")
             .agg({"*": "count", "amount": "sum"}).select("tx_date", "card_type", "count(1)", "sum(amount)").collect()}
     assert got == want
 
 
 def test_alerts_are_raised_once(spark, scratch):
-    source = run_in_two_goes(
-        spark, scratch, lambda s, a, e, ck: J.start_high_usage_alerts(s, a, e, ck, more_than=5),
-        scratch + "/alerts", scratch + "/events", scratch + "/ck")
-    alerts = {(r[0], r[1]): r[2] for r in spark.read.parquet(scratch + "/alerts").select(*J.ALERT_COLUMNS).collect()}
-    from cardlake.operators.rules import high_usage
+    source = run_in_two_goes(spark, scratch, lambda s, a, ck: J.start_high_usage_alerts(s, a, ck, more_than=5),
+                             scratch + "/alerts", scratch + "/ck")
+    alerts = J.read_alerts(spark, scratch + "/alerts").collect()
     want = {(r[0], r[1]): r[2] for r in high_usage(source, 5).collect()}
-    assert alerts == want
-    events = spark.read.parquet(scratch + "/events").groupBy("card_id", "month").count().collect()
-    assert sorted((r[0] is None, r[0], r[1]) for r in events) == sorted((k[0] is None, k[0], k[1]) for k in want)
-    assert all(r["count"] == 1 for r in events)
+    assert {(r["card_id"], r["month"]): r["tx_mes"] for r in alerts} == want
+    assert len(alerts) == len(want)
+    # each file is a batch; an alert belongs to the one in which its count passed 5
+    seen, raised = Counter(), {}
+    for batch, name in enumerate([f"in{go}/part-00{i}" for go in ("", "2") for i in range(3)]):
+        for r in spark.read.parquet(f"{scratch}/{name}").collect():
+            key = r["card_id"], r["tx_date"].replace(day=1)
+            seen[key] += 1
+            if seen[key] == 6:
+                raised[key] = batch
+    assert {(r["card_id"], r["month"]): r["first_batch"] for r in alerts} == raised
 
 
 def test_latest_version_upserts(spark, scratch):
     source = run_in_two_goes(spark, scratch, lambda s, tgt, ck: J.start_latest_version(s, tgt, ck),
                              scratch + "/current", scratch + "/ck")
-    got = sorted(tuple(r) for r in spark.read.parquet(scratch + "/current").select(*source.columns).collect())
+    got = sorted(tuple(r) for r in read_latest(spark, scratch + "/current", source.schema).collect())
     want = sorted(tuple(r) for r in latest_per_key(source).collect())
     assert got == want
     assert [r for r in got if r[0] == 5][0][2] == 100.0
@@ -96,7 +102,7 @@ def test_feed_validation_matches_batch_cleaning(spark, scratch):
     for i in range(0, 20, 7):
         spark.createDataFrame(land_rows[i:i + 7], raw.schema).coalesce(1).write.parquet(f"{scratch}/in/b{i}")
     for _ in range(2):   # the second run resumes from the checkpoint and adds nothing
-        stream = J.read_stream(spark, scratch + "/in/*", raw.schema)
+        stream = J.read_stream(spark, scratch + "/in/*", raw.schema, batch_bytes=1)
         J._await(J.start_feed_validation(stream, keys, scratch + "/sink", scratch + "/ck", date(2026, 6, 17)))
     clean = spark.read.parquet(scratch + "/sink/clean").drop("batch_id").collect()
     assert [tuple(r) for r in clean] == [(1, "A-1", 10.0, date(2025, 1, 5))]
