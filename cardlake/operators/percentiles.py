@@ -74,11 +74,9 @@ def exact_percentile(df: DataFrame, value: str, p: float, by: Sequence[str] = ()
              .select(*by, "_n",
                      F.when(small, F.col("_min")).otherwise(F.col("_q")[0]).alias("_lo"),
                      F.when(small, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi")))
-    if not by:
-        row = stats.first()
-        if row is None or row["_n"] == 0:
-            return spark.createDataFrame([(0, None)], f"n long, {name} double")
     bracket = _Bracket(by, stats, spark)
+    if not by and bracket.row["_n"] == 0:
+        return spark.createDataFrame([(0, None)], f"n long, {name} double")
     r = F.lit(p) * (F.col("_n") - 1)
     k0, k1 = F.floor(r), F.ceil(r)
 
