@@ -133,7 +133,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables:
     Null, empty and zero vectors and those with null or non-finite components link with nothing;
     vectors of different lengths do not link. Ids should be unique and not null.
     """
-    usable = F.col("vector").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x))
+    usable = F.coalesce(
+        F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0),
+        F.lit(False))
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))
     keyed = rows.withColumn("copy", F.when(usable, F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))))
     firsts = stage(keyed.where(usable).groupBy("copy").agg(
