@@ -48,22 +48,28 @@ def mix(docs: DataFrame, size: Column | None = None, weights: tuple[int, ...] =
     """
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)) if size is None else size
     sized = stage(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+                              F.xxhash64(id_col, source_col, text_col).alias("row_key"),
                               words.cast("long").alias("size"),
                               F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("_key")), "sized")
-    placed = running_totals(sized, "source", "_key", F.col("size"), ranges_for(sized.count()), ("doc_id", "size"))
+    placed = running_totals(sized, "source", "_key", F.col("size"), ranges_for(sized.count()), ("doc_id", "size", "row_key"))
     targets = source_targets(sized, weights, max_epochs).withColumnRenamed("source", "_source")
     budget = F.floor(F.col("target") + 1e-6)
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - epochs * F.col("source_size")
     last = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("before")))
     return (placed.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select("doc_id", "source", "size", "source_size", "target", "row_key",
                     (epochs * F.col("size") + last).cast("long").alias("taken")))
 
 
-def mixed_rows(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` as often as ``mix`` takes each; one taken in part counts as whole from half of its words."""
+def mixed_rows(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", source_col: str = "source",
+               text_col: str = "text") -> DataFrame:
+    """``docs`` as often as ``mix`` takes each; one taken in part counts as whole from half of its words.
+
+    Rows of equal id, source and text are numbered, so that each meets one row of the mix.
+    """
+    nth = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    wanted = mix.where("size > 0").select(F.col("doc_id").alias("_doc"), times.alias("_times")).where("_times > 0")
-    return (docs.join(wanted, F.col(id_col) == F.col("_doc"))
+    wanted = mix.where("size > 0").select(F.col("row_key").alias("_row"), times.alias("_times")).withColumn("_nth", nth).where("_times > 0")
+    return (docs.withColumn("_row", F.xxhash64(id_col, source_col, text_col)).withColumn("_nth", nth).join(wanted, ["_row", "_nth"])
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))
