@@ -146,13 +146,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables:
 
     placed = filed.select("id", "copies", "unit", "cells", F.explode("cells").alias("cell"))
     crowded = stage(filed.select(F.explode("cells").alias("cell")).groupBy("cell").count().where(F.col("count") > BLOCK)
-                    .select("cell", F.ceil(F.col("count") / BLOCK).alias("blocks")), "crowded")
+                    .select("cell", "count", F.ceil(F.col("count") / BLOCK).alias("blocks")), "crowded")
     blocks = F.coalesce("blocks", F.lit(1))
-    met = (placed.join(crowded, "cell", "left").withColumn("blocks", blocks)
+    met = (placed.join(crowded.drop("count"), "cell", "left").withColumn("blocks", blocks)
            .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-    bundles = max(64, filed.count() * tables * cells // 10_000)
+    # a row of a crowded cell is there once for each of its blocks
+    copied = crowded.agg(F.sum(F.col("count") * (F.col("blocks") - 1))).first()[0] or 0
+    bundles = max(64, (filed.count() * tables * cells + copied) // 10_000)
     found = stage(met.withColumn("bundle", F.pmod(F.xxhash64("cell", "low", "high"), F.lit(bundles)))
                   .select("bundle", "cell", "low", "high", "block", "id", "copies", "unit", "cells")
                   .groupBy("bundle").applyInArrow(_compared(threshold), "id long, links long, least long"), "found")
