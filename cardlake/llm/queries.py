@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import lines, long_repeats, mixing, near_vectors, ngram_join, packing, quality, secret_scan, sharding, top_scores
+from cardlake.llm import license_scan, lines, long_repeats, mixing, near_vectors, ngram_join, packing, quality, secret_scan, sharding, top_scores
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +70,8 @@ def assigned_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document a mix of the sources by weight takes."""
     return mixing.mix(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names or grants."""
+    return license_scan.license_scan(documents(spark, folder))
