@@ -292,3 +292,21 @@ def customer_360(customers: DataFrame, cards: DataFrame, tx: DataFrame, processo
     zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
     return out.select("customer_id", "full_name", "segment", zero("issuer_cards"), zero("tx_count"), "total_amount",
                       zero("processor_cards"), F.col("total_monthly_cost").alias("monthly_cost"))
+
+
+def cohort_activity(customers: DataFrame, cards: DataFrame, tx: DataFrame) -> DataFrame:
+    """Per registration month and calendar month: the cohort's customers, those with transactions, and their spend.
+
+    Customers without a registration date form the null cohort. Transactions are summed per card and month
+    before they meet the cards, then per customer and month, so a busy card or customer is a few rows.
+    """
+    cohort = month_of("register_date").alias("cohort")
+    monthly = per_card(tx.where(F.col("card_id").isNotNull()), month_of("tx_date").alias("month"))
+    spent = (monthly.join(cards.select("card_id", "customer_id"), "card_id").groupBy("customer_id", "month")
+             .agg(F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum"))
+             .join(customers.select("customer_id", cohort), "customer_id"))
+    active = spent.groupBy("cohort", "month").agg(
+        F.count("*").alias("active_customers"), F.sum("_rows").alias("transactions"), F.sum("_sum").alias("total_amount"))
+    sizes = customers.groupBy(cohort).agg(F.count("*").alias("cohort_customers")).withColumnRenamed("cohort", "_cohort")
+    return active.join(sizes, F.col("cohort").eqNullSafe(F.col("_cohort"))).select(
+        "cohort", "month", "cohort_customers", "active_customers", "transactions", "total_amount")

@@ -191,16 +191,19 @@ def defects_by_processor(flagged: DataFrame, feed_a_keys: DataFrame, card: str =
     )
 
 
-def report_items(flagged: DataFrame, spec: FeedSpec = RAW_FEED_SPEC) -> DataFrame:
+def report_items(flagged: DataFrame, raw_columns: Sequence[str], spec: FeedSpec = RAW_FEED_SPEC) -> DataFrame:
     """The report's item lists as a long table of (metric, item): future and negative
-    tx_ids (repeats kept) and distinct invalid card values. It stays distributed,
-    however many items there are."""
+    tx_ids (repeats kept), distinct invalid card values and undocumented columns. It stays
+    distributed, however many items there are."""
     key, card = spec.key, spec.card_column
     ids = lambda metric, flag: flagged.where(F.col(flag)).select(F.lit(metric).alias("metric"),
                                                                  F.col(key).cast("string").alias("item"))
     invalid = (flagged.where(F.col("unknown_card") & F.col(card).isNotNull())
                .select(F.lit("invalid_cards").alias("metric"), F.col(card).alias("item")).distinct())
-    return ids("future_dates", "future_date").unionByName(invalid).unionByName(ids("negative_amounts", "_negative"))
+    extra = [c for c in raw_columns if c not in spec.documented]
+    columns = flagged.sparkSession.range(1).select(
+        F.lit("undocumented_columns").alias("metric"), F.explode(F.array(*map(F.lit, extra)).cast("array<string>")).alias("item"))
+    return ids("future_dates", "future_date").union(invalid).union(ids("negative_amounts", "_negative")).union(columns)
 
 
 def quality_report(flagged: DataFrame, raw_columns: Sequence[str],

@@ -17,12 +17,13 @@ from pyspark.sql import types as T
 POSTING_ORDER = ("posted_at", "amount", "card_id", "tx_date")
 
 
-def latest_per_key(df: DataFrame, key: str = "tx_id", order: Sequence[str] = POSTING_ORDER) -> DataFrame:
-    """One row per ``key``: the greatest by ``order`` (struct order: nulls lowest)."""
-    rest = [c for c in df.columns if c not in (key, *order)]
+def latest_per_key(df: DataFrame, key: str | Sequence[str] = "tx_id", order: Sequence[str] = POSTING_ORDER) -> DataFrame:
+    """One row per ``key``, a column or several: the greatest by ``order`` (struct order: nulls lowest)."""
+    keys = [key] if isinstance(key, str) else key
+    rest = [c for c in df.columns if c not in (*keys, *order)]
     best = F.max(F.struct(*[F.col(c) for c in (*order, *rest)])).alias("_best")
-    out = df.groupBy(key).agg(best)
-    return out.select(key, *[F.col(f"_best.{c}").alias(c) for c in (*order, *rest)]).select(*df.columns)
+    out = df.groupBy(*keys).agg(best)
+    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in (*order, *rest)]).select(*df.columns)
 
 
 def merge_latest(updates: DataFrame, target: str, key: str = "tx_id", order: Sequence[str] = POSTING_ORDER) -> None:

@@ -6,7 +6,9 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlake.operators import card_history as H
 from cardlake.operators import integration as I
+from cardlake.operators import reconciliation
 from cardlake.operators import rules as R
 from cardlake.session import run_dir
 from cardlake.sources.tables import Tables
@@ -53,9 +55,9 @@ def write_card_master(master: DataFrame, target: str) -> None:
     write_clustered(master, target, MASTER_PARTITION, MASTER_CLUSTER, MASTER_SPREAD)
 
 
-def card_master(spark: SparkSession, folder: str, loaded_at: datetime | None = None) -> DataFrame:
-    """Build and write the dated card master; returns the written table."""
-    target = run_dir(spark, "card_master") + "/cards_financial_master"
+def card_master(spark: SparkSession, folder: str, loaded_at: datetime | None = None, target: str | None = None) -> DataFrame:
+    """Build the dated card master and write it to ``target``, replacing the earlier one; returns the written table."""
+    target = target or run_dir(spark, "card_master") + "/cards_financial_master"
     master = card_master_frame(spark, folder, loaded_at)
     write_card_master(master, target)
     return spark.read.schema(master.schema).parquet(target).select(*I.MASTER_COLUMNS)
@@ -126,6 +128,24 @@ def cross_processor_customers(spark: SparkSession, folder: str) -> DataFrame:
     return I.cross_processor_customers(t.cards_processor_a, t.cards_processor_b)
 
 
+def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer the issuer's cards against those at the processors, and how many lack a counterpart."""
+    t = Tables(spark, folder)
+    return reconciliation.feed_reconciliation(t.cards, t.cards_processor_a, t.cards_processor_b, t.card_links)
+
+
+def status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards whose standard status changed from one delivered file to the next that lists them."""
+    t = Tables(spark, folder)
+    return H.status_changes(t.card_feed_versions, t.code_equivalences)
+
+
+def transactions_while_blocked(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw feed transactions dated when the processor had their card listed as blocked."""
+    t = Tables(spark, folder)
+    return H.transactions_with_status(t.tx_anomalies, t.card_feed_versions, t.code_equivalences)
+
+
 def feed_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Card ids sent more than once, with their distinct versions."""
     t = Tables(spark, folder)
@@ -206,3 +226,44 @@ SELECT processor, card_id, list_sort(list(DISTINCT status_raw) FILTER (WHERE sta
        count(DISTINCT status_raw) AS status_count
 FROM ({UNIFIED_SQL}) GROUP BY 1, 2 HAVING count(DISTINCT status_raw) > 1
 """
+
+STANDARD_STATUS = """
+(SELECT v.*, e.value_standard AS status FROM card_feed_versions v LEFT JOIN code_equivalences e
+ ON e.attribute = 'status' AND v.status_raw = CASE v.processor WHEN 'A' THEN e.value_processor_a WHEN 'B' THEN e.value_processor_b END)
+"""
+
+STATUS_CHANGES_SQL = f"""
+WITH listed AS (
+  SELECT * FROM {STANDARD_STATUS}
+  QUALIFY row_number() OVER (PARTITION BY processor, card_id, feed_date ORDER BY feed_row_id DESC) = 1)
+SELECT n.processor, n.card_id, o.feed_date AS old_date, n.feed_date AS new_date, o.status AS old_status, n.status AS new_status
+FROM listed n JOIN listed o ON o.processor = n.processor AND o.card_id = n.card_id AND o.feed_date =
+  (SELECT max(b.feed_date) FROM listed b WHERE b.processor = n.processor AND b.card_id = n.card_id AND b.feed_date < n.feed_date)
+WHERE o.status IS DISTINCT FROM n.status
+"""
+
+TRANSACTIONS_WHILE_BLOCKED_SQL = f"""
+WITH dated AS (
+  SELECT row_number() OVER () AS n, tx_id, card_id, amount, CAST(try_strptime(tx_date, '%Y-%m-%d') AS DATE) AS tx_date
+  FROM tx_anomalies WHERE regexp_full_match(tx_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')),
+current AS (
+  SELECT d.*, v.processor, v.status_raw, v.feed_date, v.status
+  FROM dated d JOIN {STANDARD_STATUS} v ON v.card_id = d.card_id AND v.feed_date <= d.tx_date
+  QUALIFY row_number() OVER (PARTITION BY n ORDER BY v.feed_date DESC, v.feed_row_id DESC) = 1)
+SELECT tx_id, card_id, amount, tx_date, processor, status_raw, feed_date FROM current WHERE status = 'BLOCKED'
+"""
+
+FEED_RECONCILIATION_SQL = """
+WITH held AS (SELECT customer_id, card_id_a AS id FROM cards_processor_a UNION SELECT customer_id, card_id_b FROM cards_processor_b),
+issued AS (SELECT customer_id, card_id, EXISTS (
+    SELECT 1 FROM card_links l JOIN held h ON h.id = l.processor_card_id
+    WHERE l.card_id = c.card_id AND h.customer_id = c.customer_id) AS linked FROM cards c),
+sides AS (
+  SELECT customer_id, 1 AS i, 0 AS p, CAST(NOT linked AS INT) AS io, 0 AS po FROM issued
+  UNION ALL SELECT customer_id, 0, 1, 0, CAST(NOT EXISTS (
+    SELECT 1 FROM card_links l JOIN cards c ON c.card_id = l.card_id
+    WHERE l.processor_card_id = h.id AND c.customer_id = h.customer_id) AS INT) FROM held h)
+SELECT customer_id, CAST(sum(i) AS BIGINT) AS issuer_cards, CAST(sum(p) AS BIGINT) AS processor_cards,
+       CAST(sum(io) AS BIGINT) AS issuer_only, CAST(sum(po) AS BIGINT) AS processor_only
+FROM sides GROUP BY customer_id
+"""

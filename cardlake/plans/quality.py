@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,13 +10,11 @@ from pyspark.sql import functions as F
 from cardlake.operators import integration as I
 from cardlake.operators import quality as Q
 from cardlake.operators import rules as R
-from cardlake.schemas import CLEAN_TRANSACTIONS, RAW_FEED_SPEC, FeedSpec
-from cardlake.session import run_dir
+from cardlake.schemas import CLEAN_TRANSACTIONS
+from cardlake.session import run_dir, stage, temporary_stages
 from cardlake.sources.files import read_csv, read_json_object, read_text_csv, write_csv, write_json_object
 from cardlake.sources.tables import Tables
-from cardlake.sources.warehouse import load_table
-
-log = logging.getLogger("cardlake.quality")
+from cardlake.sources.warehouse import load_table, write_row_counts
 
 AS_OF = Q.DEFAULT_AS_OF
 
@@ -27,19 +24,6 @@ def _feed(spark: SparkSession, folder: str):
     return t, t.tx_anomalies, Q.card_keys(t.cards_processor_a, t.cards_processor_b)
 
 
-def staged_flags(spark: SparkSession, raw: DataFrame, keys: DataFrame, run: str, as_of: date = AS_OF,
-                 spec: FeedSpec = RAW_FEED_SPEC) -> DataFrame:
-    """Flag the feed once and write the flagged rows beside the outputs.
-
-    The report, clean rows and quarantine then read this table, so the raw feed
-    is scanned and joined once, and a lost executor recomputes from the written
-    table rather than from the raw feed.
-    """
-    path = run + "/flagged"
-    Q.flag_rows(raw, keys, as_of, spec).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def write_report(report: DataFrame, path: str) -> None:
     """Replace the quality report at ``path`` with one JSON object."""
     write_json_object(Q.report_object(report), path)
@@ -121,16 +105,20 @@ def defects_by_processor(spark: SparkSession, folder: str, as_of: date = AS_OF)
     return Q.defects_by_processor(Q.flag_rows(raw, keys, as_of), a_keys)
 
 
-def quality_report(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Profile the raw feed and write the report as one JSON object; returns its rows."""
-    run = run_dir(spark, "quality_report")
+def quality_report(spark: SparkSession, folder: str, as_of: date = AS_OF, target: str | None = None) -> DataFrame:
+    """Profile the raw feed and write the report as one JSON object in ``target``; returns its rows."""
+    target = target or run_dir(spark, "quality_report")
     _, raw, keys = _feed(spark, folder)
-    flagged = staged_flags(spark, raw, keys, run, as_of)
-    report = Q.quality_report(flagged, raw.columns)
-    report.write.parquet(run + "/report_rows")
-    report = spark.read.parquet(run + "/report_rows")
-    write_report(report, run + "/data_quality_report")
-    return report
+    with temporary_stages(spark):
+        flagged = stage(Q.flag_rows(raw, keys, as_of), "flagged")
+        write_report(Q.quality_report(flagged, raw.columns), target + "/data_quality_report")
+    return read_report(spark, target + "/data_quality_report")
+
+
+def report_items(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The report's complete item lists, one row per item."""
+    _, raw, keys = _feed(spark, folder)
+    return Q.report_items(Q.flag_rows(raw, keys, as_of), raw.columns)
 
 
 def report_roundtrip(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -143,68 +131,71 @@ def report_roundtrip(spark: SparkSession, folder: str, as_of: date = AS_OF) -> D
 
 
 def write_clean_csv(flagged: DataFrame, path: str) -> tuple[int, int]:
-    """Write the clean rows as CSV, counting rows read and kept during the write."""
+    """Write the clean rows as CSV; returns rows read and rows kept, counted during the write."""
     seen = Observation("clean")
     observed = flagged.observe(seen, F.count(F.lit(1)).alias("rows_in"), F.count_if("_clean").alias("rows_kept"))
     write_csv(Q.clean_rows(observed), path)
-    counts = seen.get
-    log.info("clean feed: %s rows read, %s kept", counts["rows_in"], counts["rows_kept"])
-    return int(counts["rows_in"]), int(counts["rows_kept"])
+    return int(seen.get["rows_in"]), int(seen.get["rows_kept"])
 
 
-def clean_transactions(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Write the clean rows as CSV (replacing earlier output); returns them read back typed."""
-    run = run_dir(spark, "clean_transactions")
+def clean_transactions(spark: SparkSession, folder: str, as_of: date = AS_OF, target: str | None = None) -> DataFrame:
+    """Write the clean rows as CSV in ``target``, replacing earlier output; returns them read back typed."""
+    target = target or run_dir(spark, "clean_transactions")
     _, raw, keys = _feed(spark, folder)
-    path = run + "/transactions_clean"
-    write_clean_csv(Q.flag_rows(raw, keys, as_of), path)
-    return read_csv(spark, path, CLEAN_TRANSACTIONS)
+    with temporary_stages(spark):
+        counts = write_clean_csv(Q.flag_rows(raw, keys, as_of), target + "/transactions_clean")
+    write_row_counts(spark, target, [("transactions_clean", *counts)])
+    return read_csv(spark, target + "/transactions_clean", CLEAN_TRANSACTIONS)
 
 
-def quality_rejects(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def quality_rejects(spark: SparkSession, folder: str, as_of: date = AS_OF, target: str | None = None) -> DataFrame:
     """Write clean rows and, beside them, the quarantine of rejected rows with their flags."""
-    run = run_dir(spark, "quality_rejects")
+    target = target or run_dir(spark, "quality_rejects")
     _, raw, keys = _feed(spark, folder)
-    flagged = staged_flags(spark, raw, keys, run, as_of)
-    write_clean_csv(flagged, run + "/transactions_clean")
-    Q.rejected_rows(flagged, raw.columns).write.mode("overwrite").parquet(run + "/quarantine")
-    return spark.read.parquet(run + "/quarantine")
+    with temporary_stages(spark):
+        flagged = stage(Q.flag_rows(raw, keys, as_of), "flagged")
+        read, kept = write_clean_csv(flagged, target + "/transactions_clean")
+        Q.rejected_rows(flagged, raw.columns).write.mode("overwrite").parquet(target + "/quarantine")
+    write_row_counts(spark, target, [("transactions_clean", read, kept), ("quarantine", read, read - kept)])
+    return spark.read.parquet(target + "/quarantine")
 
 
-def quality_run(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def quality_run(spark: SparkSession, folder: str, as_of: date = AS_OF, target: str | None = None) -> DataFrame:
     """Report the raw feed's defects, then write the clean file; returns the clean rows."""
-    run = run_dir(spark, "quality_run")
+    target = target or run_dir(spark, "quality_run")
     _, raw, keys = _feed(spark, folder)
-    flagged = staged_flags(spark, raw, keys, run, as_of)
-    write_report(Q.quality_report(flagged, raw.columns), run + "/data_quality_report")
-    write_clean_csv(flagged, run + "/transactions_clean")
-    return read_csv(spark, run + "/transactions_clean", CLEAN_TRANSACTIONS)
+    with temporary_stages(spark):
+        flagged = stage(Q.flag_rows(raw, keys, as_of), "flagged")
+        write_report(Q.quality_report(flagged, raw.columns), target + "/data_quality_report")
+        counts = write_clean_csv(flagged, target + "/transactions_clean")
+    write_row_counts(spark, target, [("transactions_clean", *counts)])
+    return read_csv(spark, target + "/transactions_clean", CLEAN_TRANSACTIONS)
 
 
-def typed_load(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def typed_load(spark: SparkSession, folder: str, as_of: date = AS_OF, target: str | None = None) -> DataFrame:
     """Load the clean CSV into a typed table, replacing its contents; loading twice is safe."""
-    run = run_dir(spark, "typed_load")
+    target = target or run_dir(spark, "typed_load")
     _, raw, keys = _feed(spark, folder)
-    source = run + "/transactions_clean"
-    write_clean_csv(Q.flag_rows(raw, keys, as_of), source)
-    target = run + "/transactions_typed"
-    written = load_table(read_text_csv(spark, source), target, CLEAN_TRANSACTIONS, source=source)
-    log.info("typed load: %s rows written to %s", written, target)
-    return spark.read.parquet(target)
+    source, table = target + "/transactions_clean", target + "/transactions_typed"
+    with temporary_stages(spark):
+        read, kept = write_clean_csv(Q.flag_rows(raw, keys, as_of), source)
+    written = load_table(read_text_csv(spark, source), table, CLEAN_TRANSACTIONS, source=source)
+    write_row_counts(spark, target, [("transactions_clean", read, kept), ("transactions_typed", kept, written)])
+    return spark.read.parquet(table)
 
 
-def checked_load(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def checked_load(spark: SparkSession, folder: str, as_of: date = AS_OF, target: str | None = None) -> DataFrame:
     """Write the quality report, then load the clean rows into the typed table."""
-    run = run_dir(spark, "checked_load")
+    target = target or run_dir(spark, "checked_load")
     _, raw, keys = _feed(spark, folder)
-    flagged = staged_flags(spark, raw, keys, run, as_of)
-    write_report(Q.quality_report(flagged, raw.columns), run + "/data_quality_report")
-    seen = Observation("checked_load")
-    observed = flagged.observe(seen, F.count(F.lit(1)).alias("rows_in"), F.count_if("_clean").alias("rows_kept"))
-    target = run + "/transactions_typed"
-    written = load_table(Q.clean_rows(observed), target, CLEAN_TRANSACTIONS)
-    log.info("checked load: %s read, %s kept, %s written", seen.get["rows_in"], seen.get["rows_kept"], written)
-    return spark.read.parquet(target)
+    with temporary_stages(spark):
+        flagged = stage(Q.flag_rows(raw, keys, as_of), "flagged")
+        write_report(Q.quality_report(flagged, raw.columns), target + "/data_quality_report")
+        seen = Observation("checked_load")
+        written = load_table(Q.clean_rows(flagged.observe(seen, F.count(F.lit(1)).alias("rows_in"))),
+                             target + "/transactions_typed", CLEAN_TRANSACTIONS)
+    write_row_counts(spark, target, [("transactions_typed", int(seen.get["rows_in"]), written)])
+    return spark.read.parquet(target + "/transactions_typed")
 
 
 def high_usage_bronze_cards(spark: SparkSession, folder: str, more_than: int = 20, as_of: date = AS_OF) -> DataFrame:
@@ -240,6 +231,14 @@ WITH {FLAGGED_CTE}
 SELECT tx_id, card_id, amount, parsed AS tx_date FROM g WHERE clean
 """
 
+REPORT_ITEMS_SQL = f"""
+WITH {FLAGGED_CTE}
+SELECT 'future_dates' AS metric, CAST(tx_id AS VARCHAR) AS item FROM g WHERE future_date
+UNION ALL SELECT 'negative_amounts', CAST(tx_id AS VARCHAR) FROM g WHERE amount < 0 AND NOT isnan(amount)
+UNION ALL SELECT DISTINCT 'invalid_cards', card_id FROM g WHERE unknown_card AND card_id IS NOT NULL
+UNION ALL SELECT 'undocumented_columns', 'extra_column'
+"""
+
 QUALITY_RUN_SQL = CLEAN_TRANSACTIONS_SQL
 TYPED_LOAD_SQL = CLEAN_TRANSACTIONS_SQL
 CHECKED_LOAD_SQL = CLEAN_TRANSACTIONS_SQL

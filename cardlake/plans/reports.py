@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators import analytics as A
 from cardlake.operators import integration as I
+from cardlake.operators import pseudonyms, unusual
 from cardlake.sources.tables import Tables
 
 
@@ -163,29 +166,30 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
                           held)
 
 
-CUSTOMERS_BY_SEGMENT_SQL = """
-SELECT segment, count(customer_id) AS total_clientes
-FROM customers GROUP BY segment ORDER BY segment NULLS LAST
-"""
+def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each registration month are active in each later month, and what they spend."""
+    t = Tables(spark, folder)
+    return A.cohort_activity(t.customers, t.cards, t.card_transactions)
 
-TOTALS_BY_CARD_TYPE_SQL = """
-SELECT ca.card_type, count(*) AS total_transacciones, sum(tr.amount) AS monto_total
-FROM card_transactions tr JOIN cards ca ON ca.card_id = tr.card_id
-GROUP BY ca.card_type ORDER BY monto_total DESC NULLS LAST
-"""
 
-BLOCKED_CARD_HOLDERS_SQL = """
-SELECT cu.full_name, cu.segment, ca.card_type, ca.status
-FROM cards ca JOIN customers cu ON cu.customer_id = ca.customer_id
-WHERE ca.status = 'Blocked'
-"""
+def unusual_transactions(spark: SparkSession, folder: str, days: int = 90, min_history: int = 10,
+                         deviations: float = 3) -> DataFrame:
+    """Purchases far above what the same card spent in the days before."""
+    return unusual.unusual_transactions(Tables(spark, folder).card_transactions, days, min_history, deviations)
 
-AVERAGE_SPEND_SQL = """
-SELECT cu.full_name, avg(tr.amount) AS monto_promedio
-FROM customers cu
-JOIN cards ca ON cu.customer_id = ca.customer_id
-JOIN card_transactions tr ON ca.card_id = tr.card_id
-GROUP BY cu.full_name HAVING count(*) > 3
+
+def shareable_transactions(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Transactions with invented ids and names, to be shared outside.
+
+    Pass the same ``secret`` to get the same new ids again; without one, this run's ids can never be repeated.
+    """
+    t = Tables(spark, folder)
+    return pseudonyms.shareable_transactions(t.card_transactions, t.cards, t.customers, secret or token_hex(32))
+
+
+CUSTOMERS_BY_SEGMENT_SQL = """
+SELECT segment, count(customer_id) AS total_clientes
+FROM customers GROUP BY segment ORDER BY segment NULLS LAST
 """
 
 AMOUNT_PERCENTILE_SQL = """
@@ -337,3 +341,26 @@ FROM customers cu
 LEFT JOIN issuer i USING (customer_id) LEFT JOIN spend s USING (customer_id)
 LEFT JOIN held h USING (customer_id) LEFT JOIN costs c USING (customer_id)
 """
+
+COHORT_ACTIVITY_SQL = """
+WITH c AS (SELECT customer_id, CAST(date_trunc('month', register_date) AS DATE) AS cohort FROM customers)
+SELECT c.cohort, CAST(date_trunc('month', t.tx_date) AS DATE) AS month,
+       (SELECT count(*) FROM c AS every WHERE every.cohort IS NOT DISTINCT FROM c.cohort) AS cohort_customers,
+       count(DISTINCT c.customer_id) AS active_customers, count(*) AS transactions, sum(t.amount) AS total_amount
+FROM card_transactions t JOIN cards k USING (card_id) JOIN c ON c.customer_id = k.customer_id
+GROUP BY c.cohort, date_trunc('month', t.tx_date)
+"""
+
+UNUSUAL_TRANSACTIONS_SQL = """
+WITH bought AS (
+  SELECT tx_id, card_id, tx_date, amount FROM card_transactions
+  QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY posted_at DESC, amount DESC NULLS LAST, card_id DESC NULLS LAST,
+                                                         tx_date DESC NULLS LAST) = 1),
+purchase AS (SELECT * FROM bought WHERE card_id IS NOT NULL AND amount > 0 AND NOT isnan(amount)),
+past AS (
+  SELECT p.tx_id, p.card_id, p.tx_date, p.amount, avg(h.amount) AS usual_amount,
+         avg(h.amount) + 3 * stddev_pop(h.amount) AS limit_amount
+  FROM purchase p JOIN purchase h ON h.card_id = p.card_id AND h.tx_date BETWEEN p.tx_date - 90 AND p.tx_date - 1
+  GROUP BY ALL HAVING count(*) >= 10)
+SELECT tx_id, card_id, tx_date, amount, usual_amount, limit_amount FROM past WHERE amount > limit_amount
+"""

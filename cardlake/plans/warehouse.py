@@ -62,9 +62,9 @@ def save_enriched(spark: SparkSession, folder: str, table: str) -> None:
     W.save_clustered_table(_enriched_frame(spark, folder), table, BI_PARTITION, BI_CLUSTER, BI_SPREAD)
 
 
-def enriched_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and write the BI transaction table; returns the written table."""
-    table = f"{run_database(spark, 'enriched_transactions')}.enriched_transactions"
+def enriched_transactions(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Build the BI transaction table and write it to the catalog table ``table``, replacing it; returns the table."""
+    table = table or f"{run_database(spark, 'enriched_transactions')}.enriched_transactions"
     save_enriched(spark, folder, table)
     return spark.table(table).select(*ENRICHED_TRANSACTIONS.names)
 

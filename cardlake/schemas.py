@@ -57,6 +57,28 @@ ENRICHED_TRANSACTIONS = T.StructType([
 ])
 
 
+ID, TEXT, MONEY = T.LongType(), T.StringType(), T.DoubleType()
+
+
+def _table(**columns: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+#: The issuer's tables, by name, as a folder of CSV files holds them.
+TABLES = {
+    "customers": CUSTOMERS,
+    "cards": CARDS,
+    "card_transactions": CARD_TRANSACTIONS,
+    "tx_anomalies": RAW_FEED,
+    "cards_processor_a": _table(card_id_a=TEXT, customer_id=ID, card_type_a=TEXT, status_a=TEXT, issue_date=T.DateType()),
+    "cards_processor_b": _table(card_id_b=TEXT, customer_id=ID, card_type_b=TEXT, status_b=TEXT, issue_date=T.DateType()),
+    "code_equivalences": _table(attribute=TEXT, value_processor_a=TEXT, value_processor_b=TEXT, value_standard=TEXT,
+                                calculation_method=TEXT),
+    "financial_rules": _table(processor=TEXT, card_type_raw=TEXT, interest_rate=MONEY, commission=MONEY, insurance_fee=MONEY,
+                              rule_notes=TEXT),
+}
+
+
 @dataclass(frozen=True)
 class FeedSpec:
     """What a raw transaction feed promises and what cleaning enforces.

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +58,26 @@ def work_dir(spark: SparkSession) -> str:
     raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 
 
+_stages: ContextVar[str | None] = ContextVar("stages", default=None)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Tables that ``stage`` writes inside are removed at the end.
+
+    What is computed from them must be written elsewhere by then. They lie in a new folder of
+    their own, so nothing else is removed.
+    """
+    folder = f"{work_dir(spark)}/stage/job-{uuid.uuid4().hex}"
+    token = _stages.set(folder)
+    try:
+        yield
+    finally:
+        _stages.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
@@ -62,7 +85,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     table) and fixes results that a recomputation could change.
     """
     spark = df.sparkSession
-    path = f"{work_dir(spark)}/stage/{name}-{uuid.uuid4().hex[:12]}"
+    folder = _stages.get() or f"{work_dir(spark)}/stage"
+    path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.parquet(path)
 

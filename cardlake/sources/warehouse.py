@@ -54,6 +54,14 @@ def load_table(df: DataFrame, target: str, schema: T.StructType, source: str | N
     return int(observation.get["rows"])
 
 
+def write_row_counts(spark: SparkSession, target: str, counts: Sequence[tuple[str, int, int]]) -> DataFrame:
+    """Replace the row counts of the outputs in ``target`` by ``counts``: (output, rows_read, rows_written)."""
+    path = f"{target}/row_counts"
+    schema = "output string, rows_read long, rows_written long"
+    spark.createDataFrame(list(counts), schema).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_tasks(spark: SparkSession) -> int:
     """Tasks that write a partitioned table: the session's shuffle partition count.
 

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.functions import month_of
+from cardlake.operators import card_history as H
+from cardlake.operators import integration as I
 from cardlake.operators import quality as Q
-from cardlake.operators.versions import merge_latest, read_latest
+from cardlake.operators.versions import latest_per_key, merge_latest, read_latest
 from cardlake.session import run_dir
 from cardlake.sources.tables import Tables
 from cardlake.plans.quality import CLEAN_TRANSACTIONS_SQL
@@ -129,6 +131,28 @@ def start_latest_version(tx: DataFrame, target: str, checkpoint: str, available_
     return _start(tx.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
+def start_card_master(versions: DataFrame, crosswalk: DataFrame, rates: DataFrame, sink: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Write, per batch of delivered feed rows, the cards they name as they now stand, standardised and priced.
+
+    The state holds the newest listing of each card, so an older file that arrives late, or a file that is read twice,
+    replaces nothing. A crosswalk or price table with a repeated key is rejected before the stream starts.
+    """
+    codes, prices = I.checked_crosswalk(crosswalk), I.checked_rates(rates)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(H.current_master(batch, codes, prices), sink, batch_id)
+
+    return _start(H.newest_listings(versions).writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
+
+def read_card_master(spark: SparkSession, sink: str) -> DataFrame:
+    """One row per card: its newest listing over all batches."""
+    batches = spark.read.schema("processor string, card_id string, customer_id long, card_type string, status string, "
+                                "monthly_total_cost double, feed_date date, feed_row_id long").parquet(sink)
+    return latest_per_key(batches, H.CARD, ("feed_date", "feed_row_id")).select(*H.MASTER_COLUMNS)
+
+
 def _await(query: StreamingQuery) -> None:
     """Wait until all input is processed, however long it takes; a failed query raises."""
     query.awaitTermination()
@@ -181,6 +205,14 @@ def stream_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, run + "/current", tx.schema)
 
 
+def stream_card_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the delivered processor files into the current card master; returns it."""
+    t, run = Tables(spark, folder), run_dir(spark, "stream_card_master")
+    versions = _stream_of(spark, t, "card_feed_versions")
+    _await(start_card_master(versions, t.code_equivalences, t.financial_rules, run + "/master", run + "/checkpoint"))
+    return read_card_master(spark, run + "/master")
+
+
 STREAM_FEED_VALIDATION_SQL = CLEAN_TRANSACTIONS_SQL
 
 STREAM_DAILY_SPEND_SQL = """
@@ -206,3 +238,16 @@ SELECT tx_id, card_id, amount, tx_date, posted_at FROM (
   FROM card_transactions)
 WHERE rn = 1
 """
+
+STREAM_CARD_MASTER_SQL = """
+WITH newest AS (SELECT * FROM card_feed_versions
+  QUALIFY row_number() OVER (PARTITION BY processor, card_id ORDER BY feed_date DESC, feed_row_id DESC) = 1),
+codes AS (SELECT attribute, 'A' AS processor, value_processor_a AS raw, value_standard FROM code_equivalences
+  UNION ALL SELECT attribute, 'B', value_processor_b, value_standard FROM code_equivalences)
+SELECT n.processor, n.card_id, n.customer_id, t.value_standard AS card_type, s.value_standard AS status,
+       r.interest_rate * 1000 + r.commission + r.insurance_fee AS monthly_total_cost, n.feed_date
+FROM newest n
+LEFT JOIN codes t ON t.attribute = 'card_type' AND t.processor = n.processor AND t.raw = n.card_type_raw
+LEFT JOIN codes s ON s.attribute = 'status' AND s.processor = n.processor AND s.raw = n.status_raw
+LEFT JOIN financial_rules r ON r.processor = n.processor AND r.card_type_raw = n.card_type_raw
+"""

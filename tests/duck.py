@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ["customers", "cards", "card_transactions", "cards_processor_a", "cards_processor_b",
-          "code_equivalences", "financial_rules", "tx_anomalies"]
+          "code_equivalences", "financial_rules", "tx_anomalies", "card_feed_versions", "card_links"]
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

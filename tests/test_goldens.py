@@ -82,8 +82,9 @@ def test_quality_report(t):
         "nulls:card_id": (1, []), "nulls:amount": (1, []), "nulls:tx_date": (1, []), "nulls:extra_column": (6, []),
         "duplicate_rows": (0, []), "duplicate_tx_ids": (0, []), "future_dates": (1, ["6"]), "invalid_cards": (3, ["Z-9"]),
         "undocumented_columns": (1, ["extra_column"]), "negative_amounts": (2, ["2", "8"])}
-    items = Q.report_items(flagged).groupBy("metric").count().collect()
-    assert {r["metric"]: r["count"] for r in items} == {"future_dates": 1, "negative_amounts": 2, "invalid_cards": 1}
+    items = Q.report_items(flagged, t.dirty.columns).groupBy("metric").count().collect()
+    assert {r["metric"]: r["count"] for r in items} == {"future_dates": 1, "negative_amounts": 2, "invalid_cards": 1,
+                                                         "undocumented_columns": 1}
 
 
 def test_clean_keeps_sound_rows(t):
