@@ -101,6 +101,37 @@ def test_card_rules(t):
     assert A.premium_customers(t.customers, t.cards).count() == 1
 
 
+def test_legacy_cards(t, spark):
+    """Only silver cards of processor B issued before 2020 are legacy."""
+    rows_b = [("B-1", 1, "B-SILVER", "ENABLED", date(2019, 12, 31)), ("B-2", 1, "B-SILVER", "LOST", date(2020, 1, 1)),
+              ("B-3", 1, "B-SILVER", None, None), ("B-4", 1, "B-GOLD", None, date(2012, 1, 1))]
+    rows_a = [("A-1", 1, "ASLV", "ACT", date(2012, 1, 1)), ("A-2", 1, "AGLD", "ACT", None), ("A-3", 1, "AGLD", "BLK", None)]
+    a, b = spark.createDataFrame(rows_a, t.feed_a.schema), spark.createDataFrame(rows_b, t.feed_b.schema)
+    std = I.standardize(I.unify([(a, I.FEED_A), (b, I.FEED_B)]), I.checked_crosswalk(t.crosswalk))
+    got = {r["card_id"]: r["card_type"] for r in R.mark_legacy(std).collect()}
+    assert got == {"B-1": "LEGACY_SILVER", "B-2": "SILVER", "B-3": "SILVER", "B-4": "GOLD", "A-1": "SILVER", "A-2": "GOLD", "A-3": "GOLD"}
+    both = {r["card_id"]: r["card_type"] for r in R.apply_card_rules(std, "NEW").collect()}
+    assert both == got | {"A-2": "NEW"}
+
+
+def test_high_usage_of_bronze_cards(t, spark):
+    std = I.standardize(I.unify([(t.feed_a, I.FEED_A), (t.feed_b, I.FEED_B)]), I.checked_crosswalk(t.crosswalk))
+    used = [("B-2", 1 + i) for i in range(21)] + [("B-1", 1 + i) for i in range(25)] + [("A-2", 1)]
+    tx = spark.createDataFrame([(card, date(2025, 3, day)) for card, day in used], "card_id string, tx_date date")
+    assert rows(R.high_usage_bronze(tx, std).select("card_id", "month", "tx_mes")) == [("B-2", date(2025, 3, 1), 21)]
+    assert R.high_usage_bronze(tx, std, 21).count() == 0
+
+
+def test_codes_and_costs(t):
+    assert sorted(rows(I.unmapped_codes(t.feed_a, t.feed_b, t.crosswalk))) == [("A", "card_type", "APLT", 1), ("B", "status", "LOST", 1)]
+    master = I.card_master(t.feed_a, t.feed_b, t.crosswalk, t.rates)
+    assert {r[:3]: r[3:] for r in rows(I.cost_by_tier(master))} == {
+        ("A", "GOLD", "ACTIVE"): (1, 1, 31.0), ("A", "SILVER", "BLOCKED"): (1, 1, 37.0), ("A", None, "ACTIVE"): (1, 0, None),
+        ("B", "GOLD", "ACTIVE"): (1, 1, 20.0), ("B", "BRONZE", None): (1, 1, 64.5)}
+    assert {r[0]: r[1:] for r in rows(I.segment_card_costs(master, t.customers))} == {
+        "Gold": (3, 2, 25.5), "Silver": (1, 1, 37.0), "Bronze": (1, 1, 64.5)}
+
+
 def test_card_master_history_keeps_each_load(t, spark, scratch):
     from datetime import datetime, timezone
     from cardlake.plans.cards import append_card_master

@@ -1,5 +1,7 @@
 """CSV, JSON report and table sources: exact round trips, typed loads, retention."""
 
+import csv
+import os
 from datetime import date
 
 import pytest
@@ -25,6 +27,31 @@ def test_csv_roundtrip_keeps_text_exactly(spark, scratch):
     assert sorted(back.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
 
 
+def test_csv_of_other_programs(spark, scratch):
+    # made-up text as other programs quote it: doubled quotes, closing backslashes, line breaks
+    rows = [("1", 'say ""hi"", you', "end\\"), ("2", "two\nlines", "a,b"), ("3", "", '""')]
+    os.makedirs(scratch)
+    with open(scratch + "/other.csv", "w", newline="") as file:
+        file.write("id,a,b\n" + "".join(f'{i},"{a}","{b}"\n' for i, a, b in rows) + '4,,x\\\n5,last,"\\"\n')
+    want = [(i, a.replace('""', '"'), b.replace('""', '"')) for i, a, b in rows] + [("4", None, "x\\"), ("5", "last", "\\")]
+    assert [tuple(r) for r in read_text_csv(spark, scratch + "/other.csv").collect()] == want
+    write_csv(read_text_csv(spark, scratch + "/other.csv").coalesce(1), scratch + "/ours")
+    [part] = [f for f in os.listdir(scratch + "/ours") if f.endswith(".csv")]
+    with open(f"{scratch}/ours/{part}", newline="") as file:
+        assert list(csv.reader(file))[1:] == [[x or "" for x in r] for r in want]
+
+
+def test_csv_without_line_breaks_is_split(spark, scratch):
+    write_csv(spark.range(50_000).selectExpr("id", """'some "text"' AS a""").coalesce(1), scratch + "/c")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        split, whole = (read_text_csv(spark, scratch + "/c", line_breaks=b) for b in (False, True))
+        assert split.rdd.getNumPartitions() > 3 and whole.rdd.getNumPartitions() == 1
+        assert split.distinct().count() == whole.distinct().count() == 50_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_binds_columns_by_name(spark, scratch):
     spark.createDataFrame([("2024-01-02", 7.5, "A1", 3)], "tx_date string, amount double, card_id string, tx_id long") \
         .write.option("header", "true").csv(scratch + "/swapped")
