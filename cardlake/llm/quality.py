@@ -22,6 +22,8 @@ PAIRS = 64 * 64
 #: Distances in words at which a word may repeat, after the byte pairs.
 LAGS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50)
 TERMS = PAIRS + len(LAGS) + 1
+#: Texts that are scored together; each takes about 100 KB meanwhile.
+TEXTS = 512
 
 
 def term_frequencies(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -76,7 +78,7 @@ def fit_voters(docs: DataFrame, labels: DataFrame, voters: int = 2048, rank: int
     """
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_blocks(batch.column(1)):
+            for first, data, offsets in text_blocks(batch.column(1), rows=TEXTS):
                 rows = [t.tobytes() for t in term_frequencies(data, offsets)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(rows)), pa.array(rows, pa.binary())], ["label", "terms"])
 
@@ -102,7 +104,7 @@ def quality_scores(docs: DataFrame, voters: Voters | None, neighbours: int = 15,
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_blocks(batch.column(1)):
+            for first, data, offsets in text_blocks(batch.column(1), rows=TEXTS):
                 size = len(offsets) - 1
                 scores = shared.value.scores(term_frequencies(data, offsets), neighbours) if shared.value else np.full(size, 0.5)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, size), pa.array(scores)], ["doc_id", "score"])

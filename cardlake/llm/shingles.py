@@ -62,8 +62,8 @@ def wide(data: bytes) -> np.ndarray:
     return keys.view("<u8").ravel()
 
 
-def text_blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, offsets) of consecutive texts; null texts are empty."""
+def text_blocks(texts: pa.Array, most: int = BLOCK_BYTES, rows: int = 1 << 62) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, offsets) of at most ``rows`` consecutive texts; null texts are empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(texts):
         return
@@ -73,6 +73,7 @@ def text_blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int,
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
+        last = min(last, first + rows)
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
