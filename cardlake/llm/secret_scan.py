@@ -95,7 +95,8 @@ def assigned_secrets(text: str, threshold: float = 0.5) -> list[tuple[int, int]]
         while value[3] in known and value[3] not in path:
             path.add(value[3])
             value = known[value[3]]
-        value = (*value[:3], None)
+        # names that only refer to each other have no literal
+        value = (0, 0, False, None) if value[3] in path else (*value[:3], None)
         known.update(dict.fromkeys(path, value))
         return value
 
