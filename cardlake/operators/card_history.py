@@ -66,6 +66,30 @@ def status_changes(versions: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return pairs.where(F.col("old_date").isNotNull() & ~F.col("old_status").eqNullSafe(F.col("new_status")))
 
 
+def validity_periods(versions: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """(processor, card_id, customer_id, card_type, status, valid_from, valid_to): when a card stayed as it was listed.
+
+    A period holds as long as each file of the processor lists the card with the same customer and standard codes;
+    ``valid_to`` is the date of the first file that does not, and null for the cards of the last file. The processor's dates
+    are numbered first, so that a file without the card shows as a gap.
+    """
+    listed = listings(versions.select(*CARD, "feed_date", "feed_row_id", "customer_id", "card_type_raw", "status_raw"))
+    by_date = Window.partitionBy("processor").orderBy("feed_date")
+    files = versions.select("processor", "feed_date").distinct().select(
+        "processor", "feed_date", F.row_number().over(by_date).alias("_file"), F.lead("feed_date").over(by_date).alias("_next"))
+    state = ["customer_id", "card_type", "status"]
+    standard = I.standardize(listed, I.checked_crosswalk(crosswalk)).join(files, ["processor", "feed_date"])
+    own = Window.partitionBy(*CARD).orderBy("feed_date")
+    same = F.lag("_file").over(own) == F.col("_file") - 1
+    for c in state:
+        same = same & F.lag(c).over(own).eqNullSafe(F.col(c))
+    numbered = (standard.withColumn("_new", F.when(same, 0).otherwise(1))
+                .withColumn("_period", F.sum("_new").over(own)))
+    return (numbered.groupBy(*CARD, "_period", *state)
+            .agg(F.min("feed_date").alias("valid_from"), F.max_by("_next", "feed_date").alias("valid_to"))
+            .drop("_period"))
+
+
 MASTER_COLUMNS = ["processor", "card_id", "customer_id", "card_type", "status", "monthly_total_cost", "feed_date"]
 
 

@@ -5,11 +5,11 @@ A job ``name`` in a plan module is paired with the module's ``NAME_SQL`` constan
 
 import pytest
 
-from cardlake.plans import cards, quality, reports, warehouse
+from cardlake.plans import cards, customers, quality, reports, warehouse
 from cardlake.streaming import jobs as streams
 from tests.duck import check, connect
 
-MODULES = [reports, cards, quality, warehouse, streams]
+MODULES = [reports, cards, customers, quality, warehouse, streams]
 PAIRS = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and callable(getattr(m, name[:-4].lower(), None))]
 
