@@ -95,9 +95,6 @@ def expire_partitions(spark: SparkSession, folder: str, as_of: date = AS_OF, kee
     return spark.table(table).select(*ENRICHED_TRANSACTIONS.names)
 
 
-DAILY_SUMMARY = "card_type string, total_transacciones long, monto_total double, tx_date date"
-
-
 def daily_measures():
     return [F.sum("_rows").alias("total_transacciones"), F.sum("_sum").alias("monto_total")]
 
@@ -109,17 +106,16 @@ def daily_card_type_input(cards: DataFrame, tx: DataFrame) -> DataFrame:
 
 
 def refresh_summary(spark: SparkSession, folder: str, dates: list[date] | None = None,
-                    target: str | None = None) -> DataFrame:
-    """Refresh the daily summary per card type for ``dates`` (all by default) in ``target``.
+                    table: str | None = None) -> DataFrame:
+    """Refresh the daily summary per card type for ``dates`` (all by default) in the catalog table ``table``.
 
-    Only the refreshed dates' partitions are replaced; without a target a new
-    summary table is created under the work folder.
+    Only the refreshed dates' partitions are replaced; without a table a new one is created.
     """
     t = Tables(spark, folder)
-    target = target or run_dir(spark, "refresh_summary") + "/daily_card_type_summary"
+    table = table or f"{run_database(spark, 'refresh_summary')}.daily_card_type_summary"
     source = daily_card_type_input(t.cards, t.card_transactions)
-    W.refresh_summary(source, target, "tx_date", ["card_type"], daily_measures(), dates)
-    return spark.read.schema(DAILY_SUMMARY).parquet(target).select("tx_date", "card_type", "total_transacciones", "monto_total")
+    W.refresh_summary(source, table, "tx_date", ["card_type"], daily_measures(), dates)
+    return spark.table(table).select("tx_date", "card_type", "total_transacciones", "monto_total")
 
 
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardlake.session import stage
+from cardlake.session import stage, temporary_stages
+
+
+#: Input files, in bytes, for each task that writes a partitioned table.
+TASK_BYTES = 1 << 30
+#: Spark gives inputs whose size it does not know a size beyond this.
+UNKNOWN_BYTES = 1 << 60
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class SameSourceAndTarget(ValueError):
@@ -62,13 +69,17 @@ def write_row_counts(spark: SparkSession, target: str, counts: Sequence[tuple[st
     return spark.read.schema(schema).parquet(path)
 
 
-def write_tasks(spark: SparkSession) -> int:
-    """Tasks that write a partitioned table: the session's shuffle partition count.
+def write_tasks(df: DataFrame) -> int:
+    """Tasks that write ``df`` as a partitioned table: one per ``TASK_BYTES`` of the files it reads, and
+    at least the session's shuffle partition count.
 
     The count is explicit so adaptive execution does not merge a small input
     into one task that would then write every date partition in sequence.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size())]
+    read = sum(size for size in sizes if size < UNKNOWN_BYTES)
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-read // TASK_BYTES))
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str],
@@ -82,7 +93,7 @@ def clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[s
     key so that even one hot cluster value is split over several tasks.
     """
     keys = [*partition_by, *cluster_by, *spread_by]
-    return df.repartitionByRange(write_tasks(df.sparkSession), *keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(write_tasks(df), *keys).sortWithinPartitions(*keys)
 
 
 def write_clustered(df: DataFrame, target: str, partition_by: Sequence[str], cluster_by: Sequence[str],
@@ -128,8 +139,14 @@ def table_partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
     return specs
 
 
-def expire_partitions(spark: SparkSession, table: str, date_col: str, keep_days: int,
-                      as_of: date, batch: int = 200) -> list[date]:
+def drop_dates(spark: SparkSession, table: str, date_col: str, dates: Sequence[date], batch: int = 200) -> None:
+    """Drop the partitions of ``dates``, where there are any, through the catalog; no other partition is touched."""
+    for i in range(0, len(dates), batch):
+        specs = ", ".join(f"PARTITION ({date_col} = DATE'{d.isoformat()}')" for d in dates[i:i + batch])
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+
+
+def expire_partitions(spark: SparkSession, table: str, date_col: str, keep_days: int, as_of: date) -> list[date]:
     """Drop the partitions of ``table`` dated before ``as_of - keep_days``.
 
     Whole partitions are dropped through the catalog; kept partitions are not
@@ -139,34 +156,31 @@ def expire_partitions(spark: SparkSession, table: str, date_col: str, keep_days:
     old = sorted({date.fromisoformat(s[date_col]) for s in table_partitions(spark, table)
                   if s.get(date_col) not in (None, "__HIVE_DEFAULT_PARTITION__")
                   and date.fromisoformat(s[date_col]) < cutoff})
-    for i in range(0, len(old), batch):
-        specs = ", ".join(f"PARTITION ({date_col} = DATE'{d.isoformat()}')" for d in old[i:i + batch])
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    drop_dates(spark, table, date_col, old)
     return old
 
 
-def refresh_summary(df: DataFrame, target: str, date_col: str, dims: Sequence[str],
+def refresh_summary(df: DataFrame, table: str, date_col: str, dims: Sequence[str],
                     measures: Sequence, dates: Sequence[date] | None = None) -> None:
-    """Recompute the summary of ``dates`` (all when None) and overwrite only their partitions.
+    """Recompute the summary of ``dates`` (all when None) in the catalog table ``table``, partitioned by date.
 
-    ``measures`` are aggregate columns. With ``dates`` the other dates' partitions
-    are left as they are (dynamic partition overwrite), unless one of ``dates`` has lost
-    all its rows: then the rest of the table is written anew without it.
+    ``measures`` are aggregate columns. With ``dates`` only their partitions are written, and
+    those of dates that no longer have rows are dropped; the files of other dates stay as they are.
     """
+    spark = df.sparkSession
     source = df if dates is None else df.where(F.col(date_col).isin([F.lit(d) for d in dates]))
-    summary = source.groupBy(date_col, *dims).agg(*measures)
-
-    def replace(rows: DataFrame, mode: str) -> None:
-        (rows.repartitionByRange(write_tasks(df.sparkSession), date_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", mode).partitionBy(date_col).parquet(target))
-
-    if dates is None:
-        return replace(summary, "static")
-    summary = stage(summary, "summary")
-    replace(summary, "dynamic")
-    table = df.sparkSession.read.schema(summary.schema).parquet(target)
-    named = table.where(F.col(date_col).isin([F.lit(d) for d in dates])).select(date_col).distinct()
-    gone = [r[0] for r in named.join(summary, date_col, "left_anti").collect()]
-    if gone:
-        kept = table.where(F.col(date_col).isNull() | ~F.col(date_col).isin([F.lit(d) for d in gone]))
-        replace(stage(kept, "summary"), "static")
+    with temporary_stages(spark):
+        summary = stage(source.groupBy(date_col, *dims).agg(*measures), "summary")
+        ranged = summary.repartitionByRange(write_tasks(summary), date_col)
+        if dates is None or not spark.catalog.tableExists(table):
+            ranged.write.mode("overwrite").partitionBy(date_col).format("parquet").saveAsTable(table)
+            return
+        # inserts take this mode from the session alone
+        mode = spark.conf.get(OVERWRITE_MODE)
+        spark.conf.set(OVERWRITE_MODE, "dynamic")
+        try:
+            ranged.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        finally:
+            spark.conf.set(OVERWRITE_MODE, mode)
+        found = {r[0] for r in summary.select(date_col).distinct().collect()}
+        drop_dates(spark, table, date_col, sorted(set(dates) - found))

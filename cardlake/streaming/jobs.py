@@ -73,24 +73,40 @@ def read_daily_spend(spark: SparkSession, sink: str) -> DataFrame:
         *[F.sum(c).alias(c) for c in ("total_transacciones", "monto_total")])
 
 
-def start_high_usage_alerts(tx: DataFrame, alerts: str, checkpoint: str, more_than: int = 20,
+def start_high_usage_alerts(tx: DataFrame, sink: str, checkpoint: str, more_than: int = 20,
                             available_now: bool = True) -> StreamingQuery:
-    """Write, per batch, the cards and months whose count so far changed and is over ``more_than``."""
+    """Count postings per card and month; keep the counts over ``more_than`` and log when each got there.
+
+    Every batch writes the counts that it changed under ``counts`` and, under ``events``, the cards and months
+    that no earlier batch has logged. A replayed batch replaces what it wrote, so each is logged once.
+    """
     counts = tx.groupBy("card_id", month_of("tx_date").alias("month")).agg(F.count("*").alias("tx_mes"))
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(batch.where(F.col("tx_mes") > more_than).select(*ALERT_COLUMNS), alerts, batch_id)
+        spark = batch.sparkSession
+        write_batch_folder(batch.where(F.col("tx_mes") > more_than).select(*ALERT_COLUMNS), f"{sink}/counts", batch_id)
+        # read back, as the counts cannot be computed twice without updating the state twice
+        raised = _alert_batches(spark, f"{sink}/counts").where(F.col("batch_id") == batch_id).select(*ALERT_COLUMNS)
+        if batch_id:
+            logged = read_alert_events(spark, sink).where(F.col("batch_id") < batch_id)
+            raised = raised.join(logged, [raised[c].eqNullSafe(logged[c]) for c in ("card_id", "month")], "left_anti")
+        write_batch_folder(raised, f"{sink}/events", batch_id)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(alert), checkpoint, available_now)
 
 
-def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    """One row per alerted card and month: its current count and the batch that raised the alert.
+def _alert_batches(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("card_id long, month date, tx_mes long, batch_id long").parquet(path)
 
-    Those whose ``first_batch`` is the latest batch are the new alerts.
-    """
-    batches = spark.read.schema("card_id long, month date, tx_mes long, batch_id long").parquet(alerts)
-    return batches.groupBy("card_id", "month").agg(F.max("tx_mes").alias("tx_mes"), F.min("batch_id").alias("first_batch"))
+
+def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """One row per alerted card and month with its current count."""
+    return _alert_batches(spark, f"{sink}/counts").groupBy("card_id", "month").agg(F.max("tx_mes").alias("tx_mes"))
+
+
+def read_alert_events(spark: SparkSession, sink: str) -> DataFrame:
+    """The event log: each alerted card and month once, with the batch that raised the alert and the count then."""
+    return _alert_batches(spark, f"{sink}/events")
 
 
 def start_orphan_monitor(tx: DataFrame, cards: DataFrame, sink: str, checkpoint: str,
@@ -126,7 +142,7 @@ def start_feed_validation(feed: DataFrame, keys: DataFrame, sink: str, checkpoin
 def start_latest_version(tx: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge each batch of postings into the keyed current-version table."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, target)
+        merge_latest(batch, target, skip_stored=False)
 
     return _start(tx.writeStream.foreachBatch(merge), checkpoint, available_now)
 

@@ -108,20 +108,47 @@ def test_expire_partitions_drops_whole_old_partitions(spark, scratch):
 
 
 def test_refresh_summary_touches_only_given_dates(spark, scratch):
-    from pyspark.sql import functions as F
-    rows = [(date(2024, 1, 1 + i % 3), "V", 1.0) for i in range(9)]
+    rows = [(date(2024, 1, 1 + i % 3), "V", 1.0) for i in range(9)] + [(None, "V", 1.0)]
     df = spark.createDataFrame(rows, "tx_date date, card_type string, amount double")
     measures = lambda: [F.count("*").alias("n"), F.sum("amount").alias("s")]
-    W.refresh_summary(df, scratch + "/sum", "tx_date", ["card_type"], measures())
+    spark.sql(f"CREATE DATABASE refresh_test LOCATION '{scratch}/wh'")
+    table = "refresh_test.daily"
+
+    def summary():
+        return {r["tx_date"]: (r["n"], r["s"]) for r in spark.table(table).collect()}
+
+    def files(*days):
+        return {r[0] for r in spark.table(table).where(F.coalesce(F.dayofmonth("tx_date"), F.lit(0)).isin(*days))
+                .select("_metadata.file_path").collect()}
+
+    # a refresh of single dates also starts a table
+    W.refresh_summary(df, table, "tx_date", ["card_type"], measures(), [date(2024, 1, 3)])
+    assert summary() == {date(2024, 1, 3): (3, 3.0)}
+    W.refresh_summary(df, table, "tx_date", ["card_type"], measures())
+    others = files(0, 2, 3)
     more = df.unionByName(spark.createDataFrame([(date(2024, 1, 1), "V", 5.0), (date(2024, 1, 2), "V", 7.0)], df.schema))
-    W.refresh_summary(more, scratch + "/sum", "tx_date", ["card_type"], measures(), [date(2024, 1, 1)])
-    got = {r["tx_date"]: (r["n"], r["s"]) for r in spark.read.parquet(scratch + "/sum").collect()}
-    assert got == {date(2024, 1, 1): (4, 8.0), date(2024, 1, 2): (3, 3.0), date(2024, 1, 3): (3, 3.0)}
-    # the second day has lost its rows
-    W.refresh_summary(df.where("day(tx_date) != 2"), scratch + "/sum", "tx_date", ["card_type"], measures(),
-                      [date(2024, 1, 1), date(2024, 1, 2)])
-    got = {r["tx_date"]: (r["n"], r["s"]) for r in spark.read.parquet(scratch + "/sum").collect()}
-    assert got == {date(2024, 1, 1): (3, 3.0), date(2024, 1, 3): (3, 3.0)}
+    W.refresh_summary(more, table, "tx_date", ["card_type"], measures(), [date(2024, 1, 1)])
+    assert summary() == {None: (1, 1.0), date(2024, 1, 1): (4, 8.0), date(2024, 1, 2): (3, 3.0), date(2024, 1, 3): (3, 3.0)}
+    assert files(0, 2, 3) == others
+    # the second day has lost its rows, and the ninth never had any
+    others = files(0, 3)
+    W.refresh_summary(df.where("day(tx_date) != 2"), table, "tx_date", ["card_type"], measures(),
+                      [date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 9)])
+    assert summary() == {None: (1, 1.0), date(2024, 1, 1): (3, 3.0), date(2024, 1, 3): (3, 3.0)}
+    assert files(0, 3) == others
+    # no refreshed date has rows
+    W.refresh_summary(df.limit(0), table, "tx_date", ["card_type"], measures(), [date(2024, 1, 1)])
+    assert summary() == {None: (1, 1.0), date(2024, 1, 3): (3, 3.0)}
+
+
+def test_write_tasks_grow_with_the_files_read(spark, scratch, monkeypatch):
+    spark.range(100_000).write.parquet(scratch + "/ids")
+    ids = spark.read.parquet(scratch + "/ids")
+    made = spark.createDataFrame([(1,)], "id long")   # its size is unknown to Spark
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert W.write_tasks(ids.join(made, "id")) == least
+    monkeypatch.setattr(W, "TASK_BYTES", 10_000)
+    assert W.write_tasks(ids.join(made, "id")) > 30
 
 
 def test_latest_version_merge_is_idempotent_and_order_free(spark, data_dir, scratch):
@@ -152,3 +179,32 @@ def test_failed_merge_keeps_one_row_per_id(spark, scratch):
     assert amounts() == [(i, 1.0) for i in range(40)]
     merge_latest(new, scratch + "/current")
     assert amounts() == [(i, 2.0) for i in range(40)]
+
+
+def test_compaction_keeps_one_stored_row_per_id(spark, scratch):
+    from cardlake.operators.versions import compact_latest, merge_latest, read_latest
+    target = scratch + "/current"
+    old = spark.range(40).selectExpr("id AS tx_id", "nullif(id, 3) AS card_id", "1D AS amount", "DATE'2025-01-01' AS tx_date",
+                                     "TIMESTAMP'2025-01-01' AS posted_at")
+    new = old.where("tx_id < 10").withColumn("posted_at", F.expr("TIMESTAMP'2025-02-01'"))
+
+    def stored(generation):
+        return spark.read.schema(old.schema).parquet(f"{target}/generation={generation}").count()
+
+    def table():
+        return sorted(tuple(r) for r in read_latest(spark, target, old.schema).collect())
+
+    for updates in (old, old, new, new, old):   # what is stored already is not stored again
+        merge_latest(updates, target)
+    assert stored(0) == 50
+    before = table()
+    compact_latest(spark, target, old.schema)
+    assert stored(1) == 40 and table() == before
+
+    # a compaction that stops before its end leaves files without the mark of a complete write
+    old.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target + "/generation=2")
+    assert table() == before
+    merge_latest(new.withColumn("posted_at", F.expr("TIMESTAMP'2025-03-01'")), target)
+    assert stored(1) == 50 and stored(2) == 1
+    compact_latest(spark, target, old.schema)
+    assert stored(3) == 40 and table() != before

@@ -75,7 +75,9 @@ def test_alerts_are_raised_once(spark, scratch):
             seen[key] += 1
             if seen[key] == 6:
                 raised[key] = batch
-    assert {(r["card_id"], r["month"]): r["first_batch"] for r in alerts} == raised
+    events = J.read_alert_events(spark, scratch + "/alerts").collect()
+    assert {(r["card_id"], r["month"]): r["batch_id"] for r in events} == raised
+    assert len(events) == len(raised) and None in {r["card_id"] for r in events}
 
 
 def test_latest_version_upserts(spark, scratch):
