@@ -85,13 +85,9 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 25
     total = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if("_query").alias("queries")).first()
     blocks, query_blocks = total["rows"] // VECTORS_PER_BLOCK + 1, total["queries"] // QUERIES_PER_BLOCK + 1
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
-
-    left = _packed(rows, blocks).withColumn("query_block", every(query_blocks))
+    left = _packed(rows, blocks).drop("block")
     right = _packed(rows.where("_query"), query_blocks).select(
-        F.col("block").alias("query_block"), "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-        every(blocks).alias("block"))
+        "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +99,9 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 25
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*parts)],
                                                  ["query_id", "vec_id", "score"])
 
-    found = left.join(right, ["block", "query_block", "size"]).mapInArrow(search, "query_id long, vec_id long, score long")
+    # every block meets every block of queries; tasks read both from the written tables, so no process holds all of either
+    met = left.join(right.hint("shuffle_replicate_nl"), "size")
+    found = met.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

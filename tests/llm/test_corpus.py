@@ -217,6 +217,23 @@ def test_vectors(spark):
         assert [r["vec_id"] for r in sorted(best, key=lambda r: r["rank"]) if r["query_id"] == query] == want
 
 
+def test_top_scores_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(top_scores, "VECTORS_PER_BLOCK", 16)
+    monkeypatch.setattr(top_scores, "QUERIES_PER_BLOCK", 4)
+    values = np.random.default_rng(8).integers(-9, 9, (200, 6))
+    vectors = spark.createDataFrame([(i, [x / 256 for x in v]) for i, v in enumerate(values.tolist())], "vec_id long, embedding array<double>")
+    found = top_scores.top_scores(vectors, vectors.vec_id % 10 == 0)
+    best = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found.collect()}
+    want = {}
+    for query in range(0, 200, 10):
+        scores = (values @ values[query]).tolist()
+        ranked = sorted((i for i in range(200) if i != query), key=lambda i: (-scores[i], i))[:5]
+        want |= {(query, k): (i, scores[i]) for k, i in enumerate(ranked, 1)}
+    assert best == want
+    # a broadcast would hold each block of queries once per block of vectors on the driver
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
