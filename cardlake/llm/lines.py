@@ -36,8 +36,8 @@ MOST_BLOCKS = 8
 BUCKETS = 1 << 16
 #: A block of a long line must say so many bits more than it takes to tell all lines apart.
 SPARE_BITS = 8
-#: Lines that meet at most under one block. Where more share it, they are dealt out, differently for each block.
-CROWD = 500
+#: Where more lines share a block, they are dealt into cells of about this many, and every two cells meet by themselves.
+CROWD = 1000
 #: Rows of lines that one task compares.
 PART = 50_000
 #: Pairs that a task looks at together.
@@ -338,12 +338,17 @@ def similar_lines(rows: DataFrame, lines: int, percent: int, bits_of: np.ndarray
     block = Window.partitionBy("block")
     met = filed.withColumns({"group": F.min("line").over(block), "last": F.max("line").over(block)}).where("group < last")
     met = stage(met.select("group", "line").distinct(), "met")
-    sizes = met.groupBy("group").agg(F.count("*").alias("lines"))
+    cells = F.ceil(F.count("*") / CROWD)
+    sizes = stage(met.groupBy("group").agg(F.count("*").alias("lines"), cells.alias("cells")), "sizes")
     spelled = (rows.mapInArrow(_spelled, "line long, words binary").join(met.select("line").distinct(), "line", "left_semi")
                .groupBy("line").agg(F.first("words").alias("words")))
-    crowd = F.xxhash64("group", F.pmod(F.xxhash64("group", "line"), F.ceil(F.col("lines") / CROWD)))
-    parts = max(64, met.count() // PART)
-    return (met.join(sizes, "group").select("line", crowd.alias("crowd")).join(spelled, "line")
+    own, others = F.pmod(F.xxhash64("group", "line"), "cells"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1))
+    dealt = (met.join(sizes, "group").select("group", "line", "cells", own.alias("own"), others.alias("other"))
+             .where("own != other OR cells = 1"))
+    crowd = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
+    rows_dealt = sizes.agg(F.sum(F.col("lines") * F.greatest(F.col("cells") - 1, F.lit(1)))).first()[0] or 0
+    parts = max(64, rows_dealt // PART)
+    return (dealt.select("line", crowd.alias("crowd")).join(spelled, "line")
             .groupBy(F.pmod("crowd", F.lit(parts)).alias("part")).applyInArrow(_linked(percent), "a long, b long").distinct())
 
 
@@ -357,8 +362,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
 
     Exact repeats are all found, similar lines nearly all. Among a million lines, random ones below 20 words with as many
     edits as the limit allows have a block in common in at least 96 of 100 cases, longer ones in two thirds or more; with
-    half as many edits it is 9 of 10 and mostly all. A pair can also be missed if each of its common blocks is shared by
-    more than ``CROWD`` lines share. Null texts have no lines. Ids should be unique and not null; ``docs`` should be a written table.
+    half as many edits it is 9 of 10 and mostly all. All lines that share a block are compared, however many
+    they are. Null texts have no lines. Ids should be unique and not null; ``docs`` should be a written table.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
     found = stage(_lines(rows), "lines")

@@ -243,6 +243,25 @@ def test_quality_on_held_out_documents(spark, data_dir):
     assert quality.fit_voters(docs.limit(0), labels) is None
 
 
+def test_similar_lines_of_crowded_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lines, "CROWD", 12)
+    random = np.random.default_rng(3)
+    words = ["ant", "bee", "cat", "dog", "eel", "fox", "gnu", "hen"]
+    texts = sorted({" ".join(random.choice(words, 6)) for _ in range(400)})
+    group = list(range(len(texts)))
+    split = [t.split() for t in texts]
+    for b in range(len(texts)):
+        for a in range(b):
+            # lines of six words may differ by one edit, which between equal lengths changes a word
+            if group[a] != group[b] and sum(x != y for x, y in zip(split[a], split[b])) == 1:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    path = str(tmp_path / "documents.parquet")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(path)
+    removed = {r["doc_id"] for r in lines.repeated_lines(spark.read.parquet(path)).collect()}
+    assert removed == {i for i, g in enumerate(group) if g != i}
+
+
 def test_majority_of_bits():
     import numpy as np
     random = np.random.default_rng(5)
