@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardlake.operators import analytics as A
 from cardlake.operators import integration as I
 from cardlake.operators import pseudonyms, unusual
+from cardlake.session import small_partitions, stage
 from cardlake.sources.tables import Tables
 
 
@@ -169,7 +170,8 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers of each registration month are active in each later month, and what they spend."""
     t = Tables(spark, folder)
-    return A.cohort_activity(t.customers, t.cards, t.card_transactions)
+    with small_partitions(t.card_transactions):
+        return stage(A.cohort_activity(t.customers, t.cards, t.card_transactions), "cohorts")
 
 
 def unusual_transactions(spark: SparkSession, folder: str, days: int = 90, min_history: int = 10,
