@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import card_history, customer_activity, restatements, trusted
 from cardlake.operators.quality import key_universe
-from cardlake.session import run_dir, stage, temporary_stages
+from cardlake.session import run_dir, small_partitions, stage, temporary_stages
 from cardlake.sources.tables import Tables
 from cardlake.sources.warehouse import write_row_counts
 
@@ -24,7 +24,8 @@ def customer_scores(spark: SparkSession, folder: str) -> DataFrame:
 def active_customers(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
     """Per segment and day the customers who used a card in the last ``days`` days, and those just become active."""
     t = Tables(spark, folder)
-    return customer_activity.active_customers(t.customers, t.cards, t.card_transactions, days)
+    with small_partitions(t.card_transactions):
+        return stage(customer_activity.active_customers(t.customers, t.cards, t.card_transactions, days), "active")
 
 
 def restated_months(spark: SparkSession, folder: str, close_days: int = 1) -> DataFrame:

@@ -4,8 +4,10 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
+from cardlake import session
 from cardlake.operators import card_history, customer_activity, restatements, trusted
 from cardlake.operators.ranking import values_at, with_weight_below
+from cardlake.plans import customers, reports
 from tests import sample_data as S
 from tests.test_card_history import rows, versions
 
@@ -55,6 +57,24 @@ def test_active_customers(spark):
     assert customer_activity.active_customers(people, cards, tx.limit(0)).collect() == []
 
 
+def test_partitions_grow_with_the_input(spark, data_dir, monkeypatch):
+    tx = spark.read.parquet(f"{data_dir}/sf0.001/card_transactions.parquet")
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = [spark.conf.get(name) for name in names]
+    monkeypatch.setattr(session, "PARTITION_BYTES", session.input_bytes(tx) // 30)
+    counts, stage = [], session.stage
+
+    def watched(df, name):
+        counts.append(int(spark.conf.get(names[0])))
+        return stage(df, name)
+
+    for plans, query in ((reports, "cohort_activity"), (customers, "active_customers")):
+        monkeypatch.setattr(plans, "stage", watched)
+        assert getattr(plans, query)(spark, f"{data_dir}/sf0.001").count() > 0
+    assert len(counts) == 2 and min(counts) >= 30
+    assert [spark.conf.get(name) for name in names] == before
+
+
 def test_restated_months(spark):
     january, february = date(2025, 1, 20), date(2025, 2, 3)
     tx = spark.createDataFrame([
