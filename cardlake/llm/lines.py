@@ -1,14 +1,14 @@
 """Removal of lines that repeat, exactly or nearly, across documents.
 
-A line is known by its normalised words. Its SimHash is made in blocks: every word belongs to one block, by its hash, and
-votes on the bits of that block only. An edit takes away or adds one word or two, and so changes two blocks at most, which
-leaves similar lines some block in common. Lines that share a block meet in a task, where edit
-similarity is checked on their words, and each connected group keeps its first occurrence.
+A line is known by its normalised words. Its SimHash is made in blocks: the words of each short stretch vote on the bits of
+a block. An edit spoils only the few blocks around it, and a line keeps more blocks than edits can spoil, so similar lines
+always have some block in common. Lines that share a block meet in a task, where edit similarity is checked on their words,
+and each connected group keeps its first occurrence.
 """
 
 from __future__ import annotations
 
-import math
+import functools
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -26,16 +26,10 @@ NORMAL = np.arange(256, dtype=np.uint8)
 NORMAL[65:91] += 32
 NORMAL[48:58] = 48
 NORMAL[[b for b in range(128) if b != 10 and not chr(b).isalnum()]] = 32
-#: Up to this many edits, a line has more than twice as many blocks; each further edit adds one.
-SURE_EDITS = 4
-#: Blocks of the shortest lines.
-LEAST_BLOCKS = 7
-#: Blocks that a line keeps of each set, those with the smallest hashes; similar lines mostly keep the same ones.
-MOST_BLOCKS = 8
+#: Words that make a block, fewer where edits could spoil all blocks of so many words.
+WIDTH = 3
 #: Words are counted in this many buckets by their hash, to tell common ones from rare ones.
 BUCKETS = 1 << 16
-#: A block of a long line must say so many bits more than it takes to tell all lines apart.
-SPARE_BITS = 8
 #: Where more lines share a block, they are dealt into cells of about this many, and every two cells meet by themselves.
 CROWD = 1000
 #: Rows of lines that one task compares.
@@ -142,52 +136,45 @@ def _majority(words: np.ndarray, runs: np.ndarray, count: np.ndarray) -> np.ndar
     return bits
 
 
-def signature_blocks(size: np.ndarray, words: np.ndarray, percent: int, bits_of: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(line, block): the SimHash blocks of each line that can have edits, mixed with their places.
+@functools.cache
+def blocks_needed(size: int, percent: int) -> list[int]:
+    """How many blocks of 1 to ``WIDTH`` words a line of ``size`` words needs, so that edits leave one of them.
 
-    The number of blocks goes by classes of lengths, each up to twice the one before. A line whose longest partner
-    lies in the next class has the blocks of that class too, so similar lines always have blocks in common. The first two
-    classes get a second set of blocks with the words dealt anew, since a block that edits spare may have no words.
+    An edit spoils as many blocks as a block has words, and one less for a word that only the longer line has. The longer
+    line of a pair tells how many edits there may be, and how many words a block has.
+    """
+    longer = np.arange(size, size * 100 // percent + 1)
+    edits = longer * (100 - percent) // 100
+    width = np.minimum(WIDTH, longer // (edits + 1))
+    spoilt = width * edits - (longer - size)
+    return [int(np.max(spoilt + 1, where=(width == w) & (edits > 0), initial=0)) for w in range(1, WIDTH + 1)]
+
+
+def signature_blocks(size: np.ndarray, words: np.ndarray, percent: int, bits_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line, block): the SimHash blocks of each line that can have edits; similar lines always have one in common.
 
-    ``bits_of`` tells how much the words say. Blocks of less than ``least`` bits, in long lines ``SPARE_BITS`` more, are left
-    out but in the shortest lines: lines that are not similar share them by chance.
+    Each stretch of ``WIDTH`` words is a block. All lines put their blocks in the same order, those that say most (``bits_of``)
+    first, and keep one more from the start than edits can spoil. So a block that edits spare is among those of both lines.
     """
-    first = -(-100 // (100 - percent))  # the shortest line that may have an edit
-    says = bits_of[(words % np.uint64(BUCKETS)).astype(np.int64)]
-    words, starts = _occurrences(size, words), np.cumsum(size) - size
-    own, longest = (np.floor(np.log2(np.maximum(x, 1) / first)).astype(np.int64) for x in (size, size * 100 // percent))
+    lengths, known = np.unique(size, return_inverse=True)
+    needed = np.array([blocks_needed(x, percent) for x in lengths.tolist()], np.int64).reshape(-1, WIDTH)[known]
+    says, starts = np.rint(4 * bits_of).astype(np.uint64)[(words % np.uint64(BUCKETS)).astype(np.int64)], np.cumsum(size) - size
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    for deal in range(2):
-        for kind, lines in ((own, own >= 0), (longest, (longest >= 0) & (longest != own))):
-            lines = np.flatnonzero(lines & ((deal == 0) | (kind < 2)))
-            if not len(lines):
-                continue
-            kind, length = kind[lines], size[lines]
-            edits = ((first << (kind + 1)) - 1) * (100 - percent) // 100
-            blocks = np.maximum(edits + 1 + np.minimum(edits, SURE_EDITS), LEAST_BLOCKS)
-            begins = np.cumsum(blocks) - blocks
-            at = np.repeat(np.arange(len(lines)), length)
-            taken = np.arange(len(at)) + np.repeat(starts[lines] - np.cumsum(length) + length, length)
-            mine = words[taken]
-            slot = begins[at] + (mix64(mine + np.uint64(deal)) % blocks[at].astype(np.uint64)).astype(np.int64)
-            order = np.argsort(slot)
-            runs = np.flatnonzero(np.r_[True, np.diff(slot[order]) != 0])
-            count = np.diff(np.r_[runs, len(order)])
-            line, place = at[order[runs]], slot[order[runs]]
-            enough = np.where(kind < 2, least, least + SPARE_BITS)[line]
-            good = np.flatnonzero((kind[line] == 0) | (np.add.reduceat(says[taken][order], runs) >= enough))
-            # of many blocks those with the smallest sums of hashes stay
-            sums = np.add.reduceat(mine[order], runs)[good]
-            good = good[np.argsort(line[good].astype(np.uint64) << np.uint64(40) | mix64(sums) >> np.uint64(24))]
-            good = np.sort(good[np.arange(len(good)) - np.searchsorted(line[good], line[good]) < MOST_BLOCKS])
-            if not len(good):
-                continue
-            count, line, place = count[good], line[good], place[good]
-            order = order[np.repeat(runs[good] - np.cumsum(count) + count, count) + np.arange(count.sum())]
-            runs = np.cumsum(count) - count
-            bits = _majority(mine[order], runs, count)
-            name = (2 * blocks[line] + deal) << 32 | place - begins[line]
-            found.append((lines[line], mix64(bits + mix64(name.astype(np.uint64))).view(np.int64)))
+    for width in range(1, WIDTH + 1):
+        lines = np.flatnonzero(needed[:, width - 1])
+        if not len(lines):
+            continue
+        count = size[lines] - width + 1
+        firsts = np.cumsum(count) - count
+        line = np.repeat(np.arange(len(lines)), count)
+        begins = np.arange(len(line)) + np.repeat(starts[lines] - firsts, count)
+        names = _occurrences(count, mix64(sum(words[begins + k] for k in range(width))))
+        rare = np.minimum(sum(says[begins + k] for k in range(width)), np.uint64(511))
+        order = np.argsort(line.astype(np.uint64) << np.uint64(40) | (np.uint64(511) - rare) << np.uint64(31) | names >> np.uint64(33))
+        order = order[np.arange(len(order)) - firsts[line] < needed[lines, width - 1][line]]
+        spelled = words[(begins[order][:, None] + np.arange(width)).ravel()]
+        bits = _majority(spelled, np.arange(0, len(spelled), width), np.full(len(order), width))
+        found.append((lines[line[order]], mix64(bits + np.uint64(width)).view(np.int64)))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -202,10 +189,10 @@ def _new_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             yield lines[new], size[new], words[np.repeat(new, size)]
 
 
-def _filed(percent: int, bits_of: np.ndarray, least: float):
+def _filed(percent: int, bits_of: np.ndarray):
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines, size, words in _new_lines(batches):
-            line, block = signature_blocks(size, words, percent, bits_of, least)
+            line, block = signature_blocks(size, words, percent, bits_of)
             yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(lines[line])], ["block", "line"])
     return file
 
@@ -328,12 +315,12 @@ def _linked(percent: int):
     return link
 
 
-def similar_lines(rows: DataFrame, lines: int, percent: int, bits_of: np.ndarray) -> DataFrame:
-    """(a, b): links that connect the similar ones among the ``lines`` distinct lines of ``rows`` (text).
+def similar_lines(rows: DataFrame, percent: int, bits_of: np.ndarray) -> DataFrame:
+    """(a, b): links that connect the similar ones among the distinct lines of ``rows`` (text).
 
     ``bits_of`` is what ``word_bits`` tells of the words. Lines that share a block send at most one link each.
     """
-    filed = rows.mapInArrow(_filed(percent, bits_of, math.log2(max(2, lines))), "block long, line long")
+    filed = rows.mapInArrow(_filed(percent, bits_of), "block long, line long")
     # blocks with the same first line become one group, so that a line is sent to fewer of them
     block = Window.partitionBy("block")
     met = filed.withColumns({"group": F.min("line").over(block), "last": F.max("line").over(block)}).where("group < last")
@@ -360,16 +347,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     at an edit similarity, in words, of ``percent`` hundredths; of a connected group the occurrence with the smallest
     document id, then line number, stays.
 
-    Exact repeats are all found, similar lines nearly all. Among a million lines, random ones below 20 words with as many
-    edits as the limit allows have a block in common in at least 96 of 100 cases, longer ones in two thirds or more; with
-    half as many edits it is 9 of 10 and mostly all. All lines that share a block are compared, however many
-    they are. Null texts have no lines. Ids should be unique and not null; ``docs`` should be a written table.
+    Repeated and similar lines are all found: any two similar ones share a block, and all lines that share a block are
+    compared, however many they are. Null texts have no lines. Ids should be unique and not null; ``docs`` should be a written table.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
     found = stage(_lines(rows), "lines")
     lines, bits_of = found.where("doc IS NOT NULL"), word_bits(found.where("doc IS NULL"))
     distinct = stage(lines.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.count("*").alias("times")), "distinct")
-    groups = connected_components(similar_lines(rows.select("text"), distinct.count(), percent, bits_of)).select(
+    groups = connected_components(similar_lines(rows.select("text"), percent, bits_of)).select(
         F.col("node").alias("line"), F.col("component").alias("group"))
     grouped = distinct.join(groups, "line", "left").where(F.col("group").isNotNull() | (F.col("times") > 1))
     grouped = stage(grouped.withColumn("group", F.coalesce("group", "line")), "grouped")

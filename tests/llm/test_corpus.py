@@ -116,6 +116,18 @@ def test_similar_lines_all_meet(spark, scratch):
     assert removed_lines(spark, scratch, rows) == removed_by_brute_force(rows)
 
 
+def test_long_lines_with_many_edits_meet(spark, scratch):
+    random, rows = np.random.default_rng(9), []
+    common = [f"c{x}" for x in map(chr, random.integers(0x4E00, 0x9000, 40))]
+    for n in (40, 60, 75, 100) * 8:
+        line = [str(w) for w in random.choice(common, n)]
+        near = list(line)
+        for at in random.choice(n, n // 5, replace=False):  # as many changed words as a similar line may have
+            near[at] = "new" + chr(random.integers(0x4E00, 0x9000))
+        rows += [line, near]
+    assert removed_lines(spark, scratch, rows) == set(range(1, len(rows), 2))
+
+
 def test_variants_of_one_line_are_all_compared(spark, scratch):
     random = np.random.default_rng(8)
     rows = []
