@@ -24,13 +24,14 @@ _READ_TEXT = {**_EXACT_TEXT, "nullValue": "\u0000"}
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Replace ``path`` with a headed CSV: no index column, ISO dates, UTC offsets and microseconds in times, exact text.
 
-    A file with line breaks inside text is read by one task, so files are kept small.
+    A file with line breaks inside text is read by one task, so files are kept small. Files with ``compression``, such as
+    gzip, take less disk and are read like plain ones.
     """
     (df.write.mode("overwrite").options(header="true", dateFormat="yyyy-MM-dd", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-                                         maxRecordsPerFile=ROWS_PER_FILE, **_EXACT_TEXT)
+                                         maxRecordsPerFile=ROWS_PER_FILE, compression=compression, **_EXACT_TEXT)
      .csv(path))
 
 

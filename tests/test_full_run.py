@@ -15,12 +15,12 @@ from tests import sample_data as S
 OUTPUTS = {"quality_report", "clean_transactions", "typed_load", "card_master", "enriched_transactions", "row_counts"}
 
 
-def csv_folder(spark, folder, **other):
+def csv_folder(spark, folder, compression="none", **other):
     tables = {"customers": S.customers(spark), "cards": S.cards(spark), "cards_processor_a": S.feed_a(spark),
               "cards_processor_b": S.feed_b(spark), "code_equivalences": S.crosswalk(spark), "financial_rules": S.rates(spark),
               "tx_anomalies": S.dirty(spark), "card_transactions": S.transactions(spark).withColumn("posted_at", F.lit(datetime(2025, 9, 1)))}
     for name, table in {**tables, **other}.items():
-        write_csv(table, f"{folder}/{name}.csv")
+        write_csv(table, f"{folder}/{name}.csv", compression)
     return folder
 
 
@@ -51,6 +51,14 @@ def test_a_failed_run_keeps_the_last_outputs(spark, scratch):
     assert everything(spark, target) == first
 
 
+def test_compressed_files_give_the_same_outputs(spark, scratch):
+    loaded_at = datetime(2026, 6, 1, tzinfo=timezone.utc)
+    for name in ("none", "gzip"):
+        full_run(spark, csv_folder(spark, f"{scratch}/{name}", name), f"{scratch}/out-{name}", loaded_at=loaded_at)
+    assert any(f.endswith(".csv.gz") for f in os.listdir(f"{scratch}/gzip/customers.csv"))
+    assert everything(spark, f"{scratch}/out-gzip") == everything(spark, f"{scratch}/out-none")
+
+
 def test_empty_tables_give_zero_counts(spark, scratch):
     empty = {name: table.limit(0) for name, table in (
         ("tx_anomalies", S.dirty(spark)), ("cards_processor_a", S.feed_a(spark)), ("cards_processor_b", S.feed_b(spark)),
