@@ -26,8 +26,8 @@ from cardlake.llm.ranks import ranges_for, running_totals
 from cardlake.session import stage
 
 END = b"\0\0\0\0"
-#: Words whose ids a worker remembers before it starts anew (about 200 bytes each).
-REMEMBERED = 1 << 20
+#: Beyond this many words (about 250 bytes each) a worker forgets those that the texts at hand do not have.
+REMEMBERED = 1 << 18
 #: Plain words, one a line: letters that lower-casing and normalising treat one by one, then marks that the tokenizer splits off.
 PLAIN = re.compile(r"^(([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.;:!?|#$%&*]*))$", re.MULTILINE)
 #: Characters of text whose new words are learnt together; a longer text is a group of its own.
@@ -60,9 +60,10 @@ class WordIds:
     def of(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text; new words of all ``texts`` are learnt first."""
         split = [SPACES.split(t.strip(" ")) if SEPARATORS.search(t) else t.split() for t in texts]
+        needed = set(chain.from_iterable(split))
         if len(self.ids) > REMEMBERED:
-            self.ids.clear()
-        if new := set(chain.from_iterable(split)).difference(self.ids):
+            self.ids = {word: self.ids[word] for word in needed & self.ids.keys()}
+        if new := needed.difference(self.ids):
             self.learn(new)
         return (b"".join(map(self.ids.__getitem__, words)) for words in split)
 

@@ -161,6 +161,19 @@ def test_packing_round_trip(docs, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_words_that_are_no_longer_needed_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 50)
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for i in range(20):
+        text = " ".join(["The", "same,", *(f"{chr(97 + i)}{chr(97 + k)}x" for k in range(26))])
+        ids = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert list(words.of([text])) == [np.array(ids, "<u4").tobytes()]
+        assert len(words.ids) < 120
+        if i:  # what the next text needs too is kept, not learnt again
+            assert words.ids["same,"] is kept
+        kept = words.ids["same,"]
+
+
 def test_shards_and_growth(docs, nothing):
     tree = sharding.even_tree(8)
     rows = sharding.shard_documents(docs, tree, sharding.with_new_region(tree, 8)).collect()
