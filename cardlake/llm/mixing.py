@@ -66,10 +66,13 @@ def mixed_rows(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", source_c
                text_col: str = "text") -> DataFrame:
     """``docs`` as often as ``mix`` takes each; one taken in part counts as whole from half of its words.
 
-    Rows of equal id, source and text are numbered, so that each meets one row of the mix.
+    Rows of equal id, source and text are numbered, so that each meets one row of the mix. They meet by one key,
+    so the texts are shuffled once.
     """
-    nth = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    wanted = mix.where("size > 0").select(F.col("row_key").alias("_row"), times.alias("_times")).withColumn("_nth", nth).where("_times > 0")
-    return (docs.withColumn("_row", F.xxhash64(id_col, source_col, text_col)).withColumn("_nth", nth).join(wanted, ["_row", "_nth"])
+    wanted = mix.where("size > 0").groupBy(F.col("row_key").alias("_row"), times.alias("_times")).agg(F.count("*").alias("_rows"))
+    wanted = wanted.withColumn("_last", F.sum("_rows").over(Window.partitionBy("_row").orderBy("_times"))).where("_times > 0")
+    nth = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    return (docs.withColumn("_row", F.xxhash64(id_col, source_col, text_col)).withColumn("_nth", nth).join(wanted, "_row")
+            .where("_nth > _last - _rows AND _nth <= _last")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))

@@ -5,9 +5,11 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardlake.llm import lines, long_repeats, mixing, near_vectors, ngram_join, packing, quality, secret_scan, sharding, top_scores
+from cardlake.session import stage
 
 SCHEMA = "doc_id long, text string, source string, size string, keys string"
 
@@ -219,6 +221,29 @@ def test_secrets():
         assert secret_scan.find_secrets(text) == [], text
     assert secret_scan.find_secrets(None) == secret_scan.find_secrets("plain words") == []
 
+def test_mixed_rows_shuffle_the_texts_once(spark, scratch):
+    rows = [(i // 2, "a b c", "st"[i % 3 == 0], f"v{i}") for i in range(40)]  # ids and texts repeat
+    spark.createDataFrame(rows, "doc_id long, text string, source string, version string").write.parquet(scratch)
+    docs = spark.read.parquet(scratch)
+    mix = mixing.mix(docs)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mixed = mixing.mixed_rows(docs, stage(mix, "mix"))
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+        found = mixed.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange") == 3  # the documents, and the mix by its rows and their keys
+    times = {}
+    for r in mix.collect():
+        times.setdefault((r["doc_id"], r["source"]), []).append(round(r["taken"] / r["size"]))
+    for (doc, source), wanted in times.items():
+        own = [r["version"] for r in found if (r["doc_id"], r["source"]) == (doc, source)]
+        same = [v for d, _, s, v in rows if (d, s) == (doc, source)]
+        assert sorted(own.count(v) for v in same) == sorted(wanted)
+
+
 
 def test_vectors(spark):
     random = np.random.default_rng(3)
