@@ -2,8 +2,8 @@
 
 A line is known by its normalised words. Its SimHash is made in blocks: the words of each short stretch vote on the bits of
 a block. An edit spoils only the few blocks around it, and a line keeps more blocks than edits can spoil, so similar lines
-always have some block in common. Lines that share a block meet in a task, where edit similarity is checked on their words,
-and each connected group keeps its first occurrence.
+always have some block in common. Lines that share a block in about the same place meet in a task, where edit similarity
+is checked on their words, and each connected group keeps its first occurrence.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.components import connected_components
@@ -27,11 +27,17 @@ NORMAL[65:91] += 32
 NORMAL[48:58] = 48
 NORMAL[[b for b in range(128) if b != 10 and not chr(b).isalnum()]] = 32
 #: Words that make a block, fewer where edits could spoil all blocks of so many words.
-WIDTH = 3
+WIDTH = 2
 #: Words are counted in this many buckets by their hash, to tell common ones from rare ones.
 BUCKETS = 1 << 16
+#: Words per fragment of the blocks: one task sorts the blocks of lines with about so many words.
+FRAGMENT_WORDS = 1 << 22
+#: The most words before or after a block that are counted.
+FAR = (1 << 16) - 1
+#: A block of a line: the low bits of its hash, the words before and after it, and the line.
+ENTRY = np.dtype([("block", "<u4"), ("before", "<u2"), ("after", "<u2"), ("line", "<i8")])
 #: Where more lines share a block, they are dealt into cells of about this many, and every two cells meet by themselves.
-CROWD = 1000
+CROWD = 5000
 #: Rows of lines that one task compares.
 PART = 50_000
 #: Pairs that a task looks at together.
@@ -103,25 +109,12 @@ def _distinct_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return whole[kept].view(np.int64), size[kept], words[np.repeat(kept, size)]
 
 
-def _occurrences(size: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """A hash for each word with its number among equal words of its line, so that no line has one twice."""
-    line = np.repeat(np.arange(len(size), dtype=np.uint64), size)
-    both = line << np.uint64(40) | words >> np.uint64(24)  # a block of texts has far fewer than 2**24 lines
-    order = np.argsort(both)
-    new = np.r_[True, np.diff(both[order]) != 0][:len(order)]
-    first = np.flatnonzero(new)
-    times = np.arange(len(order)) - np.repeat(first, np.diff(np.r_[first, len(order)]))
-    out = np.empty(len(words), np.uint64)
-    out[order] = mix64(words[order] + times.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return out
-
-
-def word_bits(counted: DataFrame) -> np.ndarray:
-    """How much a word of each bucket says, in bits: the rarer in all texts, the more. The driver gets ``BUCKETS`` counts."""
+def word_counts(counted: DataFrame) -> np.ndarray:
+    """How many words of each bucket all texts have, 1 at least. The driver gets ``BUCKETS`` counts."""
     found = counted.groupBy("number").agg(F.sum("line").alias("times")).toArrow()
     counts = np.ones(BUCKETS)
     counts[found.column("number").to_numpy()] = found.column("times").to_numpy()
-    return np.log2(counts.sum() / counts)
+    return counts
 
 
 def _majority(words: np.ndarray, runs: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -150,16 +143,17 @@ def blocks_needed(size: int, percent: int) -> list[int]:
     return [int(np.max(spoilt + 1, where=(width == w) & (edits > 0), initial=0)) for w in range(1, WIDTH + 1)]
 
 
-def signature_blocks(size: np.ndarray, words: np.ndarray, percent: int, bits_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(line, block): the SimHash blocks of each line that can have edits; similar lines always have one in common.
+def signature_blocks(size: np.ndarray, words: np.ndarray, percent: int, bits_of: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(line, block, words before it, words after it): the SimHash blocks of each line that can have edits.
 
     Each stretch of ``WIDTH`` words is a block. All lines put their blocks in the same order, those that say most (``bits_of``)
-    first, and keep one more from the start than edits can spoil. So a block that edits spare is among those of both lines.
+    first, and keep one more from the start than edits can spoil, and all that are equal to the last one. So of similar lines
+    both keep some block that edits spare, in the place where it stands.
     """
     lengths, known = np.unique(size, return_inverse=True)
     needed = np.array([blocks_needed(x, percent) for x in lengths.tolist()], np.int64).reshape(-1, WIDTH)[known]
     says, starts = np.rint(4 * bits_of).astype(np.uint64)[(words % np.uint64(BUCKETS)).astype(np.int64)], np.cumsum(size) - size
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    found = [(np.empty(0, np.int64),) * 4]
     for width in range(1, WIDTH + 1):
         lines = np.flatnonzero(needed[:, width - 1])
         if not len(lines):
@@ -168,13 +162,16 @@ def signature_blocks(size: np.ndarray, words: np.ndarray, percent: int, bits_of:
         firsts = np.cumsum(count) - count
         line = np.repeat(np.arange(len(lines)), count)
         begins = np.arange(len(line)) + np.repeat(starts[lines] - firsts, count)
-        names = _occurrences(count, mix64(sum(words[begins + k] for k in range(width))))
+        names = mix64(sum(words[begins + k] for k in range(width)))
         rare = np.minimum(sum(says[begins + k] for k in range(width)), np.uint64(511))
-        order = np.argsort(line.astype(np.uint64) << np.uint64(40) | (np.uint64(511) - rare) << np.uint64(31) | names >> np.uint64(33))
-        order = order[np.arange(len(order)) - firsts[line] < needed[lines, width - 1][line]]
-        spelled = words[(begins[order][:, None] + np.arange(width)).ravel()]
-        bits = _majority(spelled, np.arange(0, len(spelled), width), np.full(len(order), width))
-        found.append((lines[line[order]], mix64(bits + np.uint64(width)).view(np.int64)))
+        place = line.astype(np.uint64) << np.uint64(40) | (np.uint64(511) - rare) << np.uint64(31) | names >> np.uint64(33)
+        last = np.sort(place)[firsts + np.minimum(needed[lines, width - 1], count) - 1]
+        own = np.flatnonzero(place <= last[line])
+        line, begins = lines[line[own]], begins[own]
+        spelled = words[(begins[:, None] + np.arange(width)).ravel()]
+        bits = _majority(spelled, np.arange(0, len(spelled), width), np.full(len(own), width))
+        before = begins - starts[line]
+        found.append((line, mix64(bits + np.uint64(width)).view(np.int64), before, size[line] - before - width))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -189,14 +186,50 @@ def _new_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             yield lines[new], size[new], words[np.repeat(new, size)]
 
 
-def _filed(percent: int, bits_of: np.ndarray):
+def _filed(percent: int, bits_of: np.ndarray, fragment_bits: int):
+    """The blocks of a task's lines, packed by the first bits of their hashes."""
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines, size, words in _new_lines(batches):
-            line, block = signature_blocks(size, words, percent, bits_of)
-            yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(lines[line])], ["block", "line"])
+            line, block, before, after = signature_blocks(size, words, percent, bits_of)
+            fragment = (block.view(np.uint64) >> np.uint64(64 - fragment_bits)).astype(np.int32)
+            order = np.argsort(fragment, kind="stable")
+            found, first = np.unique(fragment[order], return_index=True)
+            entries = np.empty(len(order), ENTRY)
+            entries["block"], entries["line"] = block[order] & 0xFFFFFFFF, lines[line[order]]
+            entries["before"], entries["after"] = np.minimum(before[order], FAR), np.minimum(after[order], FAR)
+            rows = [part.tobytes() for part in np.split(entries, first[1:])][:len(found)]
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(rows, pa.binary())], ["fragment", "entries"])
     return file
 
 
+def _met(percent: int):
+    """(group, line): lines that share a block where edits can have left it; the least of them names the group.
+
+    The words before a block, those after it and both together differ by no more than the edits. So the lines of a block are
+    put in order by each of these, and fall apart where the next one is too far away.
+    """
+    def meet(table: pa.Table) -> pa.Table:
+        entries = np.frombuffer(b"".join(table.column("entries").to_pylist()), ENTRY)
+        group = entries["block"].astype(np.int64)
+        for count in (lambda e: e["before"].astype(np.int64) + e["after"], lambda e: e["before"], lambda e: e["after"]):
+            where = count(entries).astype(np.int64)
+            order = np.argsort(group << 17 | where)
+            entries, group, where = entries[order], group[order], where[order]
+            first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][:len(group)])
+            size = entries["before"].astype(np.int64) + entries["after"] + WIDTH
+            longest = np.repeat(np.maximum.reduceat(size, first), np.diff(np.r_[first, len(group)])) if len(group) else size
+            edits = np.where(longest < FAR, longest * (100 - percent) // 100, 2 * FAR)
+            new = np.r_[True, (group[1:] != group[:-1]) | (np.diff(where) > edits[1:])][:len(group)]
+            first = np.flatnonzero(new)
+            times = np.diff(np.r_[first, len(group)])
+            least, most = (f.reduceat(entries["line"], first) if len(first) else first for f in (np.minimum, np.maximum))
+            several = np.repeat(least < most, times)
+            entries, group = entries[several], np.repeat(np.arange(len(first)), times)[several]
+        pairs = np.unique(np.stack([np.repeat(least, times)[several], entries["line"]], 1), axis=0)
+        return pa.table({"group": pa.array(pairs[:, 0]), "line": pa.array(pairs[:, 1])})
+    return meet
+
+
 def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each distinct line of a task with 32 bits for each of its words."""
     for lines, size, words in _new_lines(batches):
@@ -284,7 +317,9 @@ def _linked(percent: int):
 
         order = np.lexsort((line, size[known], block))  # similar lines are about as long, so neighbours often link
         known, block = known[order], block[order]
-        ends = np.searchsorted(block, block, "right")
+        # a line's partners are the lines behind it that are not longer than edits can make them
+        place = np.searchsorted(block, block) << 32
+        ends = np.searchsorted(place | size[known], place | size[known] * 100 // percent, "right")
         group, links = np.arange(len(names)), []
         # neighbours first, then ever more lines apart: most groups are connected early, and their pairs need no check
         at, lag = np.arange(len(block)), 1
@@ -297,7 +332,7 @@ def _linked(percent: int):
             a, b = a[apart], b[apart]
             # a changed word makes two of these bits odd or even, an added or missing one makes one
             gap, most = np.abs(size[a] - size[b]), np.maximum(size[a], size[b]) * (100 - percent) // 100
-            near = (gap <= most) & (np.bitwise_count(odd[a] ^ odd[b]).sum(1, dtype=np.int64) <= 2 * most - gap)
+            near = np.bitwise_count(odd[a] ^ odd[b]).sum(1, dtype=np.int64) <= 2 * most - gap
             pairs = np.unique(np.stack([a[near], b[near]], 1), axis=0)
             for x, y in pairs[similar(words, begins, size, *pairs.T, percent)].tolist():
                 while group[x] != x:
@@ -315,16 +350,16 @@ def _linked(percent: int):
     return link
 
 
-def similar_lines(rows: DataFrame, percent: int, bits_of: np.ndarray) -> DataFrame:
+def similar_lines(rows: DataFrame, percent: int, counts: np.ndarray) -> DataFrame:
     """(a, b): links that connect the similar ones among the distinct lines of ``rows`` (text).
 
-    ``bits_of`` is what ``word_bits`` tells of the words. Lines that share a block send at most one link each.
+    ``counts`` is what ``word_counts`` tells of the words; the rarer a word, the more it says. Lines that share a block send
+    at most one link each.
     """
-    filed = rows.mapInArrow(_filed(percent, bits_of), "block long, line long")
+    fragment_bits = max(6, int(counts.sum() // FRAGMENT_WORDS).bit_length())
+    filed = rows.mapInArrow(_filed(percent, np.log2(counts.sum() / counts), fragment_bits), "fragment int, entries binary")
     # blocks with the same first line become one group, so that a line is sent to fewer of them
-    block = Window.partitionBy("block")
-    met = filed.withColumns({"group": F.min("line").over(block), "last": F.max("line").over(block)}).where("group < last")
-    met = stage(met.select("group", "line").distinct(), "met")
+    met = stage(filed.groupBy("fragment").applyInArrow(_met(percent), "group long, line long").distinct(), "met")
     cells = F.ceil(F.count("*") / CROWD)
     sizes = stage(met.groupBy("group").agg(F.count("*").alias("lines"), cells.alias("cells")), "sizes")
     spelled = (rows.mapInArrow(_spelled, "line long, words binary").join(met.select("line").distinct(), "line", "left_semi")
@@ -348,13 +383,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     document id, then line number, stays.
 
     Repeated and similar lines are all found: any two similar ones share a block, and all lines that share a block are
-    compared, however many they are. Null texts have no lines. Ids should be unique and not null; ``docs`` should be a written table.
+    compared, however many they are, unless its place in them rules it out. Null texts have no lines. Ids should be unique and not null; ``docs`` should be a written table.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
     found = stage(_lines(rows), "lines")
-    lines, bits_of = found.where("doc IS NOT NULL"), word_bits(found.where("doc IS NULL"))
+    lines, counts = found.where("doc IS NOT NULL"), word_counts(found.where("doc IS NULL"))
     distinct = stage(lines.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.count("*").alias("times")), "distinct")
-    groups = connected_components(similar_lines(rows.select("text"), percent, bits_of)).select(
+    groups = connected_components(similar_lines(rows.select("text"), percent, counts)).select(
         F.col("node").alias("line"), F.col("component").alias("group"))
     grouped = distinct.join(groups, "line", "left").where(F.col("group").isNotNull() | (F.col("times") > 1))
     grouped = stage(grouped.withColumn("group", F.coalesce("group", "line")), "grouped")

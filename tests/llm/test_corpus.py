@@ -106,6 +106,17 @@ def removed_lines(spark, scratch, rows):
     return {r["doc_id"] for r in lines.repeated_lines(spark.read.parquet(scratch)).collect()}
 
 
+def test_lines_meet_only_where_edits_can_leave_a_block():
+    # (block, words before it, words after it, line)
+    rows = [(9, 6, 4, 1), (9, 5, 5, 2), (9, 0, 10, 3), (9, 1, 2, 4), (9, 1, 2, 4), (7, 70_000, 10, 5), (7, 90_000, 10, 6), (8, 1, 1, 7)]
+    entries = np.array([(b, min(x, lines.FAR), y, line) for b, x, y, line in rows], lines.ENTRY)
+    met = lines._met(80)(pa.table({"entries": [entries[:3].tobytes(), entries[3:].tobytes()]}))
+    assert met.to_pydict() == {"group": [1, 1, 5, 5], "line": [1, 2, 5, 6]}
+    # a line of 50 words has a longer one with 12 edits at most
+    words = np.random.default_rng(4).integers(0, 1 << 63, 50, dtype=np.uint64)
+    assert len(lines.signature_blocks(np.array([50]), words, 80, np.ones(lines.BUCKETS))[0]) <= 25
+
+
 def test_similar_lines_all_meet(spark, scratch):
     random, rows = np.random.default_rng(7), []
     for n in (4, 5, 9, 10, 20, 35) * 10:
