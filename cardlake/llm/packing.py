@@ -27,7 +27,7 @@ from cardlake.session import stage
 
 END = b"\0\0\0\0"
 #: Beyond this many words (about 250 bytes each) a worker forgets those that the texts at hand do not have.
-REMEMBERED = 1 << 18
+REMEMBERED = 3 << 18
 #: Plain words, one a line: letters that lower-casing and normalising treat one by one, then marks that the tokenizer splits off.
 PLAIN = re.compile(r"^(([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.;:!?|#$%&*]*))$", re.MULTILINE)
 #: Characters of text whose new words are learnt together; a longer text is a group of its own.

@@ -187,6 +187,13 @@ def test_words_that_are_no_longer_needed_are_forgotten(monkeypatch):
         kept = words.ids["same,"]
 
 
+def test_words_of_many_texts_are_remembered():
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words.ids = dict.fromkeys(map(str, range(500_000)), b"")  # made up, as if learnt from earlier texts
+    words.of(["one more"])
+    assert len(words.ids) > 500_000
+
+
 def test_shards_and_growth(docs, nothing):
     tree = sharding.even_tree(8)
     rows = sharding.shard_documents(docs, tree, sharding.with_new_region(tree, 8)).collect()
@@ -214,24 +221,6 @@ def test_mixed_rows_keep_null_and_repeated_ids(spark, scratch):
     assert sorted(map(str, map(tuple, mixing.mixed_rows(docs, mixing.mix(docs)).collect()))) == sorted(map(str, rows))
 
 
-def test_secrets():
-    # invented values
-    key = "Zk83hdP0qLmX71vv"
-    text = f'BASE = "{key}"\nclient_credential = BASE\npassword: hunter22x\ncolour = "blueblueblue"'
-    found = secret_scan.find_secrets(text)
-    assert [(k, text[a:b]) for k, a, b in found] == [("value", key), ("assign", "password: hunter22x")]
-    pem = "-----BEGIN PRIVATE KEY-----\nMIIEvQIBADANBgkq\n-----END PRIVATE KEY-----"
-    for before, secret, after in [
-            ('private_key = "', "-----BEGIN PRIVATE KEY-----", '..."'), ("key: |\n", pem, "\n"), ('pwd = "', "sunshine", '"'),
-            ('passphrase = "', "correct horse battery staple", '"'), ('db_pass = "', key, '"'),
-            ("signing_key = \"\"\"", key, "\"\"\""), ('client_credential = BASE\nBASE = OTHER\nOTHER = "', key, '"')]:
-        text = before + secret + after
-        assert [(k, text[a:b]) for k, a, b in secret_scan.find_secrets(text)] == [("value", secret)], text
-    for text in ('pwd_hint = "Enter your password."', 'passphrase = "type the old password again"', "auth = auth\nauth: request",
-                 'a_credential = b_credential\nb_credential = a_credential', 'pwd = "${PASSWORD}"', 'colour = "correct horse battery staple"'):
-        assert secret_scan.find_secrets(text) == [], text
-    assert secret_scan.find_secrets(None) == secret_scan.find_secrets("plain words") == []
-
 def test_mixed_rows_shuffle_the_texts_once(spark, scratch):
     rows = [(i // 2, "a b c", "st"[i % 3 == 0], f"v{i}") for i in range(40)]  # ids and texts repeat
     spark.createDataFrame(rows, "doc_id long, text string, source string, version string").write.parquet(scratch)
@@ -255,6 +244,24 @@ def test_mixed_rows_shuffle_the_texts_once(spark, scratch):
         assert sorted(own.count(v) for v in same) == sorted(wanted)
 
 
+def test_secrets():
+    # invented values
+    key = "Zk83hdP0qLmX71vv"
+    text = f'BASE = "{key}"\nclient_credential = BASE\npassword: hunter22x\ncolour = "blueblueblue"'
+    found = secret_scan.find_secrets(text)
+    assert [(k, text[a:b]) for k, a, b in found] == [("value", key), ("assign", "password: hunter22x")]
+    pem = "-----BEGIN PRIVATE KEY-----\nMIIEvQIBADANBgkq\n-----END PRIVATE KEY-----"
+    for before, secret, after in [
+            ('private_key = "', "-----BEGIN PRIVATE KEY-----", '..."'), ("key: |\n", pem, "\n"), ('pwd = "', "sunshine", '"'),
+            ('passphrase = "', "correct horse battery staple", '"'), ('db_pass = "', key, '"'),
+            ("signing_key = \"\"\"", key, "\"\"\""), ('client_credential = BASE\nBASE = OTHER\nOTHER = "', key, '"')]:
+        text = before + secret + after
+        assert [(k, text[a:b]) for k, a, b in secret_scan.find_secrets(text)] == [("value", secret)], text
+    for text in ('pwd_hint = "Enter your password."', 'passphrase = "type the old password again"', "auth = auth\nauth: request",
+                 'a_credential = b_credential\nb_credential = a_credential', 'pwd = "${PASSWORD}"', 'colour = "correct horse battery staple"'):
+        assert secret_scan.find_secrets(text) == [], text
+    assert secret_scan.find_secrets(None) == secret_scan.find_secrets("plain words") == []
+
 
 def test_vectors(spark):
     random = np.random.default_rng(3)
