@@ -2,8 +2,9 @@
 
 A line is known by its normalised words. Its SimHash is made in blocks: the words of each short stretch vote on the bits of
 a block. An edit spoils only the few blocks around it, and a line keeps more blocks than edits can spoil, so similar lines
-always have some block in common. Lines that share a block in about the same place meet in a task, where edit similarity
-is checked on their words, and each connected group keeps its first occurrence.
+always have some block in common. Lines that share a block in about the same place meet in a task. Most of them do so by chance, so first
+only short sketches of them are compared. Where those allow it, edit similarity is checked on the words of the lines, and each
+connected group keeps its first occurrence.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ CROWD = 5000
 PART = 50_000
 #: Pairs that a task looks at together.
 PAIRS = 1 << 18
+#: Bits that tell which lines must be spelled out; a few others share theirs.
+MARKS = 1 << 26
 
 
 def _starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -230,13 +233,40 @@ def _met(percent: int):
     return meet
 
 
-def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct line of a task with 32 bits for each of its words."""
+def _odd_words(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A sketch of each line: 256 bits, each of which tells whether an odd number of the line's words (32 bits each) fall on it."""
+    bit, lane = np.uint64(1) << (words & np.uint32(63)).astype(np.uint64), words >> 6 & 3
+    return np.stack([np.bitwise_xor.reduceat(np.where(lane == k, bit, np.uint64(0)), begins) for k in range(4)], 1)
+
+
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct line of a task with its number of words and its sketch."""
     for lines, size, words in _new_lines(batches):
-        offsets = np.r_[0, 4 * np.cumsum(size)].astype(np.int64)
-        short = np.ascontiguousarray((words >> np.uint64(32)).astype("<u4"))
-        spelled = pa.Array.from_buffers(pa.large_binary(), len(lines), [None, pa.py_buffer(offsets), pa.py_buffer(short)])
-        yield pa.RecordBatch.from_arrays([pa.array(lines), spelled.cast(pa.binary())], ["line", "words"])
+        odd = _odd_words((words >> np.uint64(32)).astype("<u4"), np.cumsum(size) - size) if len(size) else np.empty((0, 4), np.uint64)
+        sketches = pa.Array.from_buffers(pa.binary(32), len(lines), [None, pa.py_buffer(np.ascontiguousarray(odd))])
+        yield pa.RecordBatch.from_arrays([pa.array(lines), pa.array(size), sketches.cast(pa.binary())], ["line", "size", "odd"])
+
+
+def line_marks(lines: DataFrame) -> np.ndarray:
+    """``MARKS`` bits, of which each of ``lines`` (line) sets one. The driver gets no more than these bits."""
+    place, bit = F.expr(f"shiftright(line & {MARKS - 1}, 6)"), F.expr("shiftleft(1L, cast(line & 63 AS int))")
+    found = lines.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[found.column("place").to_numpy()] = found.column("bits").to_numpy()
+    return marks
+
+
+def _spelled(marks: np.ndarray):
+    """Each distinct line of a task that has its bit in ``marks``, with 32 bits for each of its words."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines, size, words in _new_lines(batches):
+            marked = (marks[(lines & MARKS - 1) >> 6] >> (lines & 63) & 1).astype(bool)
+            lines, size, words = lines[marked], size[marked], words[np.repeat(marked, size)]
+            offsets = np.r_[0, 4 * np.cumsum(size)].astype(np.int64)
+            short = np.ascontiguousarray((words >> np.uint64(32)).astype("<u4"))
+            spelled = pa.Array.from_buffers(pa.large_binary(), len(lines), [None, pa.py_buffer(offsets), pa.py_buffer(short)])
+            yield pa.RecordBatch.from_arrays([pa.array(lines), spelled.cast(pa.binary())], ["line", "words"])
+    return spell
 
 
 def _edits(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, most: int) -> np.ndarray:
@@ -304,35 +334,66 @@ def similar(words: np.ndarray, begins: np.ndarray, size: np.ndarray, a: np.ndarr
     return good
 
 
+def _partners(crowd: np.ndarray, size: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of places in one crowd whose lines edits can make as long as each other, many at a time.
+
+    Places are in order of crowd, then size. Neighbours come first, then ever more lines apart.
+    """
+    # a line's partners are the lines behind it that are not longer than edits can make them
+    place = np.searchsorted(crowd, crowd) << 32
+    ends = np.searchsorted(place | size, place | size * 100 // percent, "right")
+    at, lag = np.arange(len(crowd)), 1
+    while len(at := at[at + lag < ends[at]]):
+        lags = max(1, min(lag, PAIRS // len(at)))
+        a, b = np.repeat(at, lags), (at[:, None] + np.arange(lag, lag + lags)).ravel()
+        inside = b < ends[a]
+        yield a[inside], b[inside]
+        lag += lags
+
+
+def _may_link(odd: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sketches of lines ``a`` and ``b`` allow that they are similar."""
+    # a changed word makes two of these bits odd or even, an added or missing one makes one
+    gap, most = np.abs(size[a] - size[b]), np.maximum(size[a], size[b]) * (100 - percent) // 100
+    return np.bitwise_count(odd[a] ^ odd[b]).sum(1, dtype=np.int64) <= 2 * most - gap
+
+
+def _likely(percent: int):
+    """(crowd, line): the lines that may be similar to another one of their crowd, as far as sketches tell."""
+    def find(table: pa.Table) -> pa.Table:
+        crowd, line, size = (table.column(c).to_numpy() for c in ("crowd", "line", "size"))
+        odd = np.frombuffer(b"".join(table.column("odd").to_pylist()), "<u8").reshape(-1, 4)
+        order = np.lexsort((line, size, crowd))
+        crowd, line, size, odd = crowd[order], line[order], size[order], odd[order]
+        likely = np.zeros(len(line), bool)
+        for a, b in _partners(crowd, size, percent):
+            unknown = ~(likely[a] & likely[b])
+            a, b = a[unknown], b[unknown]
+            near = _may_link(odd, size, a, b, percent)
+            likely[a[near]] = likely[b[near]] = True
+        return pa.table({"crowd": pa.array(crowd[likely]), "line": pa.array(line[likely])})
+    return find
+
+
 def _linked(percent: int):
-    """Links between the lines that share a block and are similar: of n lines in a connected group at most n - 1."""
+    """Links between the lines of a crowd that are similar: of n lines in a connected group at most n - 1."""
     def link(table: pa.Table) -> pa.Table:
-        block, line = (table.column(c).to_numpy() for c in ("crowd", "line"))
+        crowd, line = (table.column(c).to_numpy() for c in ("crowd", "line"))
         names, first, known = np.unique(line, return_index=True, return_inverse=True)
         spelled = table.column("words").take(pa.array(first)).to_pylist()
         size = np.array([len(w) // 4 for w in spelled], np.int64)
         words, begins = np.frombuffer(b"".join(spelled), "<u4"), np.cumsum(size) - size
-        bit, lane = np.uint64(1) << (words & np.uint64(63)).astype(np.uint64), words >> 6 & 3
-        odd = np.stack([np.bitwise_xor.reduceat(np.where(lane == k, bit, np.uint64(0)), begins) for k in range(4)], 1)
-
-        order = np.lexsort((line, size[known], block))  # similar lines are about as long, so neighbours often link
-        known, block = known[order], block[order]
-        # a line's partners are the lines behind it that are not longer than edits can make them
-        place = np.searchsorted(block, block) << 32
-        ends = np.searchsorted(place | size[known], place | size[known] * 100 // percent, "right")
+        odd = _odd_words(words, begins)
+
+        order = np.lexsort((line, size[known], crowd))  # similar lines are about as long, so neighbours often link
+        known, crowd = known[order], crowd[order]
         group, links = np.arange(len(names)), []
-        # neighbours first, then ever more lines apart: most groups are connected early, and their pairs need no check
-        at, lag = np.arange(len(block)), 1
-        while len(at := at[at + lag < ends[at]]):
-            lags = max(1, min(lag, PAIRS // len(at)))
-            a, b = np.repeat(at, lags), (at[:, None] + np.arange(lag, lag + lags)).ravel()
-            inside = b < ends[a]
-            a, b = known[a[inside]], known[b[inside]]
+        # most groups are connected early, and their pairs need no check
+        for a, b in _partners(crowd, size[known], percent):
+            a, b = known[a], known[b]
             apart = group[a] != group[b]
             a, b = a[apart], b[apart]
-            # a changed word makes two of these bits odd or even, an added or missing one makes one
-            gap, most = np.abs(size[a] - size[b]), np.maximum(size[a], size[b]) * (100 - percent) // 100
-            near = np.bitwise_count(odd[a] ^ odd[b]).sum(1, dtype=np.int64) <= 2 * most - gap
+            near = _may_link(odd, size, a, b, percent)
             pairs = np.unique(np.stack([a[near], b[near]], 1), axis=0)
             for x, y in pairs[similar(words, begins, size, *pairs.T, percent)].tolist():
                 while group[x] != x:
@@ -344,7 +405,6 @@ def _linked(percent: int):
                     links.append((names[x], names[y]))
             while (group[group] != group).any():
                 group = group[group]
-            lag += lags
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": pa.array(a), "b": pa.array(b)})
     return link
@@ -362,16 +422,18 @@ def similar_lines(rows: DataFrame, percent: int, counts: np.ndarray) -> DataFram
     met = stage(filed.groupBy("fragment").applyInArrow(_met(percent), "group long, line long").distinct(), "met")
     cells = F.ceil(F.count("*") / CROWD)
     sizes = stage(met.groupBy("group").agg(F.count("*").alias("lines"), cells.alias("cells")), "sizes")
-    spelled = (rows.mapInArrow(_spelled, "line long, words binary").join(met.select("line").distinct(), "line", "left_semi")
-               .groupBy("line").agg(F.first("words").alias("words")))
     own, others = F.pmod(F.xxhash64("group", "line"), "cells"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1))
     dealt = (met.join(sizes, "group").select("group", "line", "cells", own.alias("own"), others.alias("other"))
              .where("own != other OR cells = 1"))
     crowd = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
     rows_dealt = sizes.agg(F.sum(F.col("lines") * F.greatest(F.col("cells") - 1, F.lit(1)))).first()[0] or 0
     parts = max(64, rows_dealt // PART)
-    return (dealt.select("line", crowd.alias("crowd")).join(spelled, "line")
-            .groupBy(F.pmod("crowd", F.lit(parts)).alias("part")).applyInArrow(_linked(percent), "a long, b long").distinct())
+    part = F.pmod("crowd", F.lit(parts)).alias("part")
+    sketches = rows.mapInArrow(_sketched, "line long, size long, odd binary").groupBy("line").agg(F.first("size").alias("size"), F.first("odd").alias("odd"))
+    likely = stage(dealt.select("line", crowd.alias("crowd")).join(sketches, "line")
+                   .groupBy(part).applyInArrow(_likely(percent), "crowd long, line long"), "likely")
+    spelled = rows.mapInArrow(_spelled(line_marks(likely)), "line long, words binary").groupBy("line").agg(F.first("words").alias("words"))
+    return likely.join(spelled, "line").groupBy(part).applyInArrow(_linked(percent), "a long, b long").distinct()
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -117,6 +117,27 @@ def test_lines_meet_only_where_edits_can_leave_a_block():
     assert len(lines.signature_blocks(np.array([50]), words, 80, np.ones(lines.BUCKETS))[0]) <= 25
 
 
+def test_only_lines_that_may_be_similar_are_spelled_out(spark):
+    random, size, words = np.random.default_rng(5), [], []
+    for n in (5, 12, 40, 90) * 5:
+        line = random.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2)
+        near = line.copy()
+        near[random.choice(n, n // 5, replace=False)] += np.uint64(1 << 40)  # as many edits as a similar line may have
+        other = random.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2)
+        other[:2] = line[:2]  # has a block in common, no more
+        size += [n] * 3
+        words += [line, near, other]
+    begins = np.cumsum(size) - size
+    odd = lines._odd_words((np.concatenate(words) >> np.uint64(32)).astype("<u4"), begins)
+    numbers = np.arange(len(size))
+    met = pa.table({"crowd": numbers // 3, "line": numbers, "size": size, "odd": [x.tobytes() for x in odd]})
+    assert sorted(lines._likely(80)(met).column("line").to_pylist()) == [i for i in range(len(size)) if i % 3 < 2]
+    # lines are marked by the low bits of their hashes, which may be negative
+    hashes = [-1, -(1 << 62) + 5, 7, 63, 64, 1 << 40]
+    marks = lines.line_marks(spark.createDataFrame([(x,) for x in hashes], "line long"))
+    assert np.flatnonzero(np.unpackbits(marks.view(np.uint8), bitorder="little")).tolist() == sorted({x % lines.MARKS for x in hashes})
+
+
 def test_similar_lines_all_meet(spark, scratch):
     random, rows = np.random.default_rng(7), []
     for n in (4, 5, 9, 10, 20, 35) * 10:
